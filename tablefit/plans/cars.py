@@ -22,6 +22,7 @@ from tablefit.operators.frames import (
     drop_repeats,
     filter_below,
     first_null_reason,
+    spread,
     years_since,
 )
 from tablefit.operators.models import (
@@ -189,6 +190,7 @@ def car_price_linear_run(spark: SparkSession, data_dir: str) -> LinearCarRun:
         "seller_type",
         "transmission",
     )
+    rows = spread(rows)
     rows.persist()
     try:
         indexer = index_columns(["fuel", "seller_type", "transmission"]).fit(rows)
@@ -248,6 +250,7 @@ def car_price_tree_run(spark: SparkSession, data_dir: str, seed: int = 42) -> Tr
         "years_in_service",
         *TREE_CATEGORIES,
     )
+    kept = spread(kept)
     kept.persist()
     try:
         indexer = index_columns(TREE_CATEGORIES).fit(kept)
@@ -310,6 +313,7 @@ def car_price_formula_run(spark: SparkSession, data_dir: str) -> FormulaCarRun:
         "listing_id", "selling_price", "name", "km_driven", "fuel", "seller_type", "transmission", "owner",
         "years_in_service",
     )
+    prepared = spread(prepared)
     prepared.persist()
     train, test = keyed_split(prepared, "listing_id", SPLIT_SEED)
     model = fit_formula_model(train)

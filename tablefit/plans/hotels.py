@@ -27,7 +27,7 @@ from tablefit.functions.text import (
     review_count,
 )
 from tablefit.operators.features import index_columns, one_hot, vector_column
-from tablefit.operators.frames import drop_repeats, exclude_values, filter_below
+from tablefit.operators.frames import drop_repeats, exclude_values, filter_below, spread
 from tablefit.operators.models import coefficients, fit_linear_on, items_frame, linear_stage
 from tablefit.operators.profile import summarize, value_counts
 from tablefit.operators.splits import keyed_split
@@ -277,7 +277,7 @@ def hotel_price_run(spark: SparkSession, data_dir: str, price_below: int = 600,
         .where(F.col("stars").isNotNull())
         .select("offer_id", "price_per_night", *HOTEL_FEATURES)
     )
-    model_rows = model_rows.withColumn("price_per_night", F.col("price_per_night").cast("double"))
+    model_rows = spread(model_rows.withColumn("price_per_night", F.col("price_per_night").cast("double")))
     model_rows.persist()
     try:
         train, test = keyed_split(model_rows, "offer_id", seed=42)
