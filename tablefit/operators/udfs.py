@@ -39,14 +39,23 @@ def score_with_udf(
     features: str | Sequence[str],
     out: str = "prediction",
     batch_size: int = 4096,
+    width: int | None = None,
 ) -> DataFrame:
     """Score rows with a predictor that is not a Spark model, in Arrow batches.
 
     ``make_predictor`` runs once per Python worker and returns a function
     mapping a 2-D array of feature rows to one number per row. ``features``
-    is one ``array<double>`` column or several numeric columns.
+    is one ``array<double>`` column of ``width`` values, or several numeric
+    columns.
     """
-    udf = predict_batch_udf(make_predictor, return_type=T.DoubleType(), batch_size=batch_size)
     if isinstance(features, str):
+        if width is None:
+            raise ValueError("width is required for an array feature column")
+        udf = predict_batch_udf(
+            make_predictor, return_type=T.DoubleType(), batch_size=batch_size, input_tensor_shapes=[[width]]
+        )
         return df.withColumn(out, udf(F.col(features)))
+    udf = predict_batch_udf(
+        make_predictor, return_type=T.DoubleType(), batch_size=batch_size, input_tensor_shapes=[[len(features)]]
+    )
     return df.withColumn(out, udf(F.array(*[F.col(c).cast("double") for c in features])))
