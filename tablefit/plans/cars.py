@@ -371,3 +371,61 @@ def car_formula_features(spark: SparkSession, data_dir: str, out: str | None = N
     path = out or workspace(spark, "tables", "car_formula_features")
     write_table(encoder.transform(prepared).select("listing_id", "label", "features"), path)
     return read_written(spark, path)
+
+
+# Reference SQL (DuckDB dialect) stating what the listing jobs return, used to
+# test them.
+_SPLIT_DRAW = "(('0x' || substr(md5('42:' || listing_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0)"
+
+LISTINGS_SPLIT_SQL = f"""
+SELECT listing_id, {_SPLIT_DRAW} AS u, {_SPLIT_DRAW} >= 0.8 AS is_test
+FROM (SELECT DISTINCT listing_id FROM car_listings)
+"""
+
+CATEGORY_COUNTS_SQL = """
+SELECT 'name' AS "column", name AS value, count(*) AS rows FROM car_listings GROUP BY name
+UNION ALL SELECT 'fuel', fuel, count(*) FROM car_listings GROUP BY fuel
+UNION ALL SELECT 'seller_type', seller_type, count(*) FROM car_listings GROUP BY seller_type
+UNION ALL SELECT 'transmission', transmission, count(*) FROM car_listings GROUP BY transmission
+UNION ALL SELECT 'owner', owner, count(*) FROM car_listings GROUP BY owner
+"""
+
+_CODED_ROWS = """(SELECT * FROM car_listings WHERE km_driven < 200000 AND selling_price < 1000000
+   AND year IS NOT NULL AND fuel IS NOT NULL AND seller_type IS NOT NULL
+   AND transmission IS NOT NULL AND owner IS NOT NULL)"""
+
+CATEGORY_DICTIONARY_SQL = f"""
+WITH c AS (
+  SELECT 'fuel' AS "column", fuel AS value, count(*) AS rows FROM {_CODED_ROWS} GROUP BY fuel
+  UNION ALL SELECT 'seller_type', seller_type, count(*) FROM {_CODED_ROWS} GROUP BY seller_type
+  UNION ALL SELECT 'transmission', transmission, count(*) FROM {_CODED_ROWS} GROUP BY transmission
+  UNION ALL SELECT 'owner', owner, count(*) FROM {_CODED_ROWS} GROUP BY owner)
+SELECT "column", value,
+       (row_number() OVER (PARTITION BY "column" ORDER BY rows DESC, value COLLATE "C" ASC) - 1)::INTEGER AS code,
+       rows
+FROM c
+"""
+
+TOP_PRICED_SQL = """
+SELECT (row_number() OVER (ORDER BY selling_price DESC, listing_id ASC))::INTEGER AS rank,
+       listing_id, name, year, selling_price, km_driven
+FROM (SELECT DISTINCT * FROM car_listings WHERE selling_price IS NOT NULL)
+ORDER BY selling_price DESC, listing_id ASC LIMIT 20
+"""
+
+_TRIMMED = "(SELECT * FROM car_listings WHERE km_driven < 200000 AND selling_price < 1000000)"
+
+LISTINGS_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", count({c}) AS count, avg({c}::DOUBLE) AS mean,
+       CASE WHEN count({c}) >= 2 THEN stddev_samp({c}::DOUBLE) END AS stddev,
+       min({c})::DOUBLE AS min, quantile_disc({c}, 0.25)::DOUBLE AS q25,
+       quantile_disc({c}, 0.5)::DOUBLE AS median, quantile_disc({c}, 0.75)::DOUBLE AS q75,
+       max({c})::DOUBLE AS max
+FROM {_TRIMMED}"""
+    for c in ("selling_price", "km_driven", "year")
+)
+
+LISTINGS_LOAD_SQL = """
+SELECT DISTINCT * FROM car_listings
+WHERE selling_price IS NOT NULL AND km_driven IS NOT NULL AND year IS NOT NULL
+"""

@@ -173,3 +173,21 @@ def embeddings_knn_predict(spark: SparkSession, data_dir: str, k: int = 5, width
     train, test = keyed_split(valid, "vec_id", 42)
     nb = exact_neighbours(train, test, "embedding", "vec_id", "label", "vec_id", "label", k)
     return vote(nb).select(F.col("q_key").alias("vec_id"), F.col("q_label").alias("label"), "predicted")
+
+
+# Reference SQL (DuckDB dialect) stating what the projection and the exact
+# stratified split return, used to test them. Quotas use integer arithmetic:
+# 3 n / 10 for a 30% test share.
+DIAGNOSIS_PROJECTION_ORACLE_SQL = DIAGNOSIS_PROJECTION_SQL
+
+STRATIFIED_SPLIT_SQL = """
+WITH d AS (SELECT id, diagnosis, ('0x' || substr(md5('21:' || id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 AS u
+           FROM diagnosis_samples),
+c AS (SELECT diagnosis, count(*) AS n FROM d GROUP BY diagnosis),
+q AS (SELECT diagnosis, n, (3 * n) // 10 AS base, (3 * n) % 10 AS rem,
+             ((3 * sum(n) OVER () + 9) // 10) - sum((3 * n) // 10) OVER () AS extra,
+             row_number() OVER (ORDER BY (3 * n) % 10 DESC, diagnosis COLLATE "C") AS rr FROM c),
+quota AS (SELECT diagnosis, base + CASE WHEN rr <= extra THEN 1 ELSE 0 END AS quota FROM q),
+r AS (SELECT d.*, row_number() OVER (PARTITION BY diagnosis ORDER BY u, id) AS pos FROM d)
+SELECT r.id, r.diagnosis, r.pos <= quota.quota AS is_test FROM r JOIN quota USING (diagnosis)
+"""

@@ -307,3 +307,60 @@ def hotel_price_run(spark: SparkSession, data_dir: str, price_below: int = 600,
 def hotel_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights, test RMSE and row counts of the hotel price model, as ``(item, value)``."""
     return hotel_price_run(spark, data_dir).items
+
+
+# Reference SQL (DuckDB dialect) stating what the parsing jobs return, used to
+# test them. White space after a number is any Unicode white-space character.
+_DISTINCT_OFFERS = "(SELECT DISTINCT * FROM hotel_offers)"
+_NUMBER_BEFORE_SPACE = r"([0-9.]+)[\s\x{0B}\x{85}\p{Z}]"
+
+REVIEW_COUNT_SQL = f"""
+SELECT offer_id, reviews,
+       CASE WHEN regexp_full_match(trim(replace(replace(reviews, 'reviews', ''), ',', ''), ' '), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(replace(replace(reviews, 'reviews', ''), ',', ''), ' ') AS BIGINT) END AS num_reviews
+FROM {_DISTINCT_OFFERS}
+"""
+
+PRICE_PARSE_SQL = f"""
+SELECT offer_id, price,
+       TRY_CAST(CASE WHEN contains(replace(price, ',', ''), ' Current price ')
+                     THEN regexp_extract(replace(price, ',', ''), 'Current price[^0-9]*([0-9]+)', 1)
+                     ELSE regexp_extract(replace(price, ',', ''), '([0-9]+)', 1) END AS BIGINT) AS price_per_night
+FROM {_DISTINCT_OFFERS}
+"""
+
+BREAKFAST_FLAG_SQL = f"""
+SELECT offer_id, breakfast, CASE WHEN contains(breakfast, 'Breakfast') THEN 1 ELSE 0 END::INTEGER AS breakfast_included
+FROM {_DISTINCT_OFFERS}
+"""
+
+DINNER_FLAG_SQL = f"""
+SELECT offer_id, breakfast, CASE WHEN contains(breakfast, 'dinner') THEN 1 ELSE 0 END::INTEGER AS dinner_included
+FROM {_DISTINCT_OFFERS}
+"""
+
+DISTANCE_KM_SQL = f"""
+SELECT offer_id, distances,
+       CASE WHEN distances IS NULL THEN NULL
+            WHEN contains(distances, ' km from center')
+                 THEN TRY_CAST(regexp_extract(distances, '{_NUMBER_BEFORE_SPACE}', 1) AS DOUBLE)
+            WHEN contains(distances, ' m from center')
+                 THEN TRY_CAST(regexp_extract(distances, '{_NUMBER_BEFORE_SPACE}', 1) AS DOUBLE) / 1000
+            ELSE 10.0 END AS distance_from_center
+FROM {_DISTINCT_OFFERS}
+"""
+
+PRICE_CUSTOM_RULE_SQL = PRICE_PARSE_SQL.replace("AS price_per_night", "AS value")
+
+RATING_COUNTS_SQL = """
+SELECT performances, count(*) AS rows,
+       coalesce(performances NOT IN ('Wonderful 9.0', 'Review score 6.2', 'Exceptional 10'), false) AS kept
+FROM hotel_offers GROUP BY performances
+"""
+
+HOTELS_BY_PRICE_SQL = f"""
+WITH parsed AS ({PRICE_PARSE_SQL}), dist AS ({DISTANCE_KM_SQL})
+SELECT o.offer_id, o.hotel_name, o.region_city, p.price_per_night, d.distance_from_center, o.marks
+FROM {_DISTINCT_OFFERS} o JOIN parsed p USING (offer_id) JOIN dist d USING (offer_id)
+ORDER BY p.price_per_night ASC NULLS FIRST, o.offer_id
+"""

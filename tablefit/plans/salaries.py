@@ -148,3 +148,33 @@ def salary_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(test_rows, m["rows"], m["rmse"], m["r2"])], "test_rows bigint, scored_rows bigint, rmse double, r2 double"
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the spelling and code jobs
+# return, used to test them. Columns are taken by position.
+_FIXED = """CASE education_level WHEN 'phD' THEN 'PhD' WHEN 'Bachelor''s' THEN 'Bachelor''s Degree'
+            WHEN 'Master''s' THEN 'Master''s Degree' ELSE education_level END"""
+_BY_POSITION = """(SELECT COLUMNS(*) FROM salary_records) AS s(record_id, age, gender, education_level, job_title,
+                   experience, salary)"""
+
+EDUCATION_NORMALIZE_SQL = f"""
+SELECT record_id, education_level, {_FIXED} AS education_level_fixed FROM {_BY_POSITION}
+"""
+
+GENDER_CODES_SQL = f"""
+SELECT record_id, gender,
+       CASE gender WHEN 'Male' THEN 0 WHEN 'Female' THEN 1 WHEN 'Other' THEN 2 END::INTEGER AS gender_code
+FROM {_BY_POSITION}
+"""
+
+EDUCATION_DISTINCT_SQL = f"""
+SELECT education_level, {_FIXED} AS education_level_fixed, count(*) AS records FROM {_BY_POSITION}
+GROUP BY education_level
+"""
+
+RECORDS_CLEAN_SQL = f"""
+SELECT record_id, age, gender, education_level, job_title, experience, salary, {_FIXED} AS education_level_fixed
+FROM {_BY_POSITION}
+WHERE age IS NOT NULL AND gender IS NOT NULL AND education_level IS NOT NULL AND job_title IS NOT NULL
+  AND experience IS NOT NULL AND salary IS NOT NULL AND NOT isnan(age) AND NOT isnan(experience) AND NOT isnan(salary)
+"""
