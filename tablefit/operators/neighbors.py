@@ -40,6 +40,19 @@ def as_vector(cols: Sequence[str] | str) -> Column:
     return F.array(*[F.col(c).cast("double") for c in cols])
 
 
+def ordered_squared_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Row-wise squared Euclidean distance, summed feature by feature in order.
+
+    A fixed left-to-right order makes equal distances come out bit-equal
+    however the rows were blocked, so ties are broken by key alone.
+    """
+    acc = np.zeros(a.shape[0], dtype=np.float64)
+    for j in range(a.shape[1]):
+        d = a[:, j] - b[:, j]
+        acc += d * d
+    return acc
+
+
 def _top_k_block(q_keys, q_vecs, t_keys, t_vecs, k):
     """Each query's k nearest of one training block: (query index, train index, d2).
 
@@ -58,8 +71,7 @@ def _top_k_block(q_keys, q_vecs, t_keys, t_vecs, k):
     kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
     margin = 1e-9 * (qn + tn.max()) + 1e-12
     qi, ti = np.nonzero(approx <= (kth + margin)[:, None])
-    diff = q_vecs[qi] - t_vecs[ti]
-    exact = np.einsum("ij,ij->i", diff, diff)
+    exact = ordered_squared_distance(q_vecs[qi], t_vecs[ti])
     order = np.lexsort((t_keys[ti], exact, qi))
     qi, ti, exact = qi[order], ti[order], exact[order]
     # Position of each candidate within its query's sorted run.
