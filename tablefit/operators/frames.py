@@ -81,12 +81,13 @@ def drop_nulls(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
 
 
 def drop_repeats(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """One row per key, keeping one copy of rows that repeat.
+    """Rows equal in every column count once.
 
-    For tables whose rows with equal keys are exact copies, dropping on the
-    key alone hashes and shuffles one narrow column instead of every column;
-    partial aggregation drops most copies before the shuffle. Without a key
-    rows must be equal in every column.
+    Without ``key`` the grouping is on every column with no aggregate
+    function, which plans as a hash aggregate with partial aggregation on
+    every task, so most copies vanish before the shuffle. With ``key`` one
+    arbitrary row per key is kept; that plans as a sort-based aggregate of
+    ``first()`` values and is only needed when rows sharing a key may differ.
     """
     return df.dropDuplicates(list(key)) if key else df.dropDuplicates()
 

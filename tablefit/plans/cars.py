@@ -70,7 +70,7 @@ def car_listings_load(spark: SparkSession, data_dir: str, out: str | None = None
     folders of ``out``; a rerun replaces both.
     """
     base = out or workspace(spark, "tables", "car_listings")
-    listings = drop_repeats(read_car_listings(spark, data_dir), ["listing_id"])
+    listings = drop_repeats(read_car_listings(spark, data_dir))
     reason = quarantine_reason()
     tagged = listings.withColumn("reason", reason).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
@@ -129,7 +129,7 @@ def car_category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def car_listings_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's draw u and side: test when u >= 0.8."""
-    listings = drop_repeats(read_car_listings(spark, data_dir).select("listing_id"), ["listing_id"])
+    listings = drop_repeats(read_car_listings(spark, data_dir).select("listing_id"))
     u = unit_draw("listing_id", SPLIT_SEED)
     return listings.select("listing_id", u.alias("u"), (u >= F.lit(0.8)).alias("is_test"))
 
@@ -137,24 +137,21 @@ def car_listings_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def car_listings_top_priced(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` dearest distinct listings, ties by listing_id, with their rank.
 
-    Ordering plus limit plans as a per-task top-n merged into one; only the
-    ``n`` kept rows are ranked.
+    Copies of a listing share its (price, id), so a ``dense_rank() <= n``
+    filter keeps exactly the copies of the top ``n`` listings. Spark plans it
+    with a per-task group limit before the single-partition exchange, so each
+    task sends at most its own top ``n`` (with their copies) instead of the
+    table being deduplicated first; only those few rows are then deduplicated.
     """
-    listings = drop_repeats(
+    listings = (
         read_car_listings(spark, data_dir)
         .select("listing_id", "name", "year", "selling_price", "km_driven")
-        .where(F.col("selling_price").isNotNull()),
-        ["listing_id"],
+        .where(F.col("selling_price").isNotNull())
     )
-    top = listings.orderBy(F.col("selling_price").desc(), F.col("listing_id").asc()).limit(n)
     order = Window.orderBy(F.col("selling_price").desc(), F.col("listing_id").asc())
+    top = drop_repeats(listings.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= n))
     return top.select(
-        F.row_number().over(order).cast("int").alias("rank"),
-        "listing_id",
-        "name",
-        "year",
-        "selling_price",
-        "km_driven",
+        F.col("rank").cast("int").alias("rank"), "listing_id", "name", "year", "selling_price", "km_driven"
     ).orderBy("rank")
 
 

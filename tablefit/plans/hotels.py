@@ -76,7 +76,7 @@ def clean_offers(raw: DataFrame) -> DataFrame:
 
 def distinct_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers read with the declared schema, one row per offer_id."""
-    return drop_repeats(read_hotel_offers(spark, data_dir), ["offer_id"])
+    return drop_repeats(read_hotel_offers(spark, data_dir))
 
 
 def hotel_offers_clean(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
