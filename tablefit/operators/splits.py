@@ -67,6 +67,12 @@ def _test_quotas(class_sizes: DataFrame, label: str, numerator: int, denominator
     )
 
 
+def _join_on_class(left: DataFrame, right: DataFrame, label: str, cols=("quota",)) -> DataFrame:
+    """Left join on the class, NULL matching NULL, adding ``cols`` of ``right``."""
+    r = right.select(F.col(label).alias("_class"), *cols)
+    return left.join(r, left[label].eqNullSafe(r["_class"]), "left").drop("_class")
+
+
 def stratified_split(
     df: DataFrame,
     label: str,
@@ -74,7 +80,7 @@ def stratified_split(
     test_numerator: int = 3,
     test_denominator: int = 10,
     seed: int = 21,
-    buckets: int = 4096,
+    buckets: int = 1 << 20,
     out: str = "is_test",
 ) -> DataFrame:
     """Add ``out``: an exact-size stratified test flag, the same on every run.
@@ -83,41 +89,48 @@ def stratified_split(
     by largest remainder. Within a class the test rows are those with the
     smallest draw u of their key (ties by key).
 
-    The ranking never sorts a whole class in one task: rows fall into
-    ``buckets`` ranges of u, counts per (class, bucket) give each class's
-    boundary bucket, and only rows of that one bucket per class are ranked.
-    The count table holds at most classes x buckets rows and is broadcast.
+    No class is ever sorted in one task. Rows fall into ``buckets`` ranges of
+    u; counts per (class, bucket) are aggregated with partial aggregation,
+    and a running count over that table (one row per non-empty bucket) finds
+    each class's boundary bucket. Only one row per class -- its boundary
+    bucket, the rows before it and its quota -- is broadcast back. Rows below
+    the boundary are test, rows above are train, and only the rows of the
+    boundary bucket (about n / buckets per class) are ranked.
     """
-    u = unit_draw(key, seed)
-    drawn = df.withColumn("_u", u).withColumn("_bucket", F.floor(F.col("_u") * F.lit(buckets)).cast("int"))
+    drawn = df.withColumn("_u", unit_draw(key, seed)).withColumn(
+        "_bucket", F.floor(F.col("_u") * F.lit(buckets)).cast("int")
+    )
     counts = drawn.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     sizes = counts.groupBy(label).agg(F.sum("_n").alias("n"))
     quotas = _test_quotas(sizes, label, test_numerator, test_denominator)
     running = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    bounds = (
-        counts.withColumn("_through", F.sum("_n").over(running))
-        .join(quotas.select(label, "quota"), label)
+    cumulative = _join_on_class(counts.withColumn("_through", F.sum("_n").over(running)), quotas, label)
+    # The boundary bucket of a class is the first whose running count reaches
+    # the quota; a zero quota puts the boundary below every bucket.
+    reached = (
+        cumulative.where(F.col("_through") >= F.col("quota"))
+        .groupBy(label)
+        .agg(F.min(F.struct("_bucket", (F.col("_through") - F.col("_n")).alias("_before"))).alias("b"))
+    )
+    boundary = (
+        _join_on_class(reached, quotas, label)
         .select(
             label,
-            "_bucket",
-            (F.col("_through") - F.col("_n")).alias("_before"),
-            F.col("_through"),
+            F.when(F.col("quota") > 0, F.col("b._bucket")).otherwise(F.lit(-1)).alias("_edge"),
+            F.when(F.col("quota") > 0, F.col("b._before")).otherwise(F.lit(0)).alias("_before"),
             "quota",
         )
     )
-    # A bucket is wholly test when all its rows come before the quota, wholly
-    # train when none do, and otherwise it is the class's boundary bucket.
-    joined = drawn.join(F.broadcast(bounds), [label, "_bucket"], "left")
-    boundary = joined.where((F.col("_before") < F.col("quota")) & (F.col("_through") > F.col("quota")))
+    # One row per class: small enough to broadcast whatever the table size.
+    joined = _join_on_class(drawn, F.broadcast(boundary), label, ["_edge", "_before", "quota"])
+    at_edge = F.col("_bucket") == F.col("_edge")
+    settled = joined.where(~at_edge).withColumn(out, F.col("_bucket") < F.col("_edge"))
     rank_in_bucket = Window.partitionBy(label, "_bucket").orderBy("_u", key)
-    ranked_boundary = boundary.withColumn(
+    ranked = joined.where(at_edge).withColumn(
         out, (F.col("_before") + F.row_number().over(rank_in_bucket)) <= F.col("quota")
     )
-    settled = joined.where(~((F.col("_before") < F.col("quota")) & (F.col("_through") > F.col("quota")))).withColumn(
-        out, F.col("_through") <= F.col("quota")
-    )
     cols = df.columns + [out]
-    return settled.select(*cols).unionByName(ranked_boundary.select(*cols))
+    return settled.select(*cols).unionByName(ranked.select(*cols))
 
 
 def draw_column(key: str, seed: int) -> Column:

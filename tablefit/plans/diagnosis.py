@@ -99,7 +99,11 @@ def diagnosis_knn_sweep(spark: SparkSession, data_dir: str, max_k: int = MAX_K)
     split = _persisted_split(spark, data_dir)
     try:
         train = split.where(~F.col("is_test"))
-        nb = exact_neighbours(train, split, DIAGNOSIS_FEATURES, "id", "diagnosis", "id", "diagnosis", max_k)
+        # The search is the expensive, quadratic step: checkpoint its result to
+        # the shared folder so a lost executor does not repeat it.
+        nb = exact_neighbours(
+            train, split, DIAGNOSIS_FEATURES, "id", "diagnosis", "id", "diagnosis", max_k
+        ).checkpoint()
         votes = sweep_votes(nb, max_k)
         flags = split.select(F.col("id").alias("q_key"), "is_test")
         acc = (

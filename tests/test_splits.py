@@ -50,3 +50,13 @@ def test_stratified_split_takes_smallest_draws(spark):
         flags = [r["is_test"] for r in rows]
         k = sum(flags)
         assert flags == [True] * k + [False] * (len(flags) - k)
+
+
+def test_stratified_split_keeps_null_class(spark):
+    # Made-up rows whose class is missing for some of them.
+    rows = [(i, None if i % 4 == 0 else "a") for i in range(40)]
+    df = spark.createDataFrame(rows, "id bigint, label string")
+    out = stratified_split(df, "label", "id", 3, 10, seed=21)
+    assert out.count() == 40
+    assert out.where("is_test").count() == 12
+    assert out.where("is_test AND label IS NULL").count() == 3
