@@ -48,3 +48,18 @@ def regression_metrics(
     if group_by:
         return df.groupBy(*group_by).agg(*aggs)
     return df.agg(*aggs)
+
+
+def rmse(df: DataFrame, label: str, prediction: str = "prediction") -> float | None:
+    """Root mean squared error of scored rows, as a number."""
+    return df.agg(rmse_expr(label, prediction)).first()[0]
+
+
+def r2(df: DataFrame, label: str, prediction: str = "prediction") -> float | None:
+    """1 - SSE/SST about the scored rows' mean, as a number; None when all labels are equal."""
+    return df.agg(r2_expr(label, prediction)).first()[0]
+
+
+def accuracy(df: DataFrame, label: str, prediction: str = "prediction") -> float | None:
+    """Share of rows classified correctly, as a number."""
+    return df.agg(accuracy_expr(label, prediction)).first()[0]

@@ -40,6 +40,27 @@ def index_columns(
     )
 
 
+def index_column(col: str, out: str | None = None, invalid: str = "error") -> StringIndexer:
+    """One column's codes by falling frequency, ties by value; an unseen value fails by default."""
+    return StringIndexer(
+        inputCol=col, outputCol=out or f"{col}_index", stringOrderType="frequencyDesc", handleInvalid=invalid
+    )
+
+
+def feature_names(df: DataFrame, features: str = "features") -> list[str]:
+    """Names of a vector column's slots, from the attributes the encoders attach.
+
+    One-hot slots read ``<column>_<value>``; numbers keep their column name.
+    """
+    meta = df.schema[features].metadata.get("ml_attr", {})
+    attrs = meta.get("attrs", {})
+    slots = [a for group in attrs.values() for a in group]
+    names = [""] * int(meta.get("num_attrs", len(slots)))
+    for a in slots:
+        names[a["idx"]] = a.get("name", str(a["idx"]))
+    return names
+
+
 def category_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(column, value, code, rows)``: each value's code as an indexer assigns it.
 

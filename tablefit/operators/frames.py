@@ -112,3 +112,19 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def sort_rows(df: DataFrame, cols: Sequence[str], ascending: bool | Sequence[bool] = True) -> DataFrame:
+    """Global sort; NULLs first when ascending and last when descending.
+
+    Plans as a range-partitioned sort, so no task holds the whole table.
+    """
+    asc = [ascending] * len(cols) if isinstance(ascending, bool) else list(ascending)
+    return df.orderBy(*[F.col(c).asc_nulls_first() if a else F.col(c).desc_nulls_last() for c, a in zip(cols, asc)])
+
+
+def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None, ascending: bool = True) -> DataFrame:
+    """The first ``n`` rows; with an order, the top ``n`` by a per-task top-n merged once."""
+    if order_by:
+        return sort_rows(df, order_by, ascending).limit(n)
+    return df.limit(n)

@@ -110,6 +110,32 @@ def log_run(
     return run_id
 
 
+def fit_and_log(
+    spark: SparkSession,
+    train: DataFrame,
+    pipeline,
+    root: str,
+    experiment: str,
+    name: str,
+    label: str,
+    params: Mapping[str, str] | None = None,
+    test: DataFrame | None = None,
+) -> tuple[PipelineModel, str]:
+    """Fit ``pipeline``, score ``test`` when given, save the model and append its run row.
+
+    Returns the fitted model and its run_id. Metrics (rmse, r2) are those of
+    the test rows; without test rows the run logs no metrics.
+    """
+    from tablefit.functions.metrics import regression_metrics
+
+    model = pipeline.fit(train)
+    metrics = None
+    if test is not None:
+        m = regression_metrics(model.transform(test), label).first()
+        metrics = {"rmse": m["rmse"], "r2": m["r2"]}
+    return model, log_run(spark, root, model, experiment, name, params=params, metrics=metrics)
+
+
 def search_runs(spark: SparkSession, root: str, experiment: str) -> DataFrame:
     """An experiment's runs, newest first."""
     return (
