@@ -28,14 +28,21 @@ from tablefit.sources.tables import CAR_LISTINGS_SCHEMA, HOTEL_OFFERS_SCHEMA, TR
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB on local disk instead of the JVM heap.
+    """Keep streaming state in RocksDB on executor disk instead of the JVM heap.
 
     Deduplication state grows with the number of distinct keys; RocksDB
-    keeps it off-heap and checkpoints it incrementally. Must be set before a
-    query first starts with a new checkpoint.
+    keeps it off-heap and checkpoints it incrementally. The provider is
+    recorded in a query's checkpoint when it first starts, so a restarted
+    query keeps the provider it began with. A provider the session already
+    names is left alone.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", DEFAULT_STATE_STORE)
+    if current == DEFAULT_STATE_STORE:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
 def _batch_writer(out: str, prepare: Callable[[DataFrame], DataFrame], partition_by: list[str] | None = None):
@@ -48,7 +55,8 @@ def _batch_writer(out: str, prepare: Callable[[DataFrame], DataFrame], partition
     return write
 
 
-def _run(stream_writer, checkpoint: str, available_now: bool):
+def _run(spark: SparkSession, stream_writer, checkpoint: str, available_now: bool):
+    use_rocksdb_state(spark)
     writer = stream_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -57,16 +65,6 @@ def _run(stream_writer, checkpoint: str, available_now: bool):
     return query
 
 
-def read_batches(spark: SparkSession, out: str) -> DataFrame | None:
-    """Everything the batches wrote so far, or None before the first batch."""
-    try:
-        return spark.read.parquet(out)
-    except Exception as exc:  # no batch folder yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 # ------------------------------------------------------------------ car adverts
 
 
@@ -97,7 +95,7 @@ def stream_car_listings_load(
             "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
         )
 
-    return _run(distinct.writeStream.foreachBatch(_batch_writer(out, tag, ["status"])), checkpoint, available_now)
+    return _run(spark, distinct.writeStream.foreachBatch(_batch_writer(out, tag, ["status"])), checkpoint, available_now)
 
 
 def streamed_clean_listings(spark: SparkSession, out: str) -> DataFrame:
@@ -127,6 +125,7 @@ def stream_hotel_offers_clean(
     )
     distinct = stream.dropDuplicates(["offer_id"])
     return _run(
+        spark,
         distinct.writeStream.foreachBatch(_batch_writer(out, hotels.clean_offers)), checkpoint, available_now
     )
 
@@ -170,7 +169,7 @@ def stream_score_listings(
             "listing_id", "prediction", F.lit(int(version)).cast("bigint").alias("version")
         )
 
-    return _run(distinct.writeStream.foreachBatch(_batch_writer(out, predict)), checkpoint, available_now)
+    return _run(spark, distinct.writeStream.foreachBatch(_batch_writer(out, predict)), checkpoint, available_now)
 
 
 def streamed_predictions(spark: SparkSession, out: str) -> DataFrame:
@@ -208,7 +207,7 @@ def stream_latest_runs(
         return batch.select("experiment", "best.start_time", "best.run_id", "best.model_path")
 
     writer = best.writeStream.outputMode("update").foreachBatch(_batch_writer(out, flatten))
-    return _run(writer, checkpoint, available_now)
+    return _run(spark, writer, checkpoint, available_now)
 
 
 def streamed_latest_runs(spark: SparkSession, out: str) -> DataFrame:
