@@ -274,6 +274,13 @@ def car_price_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return car_price_tree_run(spark, data_dir).predictions
 
 
+def car_price_tree_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rows, RMSE and R² of the price tree, in one pass over the test rows."""
+    return car_price_tree_run(spark, data_dir).metrics.select(
+        F.col("rows").alias("test_rows"), "rmse", "r2"
+    )
+
+
 # --------------------------------------------------------------- formula model
 
 
@@ -308,7 +315,7 @@ def car_price_formula_run(spark: SparkSession, data_dir: str) -> FormulaCarRun:
     """Prepare, split and fit the formula model; the prepared rows stay cached."""
     prepared = formula_rows(spark, data_dir).select(
         "listing_id", "selling_price", "name", "km_driven", "fuel", "seller_type", "transmission", "owner",
-        "years_in_service",
+        "years_in_service", "scraped_at",
     )
     prepared = spread(prepared)
     prepared.persist()
@@ -357,6 +364,29 @@ def holdout_metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, segments.schema)
 
 
+def listing_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the formula price model per month the adverts were read.
+
+    A growing error or a mean error moving away from zero shows asking
+    prices drifting from what the model learned. One row per month among
+    the scored test rows: rows, rmse, r2 and mean_error (price minus
+    prediction).
+    """
+    run = car_price_formula_run(spark, data_dir)
+    try:
+        scored = run.scored.withColumn("month", F.date_trunc("month", "scraped_at"))
+        by_month = regression_metrics(scored, "selling_price", group_by=["month"]).join(
+            scored.groupBy("month").agg(F.avg(F.col("selling_price") - F.col("prediction")).alias("mean_error")),
+            "month",
+        )
+        # One row per month of scraping: a small, bounded result.
+        rows = by_month.select("month", "rows", "rmse", "r2", "mean_error").collect()
+        schema = by_month.select("month", "rows", "rmse", "r2", "mean_error").schema
+    finally:
+        run.unpersist()
+    return spark.createDataFrame(rows, schema).orderBy("month")
+
+
 def car_formula_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The formula's feature vector and label for every prepared listing, written for reuse.
 

@@ -269,13 +269,10 @@ def hotel_price_run(spark: SparkSession, data_dir: str, price_below: int = 600,
     fail) and offers without stars dropped. The keyed 80/20 split on
     offer_id decides test rows.
     """
-    raw = read_hotel_offers(spark, data_dir)
-    typed = clean_offers(raw)
+    typed = clean_offers(read_hotel_offers(spark, data_dir))
     rated = exclude_values(typed, "performances", STRAY_RATINGS)
-    model_rows = (
-        filter_below(rated, {"price_per_night": price_below, "distance_from_center": distance_below})
-        .where(F.col("stars").isNotNull())
-        .select("offer_id", "price_per_night", *HOTEL_FEATURES)
+    model_rows = hotel_model_rows(spark, data_dir, price_below, distance_below).select(
+        "offer_id", "price_per_night", *HOTEL_FEATURES
     )
     model_rows = spread(model_rows.withColumn("price_per_night", F.col("price_per_night").cast("double")))
     model_rows.persist()
@@ -309,6 +306,24 @@ def hotel_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotel_price_run(spark, data_dir).items
 
 
+def hotel_model_rows(spark: SparkSession, data_dir: str, price_below: int = 600, distance_below: float = 10) -> DataFrame:
+    """The offers the price model sees: rated, trimmed, with stars; repeats kept."""
+    rated = exclude_values(clean_offers(read_hotel_offers(spark, data_dir)), "performances", STRAY_RATINGS)
+    return filter_below(rated, {"price_per_night": price_below, "distance_from_center": distance_below}).where(
+        F.col("stars").isNotNull()
+    )
+
+
+def hotel_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact summary of the price model's columns after the rating exclusion and the trims."""
+    return summarize(hotel_model_rows(spark, data_dir), ["price_per_night", *HOTEL_FEATURES])
+
+
+def hotel_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out offers with their nightly price beside the model's prediction."""
+    return hotel_price_run(spark, data_dir).test_predictions
+
+
 # Reference SQL (DuckDB dialect) stating what the parsing jobs return, used to
 # test them. White space after a number is any Unicode white-space character.
 _DISTINCT_OFFERS = "(SELECT DISTINCT * FROM hotel_offers)"
@@ -321,16 +336,24 @@ SELECT offer_id, reviews,
 FROM {_DISTINCT_OFFERS}
 """
 
-PRICE_PARSE_SQL = f"""
-SELECT offer_id, price,
-       TRY_CAST(CASE WHEN contains(replace(price, ',', ''), ' Current price ')
+_PRICE_EXPR = """TRY_CAST(CASE WHEN contains(replace(price, ',', ''), ' Current price ')
                      THEN regexp_extract(replace(price, ',', ''), 'Current price[^0-9]*([0-9]+)', 1)
-                     ELSE regexp_extract(replace(price, ',', ''), '([0-9]+)', 1) END AS BIGINT) AS price_per_night
+                     ELSE regexp_extract(replace(price, ',', ''), '([0-9]+)', 1) END AS BIGINT)"""
+_DISTANCE_EXPR = f"""CASE WHEN distances IS NULL THEN NULL
+            WHEN contains(distances, ' km from center')
+                 THEN TRY_CAST(regexp_extract(distances, '{_NUMBER_BEFORE_SPACE}', 1) AS DOUBLE)
+            WHEN contains(distances, ' m from center')
+                 THEN TRY_CAST(regexp_extract(distances, '{_NUMBER_BEFORE_SPACE}', 1) AS DOUBLE) / 1000
+            ELSE 10.0 END"""
+_BREAKFAST_EXPR = "CASE WHEN contains(breakfast, 'Breakfast') THEN 1 ELSE 0 END::INTEGER"
+
+PRICE_PARSE_SQL = f"""
+SELECT offer_id, price, {_PRICE_EXPR} AS price_per_night
 FROM {_DISTINCT_OFFERS}
 """
 
 BREAKFAST_FLAG_SQL = f"""
-SELECT offer_id, breakfast, CASE WHEN contains(breakfast, 'Breakfast') THEN 1 ELSE 0 END::INTEGER AS breakfast_included
+SELECT offer_id, breakfast, {_BREAKFAST_EXPR} AS breakfast_included
 FROM {_DISTINCT_OFFERS}
 """
 
@@ -340,13 +363,7 @@ FROM {_DISTINCT_OFFERS}
 """
 
 DISTANCE_KM_SQL = f"""
-SELECT offer_id, distances,
-       CASE WHEN distances IS NULL THEN NULL
-            WHEN contains(distances, ' km from center')
-                 THEN TRY_CAST(regexp_extract(distances, '{_NUMBER_BEFORE_SPACE}', 1) AS DOUBLE)
-            WHEN contains(distances, ' m from center')
-                 THEN TRY_CAST(regexp_extract(distances, '{_NUMBER_BEFORE_SPACE}', 1) AS DOUBLE) / 1000
-            ELSE 10.0 END AS distance_from_center
+SELECT offer_id, distances, {_DISTANCE_EXPR} AS distance_from_center
 FROM {_DISTINCT_OFFERS}
 """
 
@@ -364,3 +381,15 @@ SELECT o.offer_id, o.hotel_name, o.region_city, p.price_per_night, d.distance_fr
 FROM {_DISTINCT_OFFERS} o JOIN parsed p USING (offer_id) JOIN dist d USING (offer_id)
 ORDER BY p.price_per_night ASC NULLS FIRST, o.offer_id
 """
+
+HOTEL_SUMMARY_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", count({c}) AS count, avg({c}::DOUBLE) AS mean,
+       CASE WHEN count({c}) >= 2 THEN stddev_samp({c}::DOUBLE) END AS stddev, min({c})::DOUBLE AS min,
+       quantile_disc({c}, 0.25)::DOUBLE AS q25, quantile_disc({c}, 0.5)::DOUBLE AS median,
+       quantile_disc({c}, 0.75)::DOUBLE AS q75, max({c})::DOUBLE AS max
+FROM (SELECT {_PRICE_EXPR} AS price_per_night, {_DISTANCE_EXPR} AS distance_from_center, stars,
+             {_BREAKFAST_EXPR} AS breakfast_included
+      FROM hotel_offers WHERE performances NOT IN ('Wonderful 9.0', 'Review score 6.2', 'Exceptional 10'))
+WHERE price_per_night < 600 AND distance_from_center < 10 AND stars IS NOT NULL"""
+    for c in ("price_per_night", "distance_from_center", "stars", "breakfast_included")
+)

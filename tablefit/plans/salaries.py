@@ -66,6 +66,11 @@ def education_level_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def salary_records_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact summary of age, experience and salary over the cleaned answers."""
+    return summarize(clean_records(read_salary_records(spark, data_dir)), ["age", "experience", "salary"])
+
+
 INDEXED_FEATURES = ["age", "gender_index", "education_level_index", "job_title_index", "experience"]
 
 
@@ -178,3 +183,12 @@ FROM {_BY_POSITION}
 WHERE age IS NOT NULL AND gender IS NOT NULL AND education_level IS NOT NULL AND job_title IS NOT NULL
   AND experience IS NOT NULL AND salary IS NOT NULL AND NOT isnan(age) AND NOT isnan(experience) AND NOT isnan(salary)
 """
+
+SALARY_SUMMARY_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", count({c}) AS count, avg({c}::DOUBLE) AS mean,
+       CASE WHEN count({c}) >= 2 THEN stddev_samp({c}::DOUBLE) END AS stddev, min({c})::DOUBLE AS min,
+       quantile_disc({c}, 0.25)::DOUBLE AS q25, quantile_disc({c}, 0.5)::DOUBLE AS median,
+       quantile_disc({c}, 0.75)::DOUBLE AS q75, max({c})::DOUBLE AS max
+FROM ({RECORDS_CLEAN_SQL})"""
+    for c in ("age", "experience", "salary")
+)

@@ -34,6 +34,8 @@ CASES = [
     (runs.best_run_per_experiment, runs.BEST_RUN_SQL, ["tracked_runs"]),
     (diagnosis.diagnosis_sql_projection, diagnosis.DIAGNOSIS_PROJECTION_ORACLE_SQL, ["diagnosis_samples"]),
     (diagnosis.diagnosis_stratified_split, diagnosis.STRATIFIED_SPLIT_SQL, ["diagnosis_samples"]),
+    (hotels.hotel_price_summary, hotels.HOTEL_SUMMARY_SQL, ["hotel_offers"]),
+    (salaries.salary_records_summary, salaries.SALARY_SUMMARY_SQL, ["salary_records"]),
 ]
 
 ORDERED = [
