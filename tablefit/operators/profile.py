@@ -21,6 +21,39 @@ def _long_values(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFra
     )
 
 
+def running_counts(df: DataFrame, group: str, value: str, parts: int | None = None) -> DataFrame:
+    """Per distinct ``value`` of each ``group``: how many rows are <= it, and the group's total.
+
+    Returns ``(group, value, at_most, total)``. Repeated values collapse on
+    every task first; the distinct values are then range-partitioned, each
+    partition's count per group is added up into a table of partitions x
+    groups, and those offsets are added back to a running count inside each
+    partition. No task ever holds more than its own range of values, however
+    many distinct values a group has.
+    """
+    spark = df.sparkSession
+    parts = parts or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counts.repartitionByRange(parts, group, value).withColumn("_part", F.spark_partition_id())
+    per_part = ranged.groupBy(group, "_part").agg(F.sum("_n").alias("_part_n"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(group)
+    offsets = per_part.select(
+        group,
+        "_part",
+        F.coalesce(F.sum("_part_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_part_n").over(whole).alias("total"),
+    )
+    within = Window.partitionBy(group, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    # One row per (group, partition): bounded by the partition count.
+    return ranged.join(F.broadcast(offsets), [group, "_part"]).select(
+        group,
+        value,
+        (F.col("_offset") + F.sum("_n").over(within)).alias("at_most"),
+        "total",
+    )
+
+
 def summarize(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample stddev, min, quartiles and max of numeric columns.
 
@@ -29,9 +62,8 @@ def summarize(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy:
 
     With ``exact`` a quartile p is the smallest value v with at least a share
     p of the non-null values <= v. It is found from value counts: each task
-    first collapses repeated values, then a running count over each column's
-    distinct values picks the quartiles. The work after the shuffle is bounded
-    by the number of distinct values per column, not by the row count.
+    first collapses repeated values, then a distributed running count over
+    each column's distinct values (``running_counts``) picks the quartiles.
     Without ``exact`` the quartiles come from ``percentile_approx`` sketches,
     merged across tasks, whose rank error is at most 1/accuracy of the count.
     """
@@ -46,15 +78,7 @@ def summarize(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy:
     )
     probs = ((0.25, "q25"), (0.5, "median"), (0.75, "q75"))
     if exact:
-        counts = long.where(v.isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-        running = Window.partitionBy("column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-        whole = Window.partitionBy("column")
-        ranked = counts.select(
-            "column",
-            "value",
-            F.sum("n").over(running).alias("at_most"),
-            F.sum("n").over(whole).alias("total"),
-        )
+        ranked = running_counts(long.where(v.isNotNull()), "column", "value")
         quartiles = ranked.groupBy("column").agg(
             *[F.min(F.when(F.col("at_most") >= F.lit(p) * F.col("total"), v)).alias(name) for p, name in probs]
         )

@@ -21,7 +21,7 @@ from tablefit.operators.neighbors import approx_neighbours, exact_neighbours, sw
 from tablefit.operators.profile import table_shape
 from tablefit.operators.splits import keyed_split, stratified_split
 from tablefit.session import workspace
-from tablefit.sources.files import csv_scan, sql_select
+from tablefit.sources.files import csv_scan, read_written, sql_select, write_table
 from tablefit.sources.tables import DIAGNOSIS_FEATURES, DIAGNOSIS_SCHEMA, read_diagnosis
 
 SPLIT_SEED = 21
@@ -90,11 +90,14 @@ def _persisted_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split
 
 
-def diagnosis_knn_sweep(spark: SparkSession, data_dir: str, max_k: int = MAX_K) -> DataFrame:
+def diagnosis_knn_sweep(
+    spark: SparkSession, data_dir: str, max_k: int = MAX_K, out: str | None = None
+) -> DataFrame:
     """Train and test accuracy of k-NN diagnosis for every k from 1 to ``max_k``.
 
     One search at the largest k serves every k. Training samples are
-    classified against the training set, themselves included.
+    classified against the training set, themselves included. The accuracy
+    table is written (replacing any earlier one) for the k chart.
     """
     split = _persisted_split(spark, data_dir)
     try:
@@ -119,7 +122,10 @@ def diagnosis_knn_sweep(spark: SparkSession, data_dir: str, max_k: int = MAX_K)
         rows = table.select(F.col("k").cast("int").alias("k"), "train_accuracy", "test_accuracy").orderBy("k").collect()
     finally:
         split.unpersist()
-    return spark.createDataFrame(rows, "k int, train_accuracy double, test_accuracy double")
+    table = spark.createDataFrame(rows, "k int, train_accuracy double, test_accuracy double")
+    path = out or workspace(spark, "tables", "diagnosis_knn_sweep")
+    write_table(table.coalesce(1), path)
+    return read_written(spark, path)
 
 
 def diagnosis_knn_best_k(spark: SparkSession, data_dir: str) -> DataFrame:
