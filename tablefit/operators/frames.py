@@ -100,20 +100,6 @@ def first_null_reason(cols: Sequence[str]):
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a small input at least one partition per core before iterative work.
-
-    A small file scans as one or two tasks, which would leave most cores idle
-    through every pass of a model fit. Large inputs already have more
-    partitions than cores and are returned as they are, so no shuffle is
-    added where it would cost.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def sort_rows(df: DataFrame, cols: Sequence[str], ascending: bool | Sequence[bool] = True) -> DataFrame:
     """Global sort; NULLs first when ascending and last when descending.
 

@@ -22,7 +22,6 @@ from tablefit.operators.frames import (
     drop_repeats,
     filter_below,
     first_null_reason,
-    spread,
     years_since,
 )
 from tablefit.operators.models import (
@@ -187,7 +186,6 @@ def car_price_linear_run(spark: SparkSession, data_dir: str) -> LinearCarRun:
         "seller_type",
         "transmission",
     )
-    rows = spread(rows)
     rows.persist()
     try:
         indexer = index_columns(["fuel", "seller_type", "transmission"]).fit(rows)
@@ -247,7 +245,6 @@ def car_price_tree_run(spark: SparkSession, data_dir: str, seed: int = 42) -> Tr
         "years_in_service",
         *TREE_CATEGORIES,
     )
-    kept = spread(kept)
     kept.persist()
     try:
         indexer = index_columns(TREE_CATEGORIES).fit(kept)
@@ -305,10 +302,20 @@ class FormulaCarRun:
 
 
 def fit_formula_model(train: DataFrame) -> PipelineModel:
-    """Fit the formula encoding and least squares on training rows."""
-    return Pipeline(
-        stages=[formula_features(PRICE_FORMULA, invalid="skip"), linear_regression(label="label")]
-    ).fit(train)
+    """Fit the formula encoding, then least squares on the encoded training rows.
+
+    Only the encoded (features, label) pairs are cached for the solver's
+    passes, so every iteration reads compact sparse vectors rather than
+    re-encoding the text columns. The two fitted stages form one
+    ``PipelineModel`` that saves and scores like any pipeline.
+    """
+    encoder = formula_features(PRICE_FORMULA, invalid="skip").fit(train)
+    encoded = encoder.transform(train).select("features", "label").persist()
+    try:
+        solver = linear_regression(label="label").fit(encoded)
+    finally:
+        encoded.unpersist()
+    return PipelineModel(stages=[encoder, solver])
 
 
 def car_price_formula_run(spark: SparkSession, data_dir: str) -> FormulaCarRun:
@@ -317,7 +324,6 @@ def car_price_formula_run(spark: SparkSession, data_dir: str) -> FormulaCarRun:
         "listing_id", "selling_price", "name", "km_driven", "fuel", "seller_type", "transmission", "owner",
         "years_in_service", "scraped_at",
     )
-    prepared = spread(prepared)
     prepared.persist()
     train, test = keyed_split(prepared, "listing_id", SPLIT_SEED)
     model = fit_formula_model(train)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tablefit.functions.metrics import regression_metrics
 from tablefit.operators.features import polynomial_features
-from tablefit.operators.frames import spread
 from tablefit.operators.models import coefficients, items_frame, linear_regression, linear_stage
 from tablefit.operators.splits import keyed_split
 from tablefit.sources.tables import read_curve_points
@@ -35,7 +34,7 @@ def complete_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curve_polynomial_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of y on x and x squared, and held-out RMSE and R² on the keyed split."""
-    pts = spread(complete_points(spark, data_dir))
+    pts = complete_points(spark, data_dir)
     pts.persist()
     try:
         train, test = keyed_split(pts, "id", 42)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.operators.features import assemble_features
-from tablefit.operators.frames import spread
 from tablefit.operators.models import tree_regression
 from tablefit.operators.neighbors import approx_neighbours, exact_neighbours, sweep_votes, vote
 from tablefit.operators.profile import table_shape
@@ -61,7 +60,7 @@ def diagnosis_tree(spark: SparkSession, data_dir: str, model_dir: str | None = N
     Fitted on the training side of the keyed split (seed 42) and saved; each
     held-out sample is scored with the malignant share of its leaf.
     """
-    samples = spread(read_diagnosis(spark, data_dir))
+    samples = read_diagnosis(spark, data_dir)
     train, test = keyed_split(samples, "id", 42)
     pipeline = Pipeline(
         stages=[

@@ -12,12 +12,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablefit.functions.metrics import regression_metrics
 from tablefit.functions.text import education_level_fixed, gender_code
 from tablefit.operators.features import assemble_features, index_columns, one_hot
-from tablefit.operators.frames import drop_nulls, spread
+from tablefit.operators.frames import drop_nulls
 from tablefit.operators.models import coefficients, items_frame, linear_regression, linear_stage
 from tablefit.operators.profile import summarize, value_counts
 from tablefit.operators.splits import keyed_split
@@ -89,7 +88,6 @@ def salary_indexed_run(spark: SparkSession, data_dir: str) -> SalaryIndexedRun:
     cleaned = clean_records(read_salary_records(spark, data_dir)).select(
         "record_id", "age", "gender", "education_level_fixed", "job_title", "experience", "salary"
     )
-    cleaned = spread(cleaned)
     cleaned.persist()
     try:
         indexer = index_columns(
@@ -131,7 +129,6 @@ def salary_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions are.
     """
     cleaned = clean_records(read_salary_records(spark, data_dir))
-    cleaned = spread(cleaned)
     cleaned.persist()
     try:
         train, test = keyed_split(cleaned, "record_id", SPLIT_SEED)
