@@ -273,67 +273,74 @@ def approx_neighbours(
     exactly instead, so every query gets k neighbours.
     """
     from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
 
     spark = train.sparkSession
     t = train.select(
         F.col(train_key).alias("t_id"), F.col(train_label).alias("t_lab"), as_vector(features).alias("t_vec")
-    )
+    ).persist()
     qcols = [F.col(query_key).alias("q_id"), as_vector(features).alias("q_vec")]
     if query_label:
         qcols.append(F.col(query_label).alias("q_lab"))
-    q = queries.select(*qcols)
-    n_train = t.count()
-    cells = cells or max(1, min(int(math.sqrt(n_train)), max_cells))
-    probes = min(probes, cells)
-    from pyspark.ml.functions import array_to_vector
-
-    km = KMeans(k=cells, seed=seed, featuresCol="v", maxIter=20).fit(
-        t.select(array_to_vector("t_vec").alias("v"))
-    )
-    centres = np.array([c for c in km.clusterCenters()], dtype=np.float64)
-    nearest_cells = _nearest_cells_udf(centres)
-
-    t_cell = t.withColumn("cell", nearest_cells(F.col("t_vec"), F.lit(1))[0])
-    sizes = t_cell.groupBy("cell").count()
-    # Blocks per cell: a cell larger than block_rows is split so no task
-    # holds more than one block of training rows.
-    blocks = sizes.select(
-        "cell", F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(block_rows))).cast("int").alias("nblocks"), "count"
-    )
-    t_blk = t_cell.join(F.broadcast(blocks), "cell").withColumn(
-        "blk", F.pmod(F.xxhash64("t_id"), F.col("nblocks")).cast("int")
-    )
-    q_cells = q.withColumn("cell", F.explode(nearest_cells(F.col("q_vec"), F.lit(probes))))
-    q_blk = q_cells.join(F.broadcast(blocks), "cell").withColumn(
-        "blk", F.explode(F.sequence(F.lit(0), (F.col("nblocks") - 1).cast("int")))
-    )
-    schema = _neighbour_schema(
-        q.schema["q_id"].dataType,
-        t.schema["t_id"].dataType,
-        t.schema["t_lab"].dataType,
-        q.schema["q_lab"].dataType if query_label else None,
-    )
-    kernel = _kernel(k, "q_id", "t_id", "q_lab" if query_label else None, "t_lab")
-    parts = spark.sparkContext.defaultParallelism * 2
-    cands = (
-        q_blk.repartition(parts, "cell", "blk")
-        .groupBy("cell", "blk")
-        .cogroup(t_blk.drop("nblocks", "count").repartition(parts, "cell", "blk").groupBy("cell", "blk"))
-        .applyInPandas(kernel, schema)
-    )
-    found = _merge_top_k(cands, k)
-    # Queries with fewer than k candidates in their probed cells get an exact search.
-    enough = found.groupBy("q_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k).select("q_key")
-    short = q.join(enough.withColumnRenamed("q_key", "q_id"), "q_id", "left_anti")
-    exact = exact_neighbours(
-        t.withColumnRenamed("t_vec", "vec"),
-        short.withColumnRenamed("q_vec", "vec"),
-        "vec",
-        "t_id",
-        "t_lab",
-        "q_id",
-        "q_lab" if query_label else None,
-        k,
-        block_rows,
-    )
-    return found.join(enough, "q_key", "left_semi").unionByName(exact)
+    q = queries.select(*qcols).persist()
+    cached = [t, q]
+    try:
+        n_train = t.count()
+        cells = cells or max(1, min(int(math.sqrt(n_train)), max_cells))
+        probes = min(probes, cells)
+        km = KMeans(k=cells, seed=seed, featuresCol="v", maxIter=10).fit(t.select(array_to_vector("t_vec").alias("v")))
+        centres = np.array([c for c in km.clusterCenters()], dtype=np.float64)
+        nearest_cells = _nearest_cells_udf(centres)
+
+        t_cell = t.withColumn("cell", nearest_cells(F.col("t_vec"), F.lit(1))[0])
+        sizes = t_cell.groupBy("cell").count()
+        # Blocks per cell: a cell larger than block_rows is split so no task
+        # holds more than one block of training rows. One row per cell.
+        blocks = sizes.select(
+            "cell", F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(block_rows))).cast("int").alias("nblocks")
+        )
+        t_blk = t_cell.join(F.broadcast(blocks), "cell").withColumn(
+            "blk", F.pmod(F.xxhash64("t_id"), F.col("nblocks")).cast("int")
+        )
+        q_cells = q.withColumn("cell", F.explode(nearest_cells(F.col("q_vec"), F.lit(probes))))
+        q_blk = q_cells.join(F.broadcast(blocks), "cell").withColumn(
+            "blk", F.explode(F.sequence(F.lit(0), (F.col("nblocks") - 1).cast("int")))
+        )
+        schema = _neighbour_schema(
+            q.schema["q_id"].dataType,
+            t.schema["t_id"].dataType,
+            t.schema["t_lab"].dataType,
+            q.schema["q_lab"].dataType if query_label else None,
+        )
+        kernel = _kernel(k, "q_id", "t_id", "q_lab" if query_label else None, "t_lab")
+        parts = spark.sparkContext.defaultParallelism * 2
+        cands = (
+            q_blk.repartition(parts, "cell", "blk")
+            .groupBy("cell", "blk")
+            .cogroup(t_blk.drop("nblocks").repartition(parts, "cell", "blk").groupBy("cell", "blk"))
+            .applyInPandas(kernel, schema)
+        )
+        found = _merge_top_k(cands, k).persist()
+        cached.append(found)
+        # Queries with fewer than k candidates in their probed cells get an exact search.
+        enough = found.groupBy("q_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k).select("q_key")
+        short = q.join(enough.withColumnRenamed("q_key", "q_id"), "q_id", "left_anti").persist()
+        cached.append(short)
+        kept = found.join(enough, "q_key", "left_semi")
+        if short.isEmpty():
+            return kept.checkpoint()
+        exact = exact_neighbours(
+            t.withColumnRenamed("t_vec", "vec"),
+            short.withColumnRenamed("q_vec", "vec"),
+            "vec",
+            "t_id",
+            "t_lab",
+            "q_id",
+            "q_lab" if query_label else None,
+            k,
+            block_rows,
+        )
+        return kept.unionByName(exact).checkpoint()
+    finally:
+        for df in cached:
+            df.unpersist()
