@@ -59,6 +59,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _copy_new(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy a saved model folder to a folder that must not exist yet."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
+    dst_fs = d.getFileSystem(conf)
+    if dst_fs.exists(d):
+        raise FileExistsError(f"{dst} already exists; published versions are never overwritten")
+    if not jvm.org.apache.hadoop.fs.FileUtil.copy(s.getFileSystem(conf), s, dst_fs, d, False, conf):
+        raise OSError(f"could not copy {src} to {dst}")
+
+
 def stage_params(model: PipelineModel) -> dict[str, str]:
     """Every setting of every stage, as ``<position>.<stage>.<param>: value``."""
     out: dict[str, str] = {}
@@ -178,14 +190,14 @@ def read_registry(spark: SparkSession, root: str) -> DataFrame:
 def publish_version(spark: SparkSession, root: str, name: str, run_id: str) -> int:
     """Publish a run's model as the next version of ``name`` (1 for a new name).
 
-    The model is copied to a fresh ``published/<name>/<version>`` folder;
-    saving fails rather than overwrite an existing version.
+    The saved model's files are copied to a fresh ``published/<name>/<version>``
+    folder; publishing fails rather than overwrite an existing version.
     """
-    model = load_run_model(spark, root, run_id)
+    source = run_model_path(spark, root, run_id)
     last = read_registry(spark, root).where(F.col("name") == name).agg(F.max("version")).collect()[0][0]
     version = int(last or 0) + 1
     path = _join(root, "published", name, str(version))
-    model.write().save(path)
+    _copy_new(spark, source, path)
     row = (name, version, run_id, path, dt.datetime.now(dt.timezone.utc))
     spark.createDataFrame([row], REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(_join(root, "registry"))
     return version

@@ -51,3 +51,53 @@ def test_stream_latest_runs_ignores_order_and_repeats(spark, scratch_dir):
     jobs.stream_latest_runs(spark, source, out, ckpt)
     got = {r["experiment"]: r["run_id"] for r in jobs.streamed_latest_runs(spark, out).collect()}
     assert got == {"/e1": "b", "/e2": "e"}
+
+
+def test_stream_clean_offers_equals_batch_clean(spark, scratch_dir):
+    from tablefit.plans.hotels import clean_offers
+    from tablefit.sources.tables import HOTEL_OFFERS_SCHEMA
+
+    def offer(i, price="Price 300 zł", dist="1.0 km from center"):
+        return (i, f"Hotel {i}", "Old Town, City", 8.0, 3, "12 reviews", price, "Good", None, dist,
+                dt.datetime(2024, 1, 1) + dt.timedelta(hours=i))
+
+    # Made-up offers: unparseable text, a repeat across batches and one after the restart.
+    batches = [[offer(1), offer(2, price="Sold out")], [offer(1), offer(3, dist="Beachfront")], [offer(2, price="Sold out"), offer(4)]]
+    source, out, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, HOTEL_OFFERS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        if i == 1:
+            jobs.stream_hotel_offers_clean(spark, source, out, ckpt)
+    jobs.stream_hotel_offers_clean(spark, source, out, ckpt)
+    got = sorted(tuple(r) for r in jobs.streamed_clean_offers(spark, out).collect())
+    everything = spark.createDataFrame([r for b in batches for r in b], HOTEL_OFFERS_SCHEMA).dropDuplicates()
+    want = sorted(tuple(r) for r in clean_offers(everything).collect())
+    assert got == want and len(got) == 4
+
+
+def test_stream_scoring_equals_batch_scoring(spark, scratch_dir):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import RFormula
+    from pyspark.ml.regression import LinearRegression
+
+    from tablefit.operators.runs import log_run, publish_version
+    from tablefit.plans.tracking import scoreable_listings
+
+    rows = [_listing(i, price=100000 + 5000 * i, km=1000 * i) for i in range(1, 13)]
+    rows.append(_listing(40, price=None))  # no price: still scored
+    rows.append(_listing(41, year=None))  # no year: left out
+    train = scoreable_listings(spark.createDataFrame(rows[:12], CAR_LISTINGS_SCHEMA)).join(
+        spark.createDataFrame(rows[:12], CAR_LISTINGS_SCHEMA).select("listing_id", "selling_price"), "listing_id"
+    )
+    formula = "selling_price ~ name + km_driven + years_in_service"
+    model = Pipeline(stages=[RFormula(formula=formula, handleInvalid="skip"), LinearRegression()]).fit(train)
+    root = f"{scratch_dir}/tracking"
+    version = publish_version(spark, root, "toy", log_run(spark, root, model, "/e", "toy"))
+    source, out, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    for chunk in (rows[:7], rows[5:]):  # overlapping chunks: repeats across batches
+        spark.createDataFrame(chunk, CAR_LISTINGS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        jobs.stream_score_listings(spark, source, out, ckpt, root, "toy", version)
+    got = {r["listing_id"]: r["prediction"] for r in jobs.streamed_predictions(spark, out).collect()}
+    batch = model.transform(scoreable_listings(spark.createDataFrame(rows, CAR_LISTINGS_SCHEMA)))
+    want = {r["listing_id"]: r["prediction"] for r in batch.collect()}
+    assert got == want and 40 in got and 41 not in got
