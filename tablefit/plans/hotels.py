@@ -393,3 +393,31 @@ FROM (SELECT {_PRICE_EXPR} AS price_per_night, {_DISTANCE_EXPR} AS distance_from
 WHERE price_per_night < 600 AND distance_from_center < 10 AND stars IS NOT NULL"""
     for c in ("price_per_night", "distance_from_center", "stars", "breakfast_included")
 )
+
+QUALITY_REPORT_SQL = f"""
+WITH d AS (SELECT reviews, price, breakfast, distances,
+                  {_PRICE_EXPR} AS p, {_DISTANCE_EXPR} AS km, {_BREAKFAST_EXPR} AS b,
+                  CASE WHEN contains(breakfast, 'dinner') THEN 1 ELSE 0 END AS dn,
+                  CASE WHEN regexp_full_match(trim(replace(replace(reviews, 'reviews', ''), ',', ''), ' '), '[+-]?[0-9]+')
+                       THEN TRY_CAST(trim(replace(replace(reviews, 'reviews', ''), ',', ''), ' ') AS BIGINT) END AS r
+           FROM {_DISTINCT_OFFERS})
+SELECT 'reviews' AS source_column, count(*) FILTER (WHERE reviews IS NULL) AS raw_nulls,
+       count(*) FILTER (WHERE reviews IS NOT NULL AND r IS NULL) AS unparsed, 0::BIGINT AS defaulted, count(*) AS rows FROM d
+UNION ALL SELECT 'price', count(*) FILTER (WHERE price IS NULL), count(*) FILTER (WHERE price IS NOT NULL AND p IS NULL), 0, count(*) FROM d
+UNION ALL SELECT 'breakfast', count(*) FILTER (WHERE breakfast IS NULL), 0,
+       count(*) FILTER (WHERE breakfast IS NOT NULL AND b = 0 AND dn = 0), count(*) FROM d
+UNION ALL SELECT 'distances', count(*) FILTER (WHERE distances IS NULL), count(*) FILTER (WHERE distances IS NOT NULL AND km IS NULL),
+       count(*) FILTER (WHERE distances IS NOT NULL AND NOT contains(distances, ' km from center')
+                              AND NOT contains(distances, ' m from center')), count(*) FROM d
+"""
+
+RATING_ONE_HOT_SQL = f"""
+WITH r AS (SELECT * FROM {_DISTINCT_OFFERS}
+           WHERE performances NOT IN ('Wonderful 9.0', 'Review score 6.2', 'Exceptional 10')),
+c AS (SELECT performances, count(*) AS n FROM r GROUP BY performances),
+codes AS (SELECT performances, row_number() OVER (ORDER BY n DESC, performances COLLATE "C") - 1 AS code,
+                 count(*) OVER () AS k FROM c)
+SELECT r.offer_id, r.performances, codes.code::INTEGER AS rating_code,
+       list_transform(range(codes.k - 1), lambda i: CASE WHEN i = codes.code THEN 1.0 ELSE 0.0 END) AS rating_vector
+FROM r JOIN codes USING (performances)
+"""

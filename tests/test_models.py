@@ -90,3 +90,98 @@ def test_salary_one_hot_scores_only_seen_values(spark, small_dir):
 def test_curve_fit_recovers_quadratic(spark, mid_dir):
     items = {r["item"]: r["value"] for r in curve.curve_polynomial_fit(spark, mid_dir).collect()}
     assert items["x_sq"] > 1.0 and items["r2"] > 0.5
+
+
+def _coded(con, sql_rows, cols):
+    """Frequency codes (falling count, ties by value) of ``cols`` over the rows of ``sql_rows``."""
+    codes = {}
+    for c in cols:
+        rows = con.execute(
+            f'SELECT {c}, row_number() OVER (ORDER BY count(*) DESC, {c} COLLATE "C") - 1 FROM ({sql_rows}) GROUP BY {c}'
+        ).fetchall()
+        codes[c] = dict(rows)
+    return codes
+
+
+def test_car_price_linear_weights(spark, mid_dir):
+    got = {r["item"]: r["value"] for r in cars.car_price_linear(spark, mid_dir).collect()}
+    con = duck_views(mid_dir, ["car_listings"])
+    rows_sql = (
+        "SELECT * FROM car_listings WHERE km_driven < 200000 AND selling_price < 1000000 AND year IS NOT NULL "
+        "AND fuel IS NOT NULL AND seller_type IS NOT NULL AND transmission IS NOT NULL"
+    )
+    codes = _coded(con, rows_sql, ["fuel", "seller_type", "transmission"])
+    df = con.execute(f"SELECT *, {SPLIT.format(k='listing_id')} AS u FROM ({rows_sql})").df()
+    x = np.column_stack(
+        [df.km_driven, 2023 - df.year] + [df[c].map(codes[c]) for c in ["fuel", "seller_type", "transmission"]]
+    ).astype(float)
+    y = df.selling_price.values.astype(float)
+    train = df.u.values < 0.8
+    w = _lstsq(x[train], y[train])
+    names = ["km_driven", "years_in_service", "fuel_index", "seller_type_index", "transmission_index"]
+    assert got["intercept"] == pytest.approx(w[0], rel=1e-6)
+    for name, value in zip(names, w[1:]):
+        assert got[name] == pytest.approx(value, rel=1e-5, abs=1e-6)
+    e = y[~train] - np.column_stack([np.ones((~train).sum()), x[~train]]) @ w
+    assert got["rmse"] == pytest.approx(np.sqrt(np.mean(e**2)), rel=1e-6)
+    assert got["r2"] == pytest.approx(1 - np.mean(e**2) / np.var(y[~train]), rel=1e-6)
+
+
+def test_salary_indexed_weights(spark, mid_dir):
+    got = {r["item"]: r["value"] for r in salaries.salary_indexed(spark, mid_dir).collect()}
+    con = duck_views(mid_dir, ["salary_records"])
+    rows_sql = salaries.RECORDS_CLEAN_SQL
+    codes = _coded(con, rows_sql, ["gender", "education_level_fixed", "job_title"])
+    df = con.execute(f"SELECT *, {SPLIT.format(k='record_id')} AS u FROM ({rows_sql})").df()
+    x = np.column_stack(
+        [df.age, df.gender.map(codes["gender"]), df.education_level_fixed.map(codes["education_level_fixed"]),
+         df.job_title.map(codes["job_title"]), df.experience]
+    ).astype(float)
+    y = df.salary.values.astype(float)
+    train = df.u.values < 0.8
+    w = _lstsq(x[train], y[train])
+    for name, value in zip(["intercept"] + salaries.INDEXED_FEATURES, w):
+        assert got[name] == pytest.approx(value, rel=1e-5, abs=1e-6)
+    assert got["train_rows"] == train.sum() and got["test_rows"] == (~train).sum()
+
+
+def test_salary_one_hot_equals_least_squares(spark, mid_dir):
+    got = salaries.salary_one_hot(spark, mid_dir).first()
+    con = duck_views(mid_dir, ["salary_records"])
+    df = con.execute(f"SELECT *, {SPLIT.format(k='record_id')} AS u FROM ({salaries.RECORDS_CLEAN_SQL})").df()
+    tr, te = df[df.u < 0.8], df[df.u >= 0.8]
+    cats = ["gender", "education_level", "job_title", "education_level_fixed"]
+    for c in cats:
+        te = te[te[c].isin(set(tr[c]))]
+
+    def design(d):
+        cols = [np.ones(len(d)), d.age.values, d.experience.values]
+        for c in cats:
+            cols += [(d[c] == v).values.astype(float) for v in sorted(set(tr[c]))[1:]]
+        return np.column_stack(cols)
+
+    w, *_ = np.linalg.lstsq(design(tr), tr.salary.values, rcond=None)
+    e = te.salary.values - design(te) @ w
+    assert got["scored_rows"] == len(te) and got["test_rows"] == (df.u >= 0.8).sum()
+    assert got["rmse"] == pytest.approx(np.sqrt(np.mean(e**2)), rel=1e-2)
+    assert got["r2"] == pytest.approx(1 - np.mean(e**2) / np.var(te.salary.values), rel=1e-2)
+
+
+def test_quarantine_reasons(spark, scratch_dir, data_root):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    base = f"{scratch_dir}/cars"
+    cars.car_listings_load(spark, odd, out=base)
+    got = sorted((r["listing_id"], r["reason"]) for r in cars.quarantined_listings(spark, base).collect())
+    con = duck_views(odd, ["car_listings"])
+    want = sorted(
+        con.execute(
+            "SELECT DISTINCT listing_id, CASE WHEN selling_price IS NULL THEN 'selling_price' "
+            "WHEN km_driven IS NULL THEN 'km_driven' ELSE 'year' END FROM car_listings "
+            "WHERE selling_price IS NULL OR km_driven IS NULL OR year IS NULL"
+        ).fetchall()
+    )
+    assert got == want
+    cars.car_listings_load(spark, odd, out=base)  # a rerun replaces, never appends
+    assert cars.quarantined_listings(spark, base).count() == len(want)

@@ -35,6 +35,8 @@ CASES = [
     (diagnosis.diagnosis_sql_projection, diagnosis.DIAGNOSIS_PROJECTION_ORACLE_SQL, ["diagnosis_samples"]),
     (diagnosis.diagnosis_stratified_split, diagnosis.STRATIFIED_SPLIT_SQL, ["diagnosis_samples"]),
     (hotels.hotel_price_summary, hotels.HOTEL_SUMMARY_SQL, ["hotel_offers"]),
+    (hotels.hotel_clean_quality_report, hotels.QUALITY_REPORT_SQL, ["hotel_offers"]),
+    (hotels.hotel_rating_one_hot, hotels.RATING_ONE_HOT_SQL, ["hotel_offers"]),
     (salaries.salary_records_summary, salaries.SALARY_SUMMARY_SQL, ["salary_records"]),
 ]
 
@@ -45,6 +47,8 @@ ORDERED = [
 
 
 def _norm(v, digits):
+    if isinstance(v, list):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, float):
         return None if v != v else round(v, digits)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
