@@ -182,7 +182,7 @@ def exact_neighbours(
     return _merge_top_k(cands, k)
 
 
-def vote(neighbours: DataFrame, k_col: Column | None = None) -> DataFrame:
+def vote(neighbours: DataFrame) -> DataFrame:
     """Majority training label per query (ties to the smaller label).
 
     ``neighbours`` holds ``q_key``, ``t_label`` and optionally ``q_label``

@@ -8,7 +8,7 @@ whole class into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablefit.functions.hashing import unit_draw
@@ -132,6 +132,3 @@ def stratified_split(
     cols = df.columns + [out]
     return settled.select(*cols).unionByName(ranked.select(*cols))
 
-
-def draw_column(key: str, seed: int) -> Column:
-    return unit_draw(key, seed)

@@ -64,7 +64,7 @@ def diagnosis_tree(spark: SparkSession, data_dir: str, model_dir: str | None = N
     train, test = keyed_split(samples, "id", 42)
     pipeline = Pipeline(
         stages=[
-            StringIndexer(inputCol="diagnosis", outputCol="label", stringOrderType="alphabetAsc"),
+            StringIndexer(inputCol="diagnosis", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"),
             assemble_features(DIAGNOSIS_FEATURES),
             tree_regression(label="label", prediction="score", seed=42),
         ]
