@@ -34,7 +34,7 @@ from tablefit.operators.models import (
 from tablefit.operators.features import assemble_features
 from tablefit.operators.profile import approx_distinct, category_counts, summarize
 from tablefit.operators.splits import keyed_split
-from tablefit.session import workspace
+from tablefit.session import output_path
 from tablefit.sources.files import read_written, write_table
 from tablefit.sources.tables import CAR_LISTINGS_SCHEMA, read_car_listings
 
@@ -68,7 +68,7 @@ def car_listings_load(spark: SparkSession, data_dir: str, out: str | None = None
     written by one job into ``status=clean`` and ``status=quarantine``
     folders of ``out``; a rerun replaces both.
     """
-    base = out or workspace(spark, "tables", "car_listings")
+    base = out or output_path(spark, "tables", "car_listings", data_dir)
     listings = drop_repeats(read_car_listings(spark, data_dir))
     reason = quarantine_reason()
     tagged = listings.withColumn("reason", reason).withColumn(
@@ -401,7 +401,7 @@ def car_formula_features(spark: SparkSession, data_dir: str, out: str | None = N
     """
     prepared = formula_rows(spark, data_dir)
     encoder = formula_features(PRICE_FORMULA, invalid="error").fit(prepared)
-    path = out or workspace(spark, "tables", "car_formula_features")
+    path = out or output_path(spark, "tables", "car_formula_features", data_dir)
     write_table(encoder.transform(prepared).select("listing_id", "label", "features"), path)
     return read_written(spark, path)
 

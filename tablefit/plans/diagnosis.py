@@ -19,21 +19,21 @@ from tablefit.operators.models import tree_regression
 from tablefit.operators.neighbors import approx_neighbours, exact_neighbours, sweep_votes, vote
 from tablefit.operators.profile import table_shape
 from tablefit.operators.splits import keyed_split, stratified_split
-from tablefit.session import workspace
+from tablefit.session import output_path
 from tablefit.sources.files import csv_scan, read_written, sql_select, write_table
 from tablefit.sources.tables import DIAGNOSIS_FEATURES, DIAGNOSIS_SCHEMA, read_diagnosis
 
 SPLIT_SEED = 21
 MAX_K = 25
 
-# The projection analysts run on the samples, as SQL over a temporary view.
-DIAGNOSIS_PROJECTION_SQL = "SELECT diagnosis, concave_points_mean, radius_mean FROM diagnosis_samples"
+# The projection analysts run on the samples. The table is passed to the SQL
+# as a DataFrame parameter, so no session-wide view name is taken.
+DIAGNOSIS_PROJECTION_SQL = "SELECT diagnosis, concave_points_mean, radius_mean FROM {diagnosis_samples}"
 
 
 def diagnosis_sql_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diagnosis, mean concave points and mean radius of every sample, by SQL."""
-    read_diagnosis(spark, data_dir).createOrReplaceTempView("diagnosis_samples")
-    return sql_select(spark, DIAGNOSIS_PROJECTION_SQL)
+    return sql_select(spark, DIAGNOSIS_PROJECTION_SQL, diagnosis_samples=read_diagnosis(spark, data_dir))
 
 
 @dataclass
@@ -70,7 +70,7 @@ def diagnosis_tree(spark: SparkSession, data_dir: str, model_dir: str | None = N
         ]
     )
     model = pipeline.fit(train)
-    model.write().overwrite().save(model_dir or workspace(spark, "models", "diagnosis_tree"))
+    model.write().overwrite().save(model_dir or output_path(spark, "models", "diagnosis_tree", data_dir))
     return model.transform(test).select("id", "diagnosis", "score")
 
 
@@ -122,7 +122,7 @@ def diagnosis_knn_sweep(
     finally:
         split.unpersist()
     table = spark.createDataFrame(rows, "k int, train_accuracy double, test_accuracy double")
-    path = out or workspace(spark, "tables", "diagnosis_knn_sweep")
+    path = out or output_path(spark, "tables", "diagnosis_knn_sweep", data_dir)
     write_table(table.coalesce(1), path)
     return read_written(spark, path)
 
@@ -187,7 +187,7 @@ def embeddings_knn_predict(spark: SparkSession, data_dir: str, k: int = 5, width
 # Reference SQL (DuckDB dialect) stating what the projection and the exact
 # stratified split return, used to test them. Quotas use integer arithmetic:
 # 3 n / 10 for a 30% test share.
-DIAGNOSIS_PROJECTION_ORACLE_SQL = DIAGNOSIS_PROJECTION_SQL
+DIAGNOSIS_PROJECTION_ORACLE_SQL = "SELECT diagnosis, concave_points_mean, radius_mean FROM diagnosis_samples"
 
 STRATIFIED_SPLIT_SQL = """
 WITH d AS (SELECT id, diagnosis, ('0x' || substr(md5('21:' || id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 AS u

@@ -33,7 +33,7 @@ from tablefit.operators.models import coefficients, fit_linear_on, items_frame,
 from tablefit.operators.profile import summarize, value_counts
 from tablefit.operators.splits import keyed_split
 from tablefit.operators.udfs import map_column
-from tablefit.session import workspace
+from tablefit.session import output_path
 from tablefit.sources.files import read_written, write_table
 from tablefit.sources.tables import read_hotel_offers
 
@@ -82,7 +82,7 @@ def distinct_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotel_offers_clean(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the cleaned offers table, one row per offer; a rerun replaces it."""
-    path = out or workspace(spark, "tables", "hotel_offers_clean")
+    path = out or output_path(spark, "tables", "hotel_offers_clean", data_dir)
     write_table(clean_offers(distinct_offers(spark, data_dir)), path)
     return read_written(spark, path)
 

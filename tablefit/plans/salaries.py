@@ -20,7 +20,7 @@ from tablefit.operators.frames import drop_nulls
 from tablefit.operators.models import coefficients, items_frame, linear_regression, linear_stage
 from tablefit.operators.profile import summarize, value_counts
 from tablefit.operators.splits import keyed_split
-from tablefit.session import workspace
+from tablefit.session import output_path
 from tablefit.sources.files import read_written, write_table
 from tablefit.sources.tables import SALARY_COLUMNS, read_salary_records
 
@@ -39,7 +39,7 @@ def salary_records_clean(spark: SparkSession, data_dir: str, out: str | None = N
     Answers with equal content under different record ids all stay. A rerun
     replaces the table.
     """
-    path = out or workspace(spark, "tables", "salary_records_clean")
+    path = out or output_path(spark, "tables", "salary_records_clean", data_dir)
     write_table(clean_records(read_salary_records(spark, data_dir)), path)
     return read_written(spark, path)
 

@@ -8,6 +8,8 @@ may pass any other shared folder instead.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -41,3 +43,13 @@ def workspace(spark: SparkSession, *parts: str, root: str | None = None) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` in a folder of input tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def output_path(spark: SparkSession, kind: str, name: str, data_dir: str) -> str:
+    """Default folder for a job's output, one per input folder.
+
+    The input folder's path is hashed into the name, so jobs run over
+    different inputs never write to the same table.
+    """
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return workspace(spark, kind, name, tag)
