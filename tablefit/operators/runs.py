@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablefit.sources.fs import copy_new, exists
+
 RUN_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -53,22 +55,7 @@ def _join(*parts: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def _copy_new(spark: SparkSession, src: str, dst: str) -> None:
-    """Copy a saved model folder to a folder that must not exist yet."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
-    dst_fs = d.getFileSystem(conf)
-    if dst_fs.exists(d):
-        raise FileExistsError(f"{dst} already exists; published versions are never overwritten")
-    if not jvm.org.apache.hadoop.fs.FileUtil.copy(s.getFileSystem(conf), s, dst_fs, d, False, conf):
-        raise OSError(f"could not copy {src} to {dst}")
+    return exists(spark, path)
 
 
 def stage_params(model: PipelineModel) -> dict[str, str]:
@@ -197,7 +184,7 @@ def publish_version(spark: SparkSession, root: str, name: str, run_id: str) -> i
     last = read_registry(spark, root).where(F.col("name") == name).agg(F.max("version")).collect()[0][0]
     version = int(last or 0) + 1
     path = _join(root, "published", name, str(version))
-    _copy_new(spark, source, path)
+    copy_new(spark, source, path)
     row = (name, version, run_id, path, dt.datetime.now(dt.timezone.utc))
     spark.createDataFrame([row], REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(_join(root, "registry"))
     return version

@@ -21,6 +21,7 @@ from tablefit.operators.profile import table_shape
 from tablefit.operators.splits import keyed_split, stratified_split
 from tablefit.session import output_path
 from tablefit.sources.files import csv_scan, read_written, sql_select, write_table
+from tablefit.sources.fs import fresh_name
 from tablefit.sources.tables import DIAGNOSIS_FEATURES, DIAGNOSIS_SCHEMA, read_diagnosis
 
 SPLIT_SEED = 21
@@ -70,7 +71,9 @@ def diagnosis_tree(spark: SparkSession, data_dir: str, model_dir: str | None = N
         ]
     )
     model = pipeline.fit(train)
-    model.write().overwrite().save(model_dir or output_path(spark, "models", "diagnosis_tree", data_dir))
+    # A fresh folder per fit: saved models are never overwritten.
+    folder = model_dir or output_path(spark, "models", "diagnosis_tree", data_dir)
+    model.write().save(f"{folder.rstrip('/')}/{fresh_name('fit')}")
     return model.transform(test).select("id", "diagnosis", "score")
 
 

@@ -3,10 +3,12 @@
 All jobs read a folder of Parquet files as a stream with a declared schema
 and keep a checkpoint, so a stopped job restarts where it left off.
 
-Exactly-once output: each micro-batch is written to its own folder,
-``<out>/batch=<id>``, in overwrite mode. When a batch is replayed after a
-failure (its output written but its commit not yet recorded) it rewrites
-the same folder with the same rows, so nothing is lost or doubled.
+Exactly-once output: each micro-batch writes a fresh folder,
+``<out>/batch=<id>/attempt=<time>-<random>``, and nothing is ever deleted or
+overwritten. A batch that already has a finished attempt (its output
+written but its commit not yet recorded when the job stopped) is not written
+again when it is replayed, and readers take exactly one finished attempt
+per batch. So nothing is lost or doubled.
 
 Repeats: rows whose key was already seen are dropped with streaming
 deduplication, whose state (the keys seen so far) is kept in the
@@ -20,9 +22,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablefit.operators.runs import load_version
 from tablefit.plans import cars, hotels
+from tablefit.sources.fs import children, finished, fresh_name
 from tablefit.sources.tables import CAR_LISTINGS_SCHEMA, HOTEL_OFFERS_SCHEMA, TRACKED_RUNS_SCHEMA
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,14 +51,37 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def _batch_writer(out: str, prepare: Callable[[DataFrame], DataFrame], partition_by: list[str] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        w = prepare(batch).write.mode("overwrite")
+        spark = batch.sparkSession
+        folder = f"{out}/batch={batch_id}"
+        if any(finished(spark, f"{folder}/{a}") for a in children(spark, folder, "attempt=")):
+            return  # a replayed batch whose output was already written
+        w = prepare(batch).write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(f"{out}/batch={batch_id}")
+        w.parquet(f"{folder}/{fresh_name('attempt')}")
 
     return write
 
 
+def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """Everything the batches wrote: the first finished attempt of every batch.
+
+    ``schema`` gives the columns to return (and the empty result before the
+    first batch); the batch and attempt folder names are not returned.
+    """
+    paths = []
+    for batch in children(spark, out, "batch="):
+        folder = f"{out}/{batch}"
+        done = [a for a in children(spark, folder, "attempt=") if finished(spark, f"{folder}/{a}")]
+        if done:
+            paths.append(f"{folder}/{done[0]}")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    # One scan over every committed attempt; the folder names become partition columns.
+    rows = spark.read.option("basePath", out).parquet(*paths)
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def _run(spark: SparkSession, stream_writer, checkpoint: str, available_now: bool):
     use_rocksdb_state(spark)
     writer = stream_writer.option("checkpointLocation", checkpoint)
@@ -98,12 +125,20 @@ def stream_car_listings_load(
     return _run(spark, distinct.writeStream.foreachBatch(_batch_writer(out, tag, ["status"])), checkpoint, available_now)
 
 
+TAGGED_SCHEMA = T.StructType(
+    CAR_LISTINGS_SCHEMA.fields
+    + [T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())]
+)
+
+
 def streamed_clean_listings(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).where(F.col("status") == "clean").select(*cars.LISTING_COLUMNS)
+    rows = read_batches(spark, out, TAGGED_SCHEMA)
+    return rows.where(F.col("status") == "clean").select(*cars.LISTING_COLUMNS)
 
 
 def streamed_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).where(F.col("status") == "quarantine").select(*cars.LISTING_COLUMNS, "reason")
+    rows = read_batches(spark, out, TAGGED_SCHEMA)
+    return rows.where(F.col("status") == "quarantine").select(*cars.LISTING_COLUMNS, "reason")
 
 
 # ------------------------------------------------------------------ hotel offers
@@ -130,8 +165,26 @@ def stream_hotel_offers_clean(
     )
 
 
+CLEAN_OFFERS_SCHEMA = T.StructType(
+    [
+        T.StructField("offer_id", T.LongType()),
+        T.StructField("hotel_name", T.StringType()),
+        T.StructField("region_city", T.StringType()),
+        T.StructField("marks", T.DoubleType()),
+        T.StructField("stars", T.LongType()),
+        T.StructField("num_reviews", T.LongType()),
+        T.StructField("price_per_night", T.LongType()),
+        T.StructField("performances", T.StringType()),
+        T.StructField("breakfast_included", T.IntegerType()),
+        T.StructField("dinner_included", T.IntegerType()),
+        T.StructField("distance_from_center", T.DoubleType()),
+        T.StructField("scraped_at", T.TimestampType()),
+    ]
+)
+
+
 def streamed_clean_offers(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*hotels.CLEAN_COLUMNS)
+    return read_batches(spark, out, CLEAN_OFFERS_SCHEMA)
 
 
 # ---------------------------------------------------------------- scoring
@@ -172,8 +225,17 @@ def stream_score_listings(
     return _run(spark, distinct.writeStream.foreachBatch(_batch_writer(out, predict)), checkpoint, available_now)
 
 
+PREDICTIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("listing_id", T.LongType()),
+        T.StructField("prediction", T.DoubleType()),
+        T.StructField("version", T.LongType()),
+    ]
+)
+
+
 def streamed_predictions(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select("listing_id", "prediction", "version")
+    return read_batches(spark, out, PREDICTIONS_SCHEMA)
 
 
 # ----------------------------------------------------------------- run log
@@ -210,8 +272,18 @@ def stream_latest_runs(
     return _run(spark, writer, checkpoint, available_now)
 
 
+LATEST_RUN_SCHEMA = T.StructType(
+    [
+        T.StructField("experiment", T.StringType()),
+        T.StructField("start_time", T.TimestampType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("model_path", T.StringType()),
+    ]
+)
+
+
 def streamed_latest_runs(spark: SparkSession, out: str) -> DataFrame:
     """The current newest run per experiment: the maximum over every batch's changes."""
-    deltas = spark.read.parquet(out)
+    deltas = read_batches(spark, out, LATEST_RUN_SCHEMA)
     best = deltas.groupBy("experiment").agg(F.max(F.struct("start_time", "run_id", "model_path")).alias("b"))
     return best.select("experiment", "b.run_id", "b.start_time", "b.model_path")
