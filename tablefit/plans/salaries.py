@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablefit.functions.metrics import regression_metrics
 from tablefit.functions.text import education_level_fixed, gender_code
@@ -70,6 +71,21 @@ def salary_records_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(clean_records(read_salary_records(spark, data_dir)), ["age", "experience", "salary"])
 
 
+def salary_by_education_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and mean, lowest and highest salary per unified education level.
+
+    Over the cleaned answers; one aggregation with partial aggregation on
+    every task, so a level holding most answers costs no more than another.
+    """
+    cleaned = clean_records(read_salary_records(spark, data_dir))
+    return cleaned.groupBy("education_level_fixed").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.avg("salary").alias("mean_salary"),
+        F.min("salary").alias("min_salary"),
+        F.max("salary").alias("max_salary"),
+    )
+
+
 INDEXED_FEATURES = ["age", "gender_index", "education_level_index", "job_title_index", "experience"]
 
 
@@ -189,3 +205,9 @@ SALARY_SUMMARY_SQL = " UNION ALL ".join(
 FROM ({RECORDS_CLEAN_SQL})"""
     for c in ("age", "experience", "salary")
 )
+
+SALARY_BY_EDUCATION_SQL = f"""
+SELECT education_level_fixed, count(*) AS records, avg(salary) AS mean_salary,
+       min(salary) AS min_salary, max(salary) AS max_salary
+FROM ({RECORDS_CLEAN_SQL}) GROUP BY education_level_fixed
+"""

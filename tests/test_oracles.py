@@ -38,6 +38,7 @@ CASES = [
     (hotels.hotel_clean_quality_report, hotels.QUALITY_REPORT_SQL, ["hotel_offers"]),
     (hotels.hotel_rating_one_hot, hotels.RATING_ONE_HOT_SQL, ["hotel_offers"]),
     (salaries.salary_records_summary, salaries.SALARY_SUMMARY_SQL, ["salary_records"]),
+    (salaries.salary_by_education_level, salaries.SALARY_BY_EDUCATION_SQL, ["salary_records"]),
 ]
 
 ORDERED = [
