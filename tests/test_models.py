@@ -185,3 +185,13 @@ def test_quarantine_reasons(spark, scratch_dir, data_root):
     assert got == want
     cars.car_listings_load(spark, odd, out=base)  # a rerun replaces, never appends
     assert cars.quarantined_listings(spark, base).count() == len(want)
+
+
+def test_formula_features_cover_every_prepared_listing(spark, small_dir, scratch_dir):
+    out = cars.car_formula_features(spark, small_dir, out=f"{scratch_dir}/features")
+    prepared = cars.formula_rows(spark, small_dir)
+    assert out.count() == prepared.count()
+    joined = out.join(prepared.select("listing_id", "selling_price").distinct(), "listing_id")
+    assert joined.where("label != selling_price").count() == 0
+    sizes = {r["features"].size for r in out.select("features").collect()}
+    assert len(sizes) == 1
