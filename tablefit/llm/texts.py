@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 
 def text_slices(
@@ -31,3 +32,20 @@ def text_slices(
 def packed(arrays: list[np.ndarray], dtype: str) -> pa.Array:
     """One binary value per array: its numbers as little-endian ``dtype``."""
     return pa.array([a.astype(dtype, copy=False).tobytes() for a in arrays], pa.binary())
+
+
+def keep_rows(docs: DataFrame, text_col: str, make_decider: Callable[[], Callable[[list], list[bool]]]) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text a decider keeps.
+
+    ``make_decider`` is called in each task and returns a function from a list
+    of texts to a list of booleans. No shuffle takes place, and rows are told
+    apart by nothing but their text.
+    """
+    place = docs.columns.index(text_col)
+
+    def run(batches):
+        decide = make_decider()
+        for batch in text_slices(batches, place):
+            yield batch.filter(pa.array(decide(batch.column(place).to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -54,7 +54,7 @@ def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for count, (a, b) in {
         2: (1, 1), 3: (2, 1), 4: (2, 2), 5: (4, 1), 6: (4, 2), 7: (4, 3), 8: (4, 4), 10: (8, 2),
         12: (8, 4), 15: (8, 7), 20: (12, 8), 30: (15, 15), 60: (30, 30),
-    }.items():
+    }.items():
         joined = widest[a].copy()
         joined[:, :-a] = np.maximum(joined[:, :-a], widest[b][:, a:])
         widest[count] = joined
