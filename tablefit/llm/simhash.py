@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.llm.components import connected_components, saved
+from tablefit.llm.components import connected_components, local_roots, saved
 from tablefit.llm.texts import text_slices
 from tablefit.session import table_path
 
@@ -69,20 +69,6 @@ def masks(width: int, weight: int) -> np.ndarray:
     return found
 
 
-def _roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """The smallest node that each of ``n`` nodes reaches over the edges ``a``-``b``."""
-    roots = np.arange(n)
-    while True:
-        low = np.minimum(roots[a], roots[b])
-        new = roots.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        new = new[new]
-        if (new == roots).all():
-            return roots
-        roots = new
-
-
 def colliding(values: np.ndarray, left: np.ndarray, width: int, most_bits: int, limit: int) -> np.ndarray:
     """Pairs that tie together the fingerprints which share a variant.
 
@@ -111,7 +97,7 @@ def colliding(values: np.ndarray, left: np.ndarray, width: int, most_bits: int,
     order = np.argsort(variants)
     same = np.flatnonzero(variants[order[1:]] == variants[order[:-1]])
     a, b = owners[order[same]], owners[order[same + 1]]
-    roots = _roots(a, b, len(values))
+    roots = local_roots(a, b, len(values))
     linked = np.flatnonzero(roots != np.arange(len(values)))
     return np.stack([linked, roots[linked]], axis=1)
 

@@ -9,6 +9,7 @@ import numpy as np
 import xxhash
 
 from tablefit.llm import simhash
+from tablefit.llm.components import local_roots
 
 
 def plain_fingerprint(text):
@@ -49,7 +50,7 @@ def test_links_find_every_close_pair_in_small_parts():
     want = plain_groups(range(len(values)), values.tolist())
     for limit in (1 << 12, 1 << 30):
         pairs = simhash.colliding(values, np.full(len(values), 2), 64, 4, limit)
-        roots = simhash._roots(pairs[:, 0], pairs[:, 1], len(values))
+        roots = local_roots(pairs[:, 0], pairs[:, 1], len(values))
         assert roots.tolist() == [want[i] for i in range(len(values))]
 
 
