@@ -28,6 +28,7 @@ from tablefit.session import table_path
 
 END = b""  # no word is empty
 WORDS_PER_PART = 1 << 21
+STRETCH_BYTES = 4 << 20
 
 
 def held_out(doc_id: Column, folds: int = 5, fold: int = 1) -> Column:
@@ -61,7 +62,7 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
     """``gram`` and ``count`` of all n-grams of ``order`` bytes in the column ``text``."""
 
     def run(batches):
-        for batch in text_slices(batches, 0, 16 << 20):
+        for batch in text_slices(batches, 0, STRETCH_BYTES):
             grams, _ = spelled([split_words(t) for t in batch.column(0).to_pylist()], order)
             found, n = np.unique(grams, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["gram", "count"])
@@ -95,7 +96,7 @@ STRETCH = (
 
 
 def read_stretches(docs: DataFrame, trie: NgramTrie) -> DataFrame:
-    """Documents in stretches of about 16 MB: scores, and tokens as places in the stretch's list of words.
+    """Documents in stretches of about 4 MB: scores, and tokens as places in the stretch's list of words.
 
     ``words`` are 64-bit hashes and ``counts`` how often each occurs in
     training documents of the stretch.
@@ -106,7 +107,7 @@ def read_stretches(docs: DataFrame, trie: NgramTrie) -> DataFrame:
         import pickle
 
         model, number = pickle.loads(shared.value), TaskContext.get().partitionId() << 32
-        for batch in text_slices(batches, 2, 16 << 20):
+        for batch in text_slices(batches, 2, STRETCH_BYTES):
             places = defaultdict(count().__next__)
             documents = [split_words(t) for t in batch.column(2).to_pylist()]
             tokens = [np.array([*map(places.__getitem__, words), places[END]], np.uint32) for words in documents]
