@@ -75,6 +75,17 @@ def category_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
+def plain_wide_codes(df: DataFrame, cols: Sequence[str], most: int = 32) -> DataFrame:
+    """Turn the codes of columns with more than ``most`` categories into plain numbers.
+
+    A tree tries every grouping of a category's values only up to its number
+    of bins; beyond that it can still split on the codes' order, which is by
+    frequency.
+    """
+    kinds = {c: len(df.schema[c].metadata.get("ml_attr", {}).get("vals", [])) for c in cols}
+    return df.withColumns({c: F.col(c) + F.lit(0.0) for c, n in kinds.items() if n > most})
+
+
 def one_hot(cols: Sequence[str], outs: Sequence[str] | None = None, drop_last: bool = True) -> OneHotEncoder:
     """k codes become k - 1 indicators; the last code is all zeros."""
     outs = list(outs) if outs else [f"{c}_vec" for c in cols]

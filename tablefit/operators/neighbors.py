@@ -164,7 +164,7 @@ def exact_neighbours(
         "tb", F.explode(F.sequence(F.lit(0), F.lit(tb - 1)))
     )
     groups = tb * qb
-    parts = max(spark.sparkContext.defaultParallelism, min(groups, 4 * spark.sparkContext.defaultParallelism))
+    parts = max(spark.sparkContext.defaultParallelism, groups)
     t_rep = t_rep.repartition(parts, "qb", "tb")
     q_rep = q_rep.repartition(parts, "qb", "tb")
     schema = _neighbour_schema(
@@ -261,7 +261,6 @@ def approx_neighbours(
     probes: int = 3,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     seed: int = 7,
-    max_cells: int = 1024,
 ) -> DataFrame:
     """Approximate k nearest neighbours by probing the nearest k-means cells.
 
@@ -286,7 +285,7 @@ def approx_neighbours(
     cached = [t, q]
     try:
         n_train = t.count()
-        cells = cells or max(1, min(int(math.sqrt(n_train)), max_cells))
+        cells = cells or max(1, int(math.sqrt(n_train)))
         probes = min(probes, cells)
         km = KMeans(k=cells, seed=seed, featuresCol="v", maxIter=10).fit(t.select(array_to_vector("t_vec").alias("v")))
         centres = np.array([c for c in km.clusterCenters()], dtype=np.float64)

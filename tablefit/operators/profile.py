@@ -119,14 +119,14 @@ def category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def approx_distinct(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of the distinct non-null values of each column.
+def approx_distinct(df: DataFrame, cols: Sequence[str], log_size: int = 14) -> DataFrame:
+    """HyperLogLog estimates of the distinct non-null values of each column.
 
-    One pass, constant memory per column; ``rsd`` is the relative standard
-    deviation. Small counts come out exact, because HyperLogLog++ counts
-    sparse sets exactly.
+    One pass; a column's sketch grows to at most ``2 ** log_size`` entries,
+    which gives an error of about 1%. A sketch lists the values themselves
+    while they are few, so small counts come out exact.
     """
-    row = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols])
+    row = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), log_size)).alias(c) for c in cols])
     return row.unpivot(ids=[], values=list(cols), variableColumnName="column", valueColumnName="approx_distinct")
 
 

@@ -127,12 +127,13 @@ def fit_and_log(
     """
     from tablefit.functions.metrics import regression_metrics
 
+    started = dt.datetime.now(dt.timezone.utc)
     model = pipeline.fit(train)
     metrics = None
     if test is not None:
         m = regression_metrics(model.transform(test), label).first()
         metrics = {"rmse": m["rmse"], "r2": m["r2"]}
-    return model, log_run(spark, root, model, experiment, name, params=params, metrics=metrics)
+    return model, log_run(spark, root, model, experiment, name, params=params, metrics=metrics, start_time=started)
 
 
 def search_runs(spark: SparkSession, root: str, experiment: str) -> DataFrame:

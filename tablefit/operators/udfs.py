@@ -10,22 +10,26 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 
 def map_column(df: DataFrame, col: str, out: str, fn: Callable, return_type: str | T.DataType) -> DataFrame:
     """Add ``out = fn(col)`` computed by a caller's per-value Python rule.
 
-    NULL values are passed to ``fn``. A value on which ``fn`` raises gives
-    NULL for that row rather than failing the job.
+    NULL values are passed to ``fn``. A value on which ``fn`` raises, or whose
+    result does not fit ``return_type``, gives NULL for that row rather than
+    failing the job.
     """
+    kind = to_arrow_type(T.DataType.fromDDL(return_type) if isinstance(return_type, str) else return_type)
 
     def safe(value):
         try:
-            return fn(value)
+            return pa.scalar(fn(value), kind).as_py()
         except Exception:
             return None
 

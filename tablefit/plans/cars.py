@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablefit.functions.hashing import unit_draw
 from tablefit.functions.metrics import regression_metrics
-from tablefit.operators.features import category_dictionary, formula_features, index_columns
+from tablefit.operators.features import category_dictionary, formula_features, index_columns, plain_wide_codes
 from tablefit.operators.frames import (
     drop_nulls,
     drop_repeats,
@@ -248,7 +248,7 @@ def car_price_tree_run(spark: SparkSession, data_dir: str, seed: int = 42) -> Tr
     kept.persist()
     try:
         indexer = index_columns(TREE_CATEGORIES).fit(kept)
-        coded = indexer.transform(kept)
+        coded = plain_wide_codes(indexer.transform(kept), [f"{c}_index" for c in TREE_CATEGORIES])
         train, test = keyed_split(coded, "listing_id", SPLIT_SEED)
         tree = Pipeline(
             stages=[assemble_features(TREE_FEATURES), tree_regression(label="label", seed=seed)]

@@ -4,11 +4,11 @@ All jobs read a folder of Parquet files as a stream with a declared schema
 and keep a checkpoint, so a stopped job restarts where it left off.
 
 Exactly-once output: each micro-batch writes a fresh folder,
-``<out>/batch=<id>/attempt=<time>-<random>``, and nothing is ever deleted or
-overwritten. A batch that already has a finished attempt (its output
-written but its commit not yet recorded when the job stopped) is not written
-again when it is replayed, and readers take exactly one finished attempt
-per batch. So nothing is lost or doubled.
+``<out>/stream=<checkpoint>/batch=<id>/attempt=<time>-<random>``, and nothing
+is ever deleted or overwritten. A batch whose output was written but whose
+commit was not yet recorded when the job stopped is replayed into a second
+attempt, and readers take exactly one finished attempt per batch. So nothing
+is lost or doubled.
 
 Repeats: rows whose key was already seen are dropped with streaming
 deduplication, whose state (the keys seen so far) is kept in the
@@ -18,6 +18,7 @@ for their time; the state therefore holds one entry per distinct key.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,37 +50,49 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def _batch_writer(out: str, prepare: Callable[[DataFrame], DataFrame], partition_by: list[str] | None = None):
+def _batch_writer(
+    out: str,
+    checkpoint: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    partition_by: list[str] | None = None,
+):
+    """Write each micro-batch to a folder of its own, below one for the stream's checkpoint."""
+    stream = hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        folder = f"{out}/batch={batch_id}"
-        if any(finished(spark, f"{folder}/{a}") for a in children(spark, folder, "attempt=")):
-            return  # a replayed batch whose output was already written
+        # A replayed batch is always run and written again: its state is only committed when it runs.
         w = prepare(batch).write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(f"{folder}/{fresh_name('attempt')}")
+        w.parquet(f"{out}/stream={stream}/batch={batch_id}/{fresh_name('attempt')}")
 
     return write
 
 
 def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    """Everything the batches wrote: the first finished attempt of every batch.
+    """Everything the batches of all streams into ``out`` wrote: one finished attempt of every batch.
 
-    ``schema`` gives the columns to return (and the empty result before the
-    first batch); the batch and attempt folder names are not returned.
+    ``schema`` gives the columns to return, also when no batch held a row;
+    the folder names are not returned.
     """
     paths = []
-    for batch in children(spark, out, "batch="):
-        folder = f"{out}/{batch}"
-        done = [a for a in children(spark, folder, "attempt=") if finished(spark, f"{folder}/{a}")]
-        if done:
-            paths.append(f"{folder}/{done[0]}")
+    for stream in children(spark, out, "stream="):
+        for batch in children(spark, f"{out}/{stream}", "batch="):
+            folder = f"{out}/{stream}/{batch}"
+            done = [a for a in children(spark, folder, "attempt=") if finished(spark, f"{folder}/{a}")]
+            if done:
+                paths.append(f"{folder}/{done[0]}")
     if not paths:
         return spark.createDataFrame([], schema)
     # One scan over every committed attempt; the folder names become partition columns.
-    rows = spark.read.option("basePath", out).parquet(*paths)
-    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    rows = spark.read.schema(schema).option("basePath", out).parquet(*paths)
+    return rows.select(*schema.names)
+
+
+def _source(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
+    """A folder of Parquet files as a stream; each batch takes all new files unless ``max_files`` limits it."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
 
 
 def _run(spark: SparkSession, stream_writer, checkpoint: str, available_now: bool):
@@ -100,7 +113,7 @@ def stream_car_listings_load(
     source: str,
     out: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """The advert load as a stream: clean rows and quarantine grow batch by batch.
@@ -109,11 +122,7 @@ def stream_car_listings_load(
     dropped; rows lacking price, mileage or year go to the quarantine with a
     reason. Returns the streaming query (finished when ``available_now``).
     """
-    stream = (
-        spark.readStream.schema(CAR_LISTINGS_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+    stream = _source(spark, source, CAR_LISTINGS_SCHEMA, max_files_per_trigger)
     distinct = stream.dropDuplicates(["listing_id"])
 
     def tag(batch: DataFrame) -> DataFrame:
@@ -122,7 +131,7 @@ def stream_car_listings_load(
             "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
         )
 
-    return _run(spark, distinct.writeStream.foreachBatch(_batch_writer(out, tag, ["status"])), checkpoint, available_now)
+    return _run(spark, distinct.writeStream.foreachBatch(_batch_writer(out, checkpoint, tag, ["status"])), checkpoint, available_now)
 
 
 TAGGED_SCHEMA = T.StructType(
@@ -149,19 +158,15 @@ def stream_hotel_offers_clean(
     source: str,
     out: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Clean offers as they are scraped, appending typed rows; repeats are dropped."""
-    stream = (
-        spark.readStream.schema(HOTEL_OFFERS_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+    stream = _source(spark, source, HOTEL_OFFERS_SCHEMA, max_files_per_trigger)
     distinct = stream.dropDuplicates(["offer_id"])
     return _run(
         spark,
-        distinct.writeStream.foreachBatch(_batch_writer(out, hotels.clean_offers)), checkpoint, available_now
+        distinct.writeStream.foreachBatch(_batch_writer(out, checkpoint, hotels.clean_offers)), checkpoint, available_now
     )
 
 
@@ -198,7 +203,7 @@ def stream_score_listings(
     root: str,
     name: str,
     version: int,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Score adverts as they arrive with a published model version.
@@ -209,11 +214,7 @@ def stream_score_listings(
     from tablefit.plans.tracking import scoreable_listings
 
     model = load_version(spark, root, name, version)
-    stream = (
-        spark.readStream.schema(CAR_LISTINGS_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+    stream = _source(spark, source, CAR_LISTINGS_SCHEMA, max_files_per_trigger)
     distinct = stream.dropDuplicates(["listing_id"])
 
     def predict(batch: DataFrame) -> DataFrame:
@@ -222,7 +223,7 @@ def stream_score_listings(
             "listing_id", "prediction", F.lit(int(version)).cast("bigint").alias("version")
         )
 
-    return _run(spark, distinct.writeStream.foreachBatch(_batch_writer(out, predict)), checkpoint, available_now)
+    return _run(spark, distinct.writeStream.foreachBatch(_batch_writer(out, checkpoint, predict)), checkpoint, available_now)
 
 
 PREDICTIONS_SCHEMA = T.StructType(
@@ -246,7 +247,7 @@ def stream_latest_runs(
     source: str,
     out: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Keep the newest finished run with a model per experiment current as runs stream in.
@@ -257,18 +258,14 @@ def stream_latest_runs(
     harmless: a maximum does not change when a row arrives twice or out of
     order.
     """
-    stream = (
-        spark.readStream.schema(TRACKED_RUNS_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+    stream = _source(spark, source, TRACKED_RUNS_SCHEMA, max_files_per_trigger)
     cand = stream.where((F.col("status") == "FINISHED") & F.col("model_path").isNotNull())
     best = cand.groupBy("experiment").agg(F.max(F.struct("start_time", "run_id", "model_path")).alias("best"))
 
     def flatten(batch: DataFrame) -> DataFrame:
         return batch.select("experiment", "best.start_time", "best.run_id", "best.model_path")
 
-    writer = best.writeStream.outputMode("update").foreachBatch(_batch_writer(out, flatten))
+    writer = best.writeStream.outputMode("update").foreachBatch(_batch_writer(out, checkpoint, flatten))
     return _run(spark, writer, checkpoint, available_now)
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -57,28 +56,3 @@ def spark():
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck_views(data_dir: str, names) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with each named table registered as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in names:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-    return con
-
-
-def rows_of(df, cols=None, digits: int = 6):
-    """Rows of a Spark DataFrame as sorted tuples, doubles rounded."""
-    cols = cols or df.columns
-    out = []
-    for r in df.select(*cols).collect():
-        out.append(tuple(round(v, digits) if isinstance(v, float) else v for v in r))
-    return sorted(out, key=repr)
-
-
-def duck_rows(con, sql: str, digits: int = 6):
-    out = []
-    for r in con.execute(sql).fetchall():
-        out.append(tuple(round(v, digits) if isinstance(v, float) else v for v in r))
-    return sorted(out, key=repr)

@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from conftest import duck_views
+from reference_sql import duck_views
 from tablefit.plans import cars, diagnosis
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from conftest import duck_views
+from reference_sql import duck_views
 from tablefit.plans import cars, curve, diagnosis, hotels, salaries
 
 

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import duck_views
+from reference_sql import duck_views
 from tablefit.plans import cars, curve, diagnosis, hotels, runs, salaries
 
 CASES = [
