@@ -17,6 +17,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,16 @@ def spelled(documents: list[list[bytes]], order: int) -> tuple[np.ndarray, np.nd
     return grams[own], starts
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers; equal-ranking bytes lie together, so that those of small numbers vanish."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def restored(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
+
+
 def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
@@ -125,7 +136,7 @@ def read_stretches(docs: DataFrame, trie: NgramTrie) -> DataFrame:
                     pa.array([number]),
                     *[pa.array([x], pa.list_(t)) for x, t in zip(lists, (pa.int64(), pa.bool_(), pa.int64(), pa.float64()))],
                     pa.array([len(places)]),
-                    packed([tokens], "<u4"),
+                    pa.array([squeezed(tokens)]),
                     packed([hashes], "<u8"),
                     packed([counts], "<u4"),
                 ],
@@ -209,7 +220,7 @@ def score_documents(docs: DataFrame, order: int = 6) -> DataFrame:
         totals = np.zeros(len(words), np.int64)
         for part, found in zip(right.column("part").to_pylist(), right.column("totals").to_pylist()):
             totals[words % np.uint64(parts) == part] = np.frombuffer(found, "<i8")
-        tokens, sizes = np.frombuffer(row["tokens"], "<u4"), np.array(row["n_tokens"])
+        tokens, sizes = restored(row["tokens"]), np.array(row["n_tokens"])
         starts = np.cumsum(sizes) - sizes
         base = np.add.reduceat(np.log10(totals + 0.5)[tokens], starts) - sizes * share
         return pa.table(
