@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablefit.operators.features import assemble_features
@@ -60,6 +63,78 @@ def fit_linear_on(train: DataFrame, feature_cols: Sequence[str], label: str) ->
     ).fit(train)
 
 
+def linear_by_group(
+    train: DataFrame, test: DataFrame, keys: Sequence[str], features: Sequence[str], label: str
+) -> DataFrame:
+    """Least squares with an intercept for every group, and its error on the group's test rows.
+
+    One aggregation reduces each group to its means and covariances, with
+    partial sums on every task, so neither a large group nor many small ones
+    gather rows in one place. Returns the keys, ``train_rows``, ``test_rows``,
+    ``intercept``, a weight per feature and ``rmse``, rounded to 6 decimals.
+    Weights and error are null where the training rows do not determine all
+    weights; the error also where there are no test rows.
+    """
+    names = [*features, label]
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    columns = [*keys, *[F.col(c).cast("double").alias(c) for c in names]]
+    rows = train.select(*columns, F.lit(False).alias("_test")).union(test.select(*columns, F.lit(True).alias("_test")))
+    moments = F.struct(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[F.avg(c) for c in names]).alias("means"),
+        F.array(*[F.covar_pop(a, b) for a, b in pairs]).alias("covariances"),
+    )
+    sides = rows.groupBy(*keys, "_test").agg(moments.alias("m"))
+    groups = sides.groupBy(*keys).agg(
+        F.max(F.when(~F.col("_test"), F.col("m"))).alias("train"), F.max(F.when(F.col("_test"), F.col("m"))).alias("test")
+    )
+    place = {pair: i for i, pair in enumerate(pairs)}
+    order = np.array([[place.get((a, b), place.get((b, a))) for b in names] for a in names])
+
+    def solve(train_means, train_cov, test_means, test_cov):
+        mean, cov = np.array(train_means), np.array(train_cov)[order]
+        spread = np.sqrt(np.diag(cov)[:-1])
+        if (spread <= 1e-9 * (1 + np.abs(mean[:-1]))).any():
+            return None
+        # On correlations, so that the test for dependent features has no unit.
+        correlation = cov[:-1, :-1] / np.outer(spread, spread)
+        if np.linalg.eigvalsh(correlation)[0] < 1e-10:
+            return None
+        weights = np.linalg.solve(correlation, cov[:-1, -1] / spread) / spread
+        intercept = mean[-1] - weights @ mean[:-1]
+        error = None
+        if test_means is not None:
+            residual = np.append(-weights, 1.0)
+            bias = residual @ np.array(test_means) - intercept
+            error = float(np.sqrt(max(0.0, residual @ np.array(test_cov)[order] @ residual) + bias**2))
+        return [float(intercept), *weights.tolist(), error]
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def fit(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series) -> pd.Series:
+        return pd.Series([solve(*group) for group in zip(a, b, c, d)], dtype=object)
+
+    # As many rows as weights at least: fewer cannot determine them.
+    enough = F.col("train.n") > len(features)
+    fitted = groups.withColumn(
+        "_fit",
+        F.when(
+            enough,
+            fit(
+                F.coalesce("train.means", F.array(*[F.lit(0.0)] * len(names))),
+                F.coalesce("train.covariances", F.array(*[F.lit(0.0)] * len(pairs))),
+                "test.means",
+                "test.covariances",
+            ),
+        ),
+    )
+    return fitted.select(
+        *keys,
+        F.coalesce("train.n", F.lit(0)).alias("train_rows"),
+        F.coalesce("test.n", F.lit(0)).alias("test_rows"),
+        *[F.round(F.col("_fit")[i], 6).alias(c) for i, c in enumerate(["intercept", *features, "rmse"])],
+    )
+
+
 def linear_stage(model: PipelineModel) -> LinearRegressionModel:
     """The least-squares model at the end of a pipeline."""
     for stage in reversed(model.stages):

@@ -30,7 +30,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BLOCK_ROWS = 2048
+DEFAULT_BLOCK_ROWS = 65_536
+# Distances a task holds at once; a block pair is scored in slices of its queries.
+SLICE_DISTANCES = 4_000_000
 
 
 def as_vector(cols: Sequence[str] | str) -> Column:
@@ -64,6 +66,14 @@ def _top_k_block(q_keys, q_vecs, t_keys, t_vecs, k):
     nq, nt = q_vecs.shape[0], t_vecs.shape[0]
     if nq == 0 or nt == 0:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    step = max(1, SLICE_DISTANCES // nt)
+    if nq > step:
+        parts = []
+        for start in range(0, nq, step):
+            rows = slice(start, start + step)
+            qi, ti, d2 = _top_k_block(q_keys[rows], q_vecs[rows], t_keys, t_vecs, k)
+            parts.append((qi + start, ti, d2))
+        return tuple(np.concatenate(column) for column in zip(*parts))
     kk = min(k, nt)
     qn = np.einsum("ij,ij->i", q_vecs, q_vecs)
     tn = np.einsum("ij,ij->i", t_vecs, t_vecs)
@@ -153,7 +163,11 @@ def exact_neighbours(
         qcols.append(F.col(query_label).alias("q_lab"))
     q = queries.select(*qcols)
     n_train, n_query = t.count(), q.count()
-    tb, qb = _block_count(n_train, block_rows), _block_count(n_query, block_rows)
+    # Few, large blocks keep copies and candidates few; queries are cut further
+    # only until every core has a block pair.
+    cores = spark.sparkContext.defaultParallelism
+    tb = _block_count(n_train, block_rows)
+    qb = max(_block_count(n_query, block_rows), math.ceil(cores / tb))
     # Each training row is copied to every query block and each query row to
     # every training block, so every block pair meets in one cogroup.
     # Block ids are ints on both sides, so the two sides hash alike.
@@ -163,8 +177,8 @@ def exact_neighbours(
     q_rep = q.withColumn("qb", F.pmod(F.xxhash64("q_id"), F.lit(qb)).cast("int")).withColumn(
         "tb", F.explode(F.sequence(F.lit(0), F.lit(tb - 1)))
     )
-    groups = tb * qb
-    parts = max(spark.sparkContext.defaultParallelism, groups)
+    # More partitions than pairs, so that hashing seldom puts two pairs into one task.
+    parts = 4 * tb * qb
     t_rep = t_rep.repartition(parts, "qb", "tb")
     q_rep = q_rep.repartition(parts, "qb", "tb")
     schema = _neighbour_schema(
@@ -229,8 +243,8 @@ def classify(
 def _nearest_cells_udf(centres: np.ndarray):
     """A vectorised UDF: ids of the n centroids nearest to each vector.
 
-    The centroids travel inside the function; there are at most a bounded
-    number of them (``max_cells``), each as wide as the features.
+    The centroids travel inside the function: about the square root of the
+    training rows, each as wide as the features.
     """
     from pyspark.sql.functions import pandas_udf
 
@@ -312,7 +326,9 @@ def approx_neighbours(
             q.schema["q_lab"].dataType if query_label else None,
         )
         kernel = _kernel(k, "q_id", "t_id", "q_lab" if query_label else None, "t_lab")
-        parts = spark.sparkContext.defaultParallelism * 2
+        parts = max(
+            2 * spark.sparkContext.defaultParallelism, _block_count(n_train + probes * q.count(), block_rows)
+        )
         cands = (
             q_blk.repartition(parts, "cell", "blk")
             .groupBy("cell", "blk")

@@ -8,10 +8,12 @@ number of jobs does not grow with the number of columns.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _long_values(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame:
@@ -21,20 +23,29 @@ def _long_values(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFra
     )
 
 
+def _long_by(df: DataFrame, key: str, cols: Sequence[str], value_type: str) -> DataFrame:
+    """Unpivot ``cols`` to rows of ``(key, column, value)``."""
+    return df.select(key, *[F.col(c).cast(value_type).alias(c) for c in cols]).unpivot(
+        ids=[key], values=list(cols), variableColumnName="column", valueColumnName="value"
+    )
+
+
 def running_counts(df: DataFrame, group: str, value: str, parts: int | None = None) -> DataFrame:
     """Per distinct ``value`` of each ``group``: how many rows are <= it, and the group's total.
 
-    Returns ``(group, value, at_most, total)``. Repeated values collapse on
+    Returns ``(group, value, rows, at_most, total)``. Repeated values collapse on
     every task first; the distinct values are then range-partitioned, each
     partition's count per group is added up into a table of partitions x
     groups, and those offsets are added back to a running count inside each
     partition. No task ever holds more than its own range of values, however
-    many distinct values a group has.
+    many distinct values a group has. The ranged counts are checkpointed:
+    both uses must see the same ranges.
     """
     spark = df.sparkSession
     parts = parts or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
     ranged = counts.repartitionByRange(parts, group, value).withColumn("_part", F.spark_partition_id())
+    ranged = ranged.checkpoint()
     per_part = ranged.groupBy(group, "_part").agg(F.sum("_n").alias("_part_n"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(group)
@@ -49,6 +60,7 @@ def running_counts(df: DataFrame, group: str, value: str, parts: int | None = No
     return ranged.join(F.broadcast(offsets), [group, "_part"]).select(
         group,
         value,
+        F.col("_n").alias("rows"),
         (F.col("_offset") + F.sum("_n").over(within)).alias("at_most"),
         "total",
     )
@@ -98,6 +110,88 @@ def summarize(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy:
     )
 
 
+def column_summary(df: DataFrame) -> DataFrame:
+    """Count, nulls and statistics of every top-level column of numbers or text.
+
+    Numbers get the statistics of ``summarize``, with NaN taken as null; text
+    gets its first and last value in code-point order (``min_text``,
+    ``max_text``). Columns of other types have no row.
+    """
+    numbers = [f.name for f in df.schema if isinstance(f.dataType, T.NumericType)]
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    statistics = ["mean", "stddev", "min", "q25", "median", "q75", "max"]
+    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
+    v = F.col("value")
+    parts = []
+    if numbers:
+        values = df.select(*[F.nullif(F.col(c).cast("double"), F.lit(float("nan"))).alias(c) for c in numbers])
+        nulls = _long_values(values, numbers, "double").groupBy("column").agg(F.count_if(v.isNull()).alias("nulls"))
+        parts.append(
+            summarize(values, numbers)
+            .join(nulls, "column")
+            .select("column", "count", "nulls", *statistics, no_text.alias("min_text"), no_text.alias("max_text"))
+        )
+    if texts:
+        parts.append(
+            _long_values(df, texts, "string")
+            .groupBy("column")
+            .agg(
+                F.count(v).alias("count"),
+                F.count_if(v.isNull()).alias("nulls"),
+                *[F.first(no_number).alias(s) for s in statistics],
+                F.min(v).alias("min_text"),
+                F.max(v).alias("max_text"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def drift_from_whole(df: DataFrame, period: str, numbers: Sequence[str], texts: Sequence[str]) -> DataFrame:
+    """How far each period's values lie from the whole table's, column by column.
+
+    Returns ``(period, column, rows, nulls, distance)``. For numbers the
+    distance is the largest gap between the two cumulative shares; for text,
+    half the summed differences between the shares of each value. It is null
+    where a period holds only nulls. Values are counted before they are
+    compared, so a common value costs no more than a rare one.
+    """
+    v = F.col("value")
+    words = _long_by(df, period, texts, "string")
+    figures = _long_by(df, period, numbers, "double")
+    sizes = [
+        long.groupBy(period, "column").agg(F.count(F.lit(1)).alias("rows"), F.count_if(v.isNull()).alias("nulls"))
+        for long in (words, figures)
+    ]
+
+    # A period's cumulative share only steps at its own values, so the widest
+    # gap lies at one of them or just before it.
+    figures = figures.where(v.isNotNull())
+    whole = running_counts(figures, "column", "value").select(
+        "column", "value", (F.col("at_most") / F.col("total")).alias("upto"),
+        ((F.col("at_most") - F.col("rows")) / F.col("total")).alias("below"),
+    )
+    own = running_counts(figures.withColumn("group", F.struct(period, "column")), "group", "value").select(
+        "group.*", "value", (F.col("at_most") / F.col("total")).alias("own_upto"),
+        ((F.col("at_most") - F.col("rows")) / F.col("total")).alias("own_below"),
+    )
+    gap = F.greatest(F.abs(F.col("own_upto") - F.col("upto")), F.abs(F.col("own_below") - F.col("below")))
+    steps = own.join(whole, ["column", "value"]).groupBy(period, "column").agg(F.max(gap).alias("distance"))
+
+    # Values missing from a period add their whole share; those present add the rest.
+    words = words.where(v.isNotNull())
+    counts = words.groupBy("column", "value", period).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("all_n", F.sum("n").over(Window.partitionBy("column", "value")))
+    period_total = words.groupBy("column", period).agg(F.count(F.lit(1)).alias("period_n"))
+    total = words.groupBy("column").agg(F.count(F.lit(1)).alias("total_n"))
+    share = F.col("all_n") / F.col("total_n")
+    moved = F.sum(F.abs(F.col("n") / F.col("period_n") - share) - share)
+    shares = counts.join(period_total, ["column", period]).join(total, "column")
+    shares = shares.groupBy(period, "column").agg(F.greatest(F.lit(0.0), (moved + 1) / 2).alias("distance"))
+    return sizes[0].union(sizes[1]).join(steps.unionByName(shares), [period, "column"], "left").select(
+        period, "column", "rows", "nulls", "distance"
+    )
+
+
 def value_counts(df: DataFrame, col: str, name: str = "rows") -> DataFrame:
     """Rows per distinct value of ``col``; NULL is one value."""
     return df.groupBy(col).agg(F.count(F.lit(1)).alias(name))

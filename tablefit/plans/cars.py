@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablefit.functions.hashing import unit_draw
-from tablefit.functions.metrics import regression_metrics
+from tablefit.functions.metrics import r2_expr, regression_metrics, rmse_expr
 from tablefit.operators.features import category_dictionary, formula_features, index_columns, plain_wide_codes
 from tablefit.operators.frames import (
     drop_nulls,
@@ -32,7 +32,7 @@ from tablefit.operators.models import (
     tree_regression,
 )
 from tablefit.operators.features import assemble_features
-from tablefit.operators.profile import approx_distinct, category_counts, summarize
+from tablefit.operators.profile import approx_distinct, category_counts, drift_from_whole, summarize
 from tablefit.operators.splits import keyed_split
 from tablefit.session import output_path
 from tablefit.sources.files import read_written, write_table
@@ -381,9 +381,11 @@ def listing_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     run = car_price_formula_run(spark, data_dir)
     try:
         scored = run.scored.withColumn("month", F.date_trunc("month", "scraped_at"))
-        by_month = regression_metrics(scored, "selling_price", group_by=["month"]).join(
-            scored.groupBy("month").agg(F.avg(F.col("selling_price") - F.col("prediction")).alias("mean_error")),
-            "month",
+        by_month = scored.groupBy("month").agg(
+            F.count(F.lit(1)).alias("rows"),
+            rmse_expr("selling_price", "prediction").alias("rmse"),
+            r2_expr("selling_price", "prediction").alias("r2"),
+            F.avg(F.col("selling_price") - F.col("prediction")).alias("mean_error"),
         )
         # One row per month of scraping: a small, bounded result.
         rows = by_month.select("month", "rows", "rmse", "r2", "mean_error").collect()
@@ -406,6 +408,21 @@ def car_formula_features(spark: SparkSession, data_dir: str, out: str | None = N
     return read_written(spark, path)
 
 
+def listing_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each scrape month's adverts lie from all adverts, column by column.
+
+    Shows when the price models need a new fit. Months are those of UTC.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("scraped_at") / 86400).cast("int"))
+    listings = drop_repeats(read_car_listings(spark, data_dir)).withColumn("month", F.date_format(day, "yyyy-MM"))
+    return drift_from_whole(
+        listings,
+        "month",
+        ["selling_price", "km_driven", "year"],
+        ["name", "fuel", "seller_type", "transmission", "owner"],
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what the listing jobs return, used to
 # test them.
 _SPLIT_DRAW = "(('0x' || substr(md5('42:' || listing_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0)"

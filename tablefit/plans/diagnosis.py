@@ -138,25 +138,68 @@ def diagnosis_knn_best_k(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def held_out_neighbours(spark: SparkSession, data_dir: str, k: int, probes: int | None = None) -> DataFrame:
+    """The k nearest training samples of every held-out sample.
+
+    Exact, or from the ``probes`` nearest k-means cells only. The result is
+    checkpointed: the search is the expensive step, and a lost executor must
+    not repeat it.
+    """
+    split = _persisted_split(spark, data_dir)
+    try:
+        sides = split.where(~F.col("is_test")), split.where(F.col("is_test"))
+        names = (DIAGNOSIS_FEATURES, "id", "diagnosis", "id", "diagnosis", k)
+        if probes:
+            return approx_neighbours(*sides, *names, probes=probes)
+        return exact_neighbours(*sides, *names).checkpoint()
+    finally:
+        split.unpersist()
+
+
 def diagnosis_knn_predict(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each held-out sample's majority diagnosis among its k nearest training samples."""
-    split = _persisted_split(spark, data_dir)
-    train = split.where(~F.col("is_test"))
-    test = split.where(F.col("is_test"))
-    nb = exact_neighbours(train, test, DIAGNOSIS_FEATURES, "id", "diagnosis", "id", "diagnosis", k)
+    nb = held_out_neighbours(spark, data_dir, k)
     return vote(nb).select(F.col("q_key").alias("id"), F.col("q_label").alias("diagnosis"), "predicted")
 
 
+def diagnosis_knn_cutoffs(spark: SparkSession, data_dir: str, k: int = MAX_K) -> DataFrame:
+    """Missed tumours against false alarms for every cutoff on malignant votes.
+
+    A held-out sample is called malignant when at least ``cutoff`` of its k
+    nearest training samples are. One row per cutoff from 1 to k, all from a
+    single aggregation over the samples' votes.
+    """
+    malignant = F.count_if(F.col("t_label") == "M")
+    votes = held_out_neighbours(spark, data_dir, k).groupBy("q_key", "q_label").agg(malignant.alias("votes"))
+    ill = F.col("q_label").eqNullSafe("M")
+    row = votes.agg(
+        F.count_if(ill).alias("ill"),
+        F.count_if(~ill).alias("well"),
+        *[F.count_if(ill & (F.col("votes") >= c)).alias(f"found_{c}") for c in range(1, k + 1)],
+        *[F.count_if(~ill & (F.col("votes") >= c)).alias(f"alarms_{c}") for c in range(1, k + 1)],
+    )
+    lines = [
+        F.struct(
+            F.lit(c).alias("cutoff"),
+            F.col(f"found_{c}").alias("found"),
+            (F.col("ill") - F.col(f"found_{c}")).alias("missed"),
+            F.col(f"alarms_{c}").alias("false_alarms"),
+            (F.col("well") - F.col(f"alarms_{c}")).alias("cleared"),
+            F.try_divide(F.col(f"found_{c}"), F.col("ill")).alias("sensitivity"),
+            F.try_divide(F.col("well") - F.col(f"alarms_{c}"), F.col("well")).alias("specificity"),
+        )
+        for c in range(1, k + 1)
+    ]
+    return row.select(F.inline(F.array(*lines)))
+
+
 def diagnosis_knn_approx(spark: SparkSession, data_dir: str, k: int = 5, probes: int = 3) -> DataFrame:
     """Approximate k-NN diagnosis: neighbours from the nearest k-means cells only.
 
     Returns each held-out sample's neighbour ids, nearest first, and the
     majority diagnosis among them.
     """
-    split = _persisted_split(spark, data_dir)
-    train = split.where(~F.col("is_test"))
-    test = split.where(F.col("is_test"))
-    nb = approx_neighbours(train, test, DIAGNOSIS_FEATURES, "id", "diagnosis", "id", "diagnosis", k, probes=probes)
+    nb = held_out_neighbours(spark, data_dir, k, probes)
     ids = nb.groupBy("q_key").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "t_key"))), lambda s: s["t_key"]).alias("neighbours")
     )

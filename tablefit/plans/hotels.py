@@ -13,7 +13,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ from tablefit.functions.text import (
 )
 from tablefit.operators.features import index_columns, one_hot, vector_column
 from tablefit.operators.frames import drop_repeats, exclude_values, filter_below
-from tablefit.operators.models import coefficients, fit_linear_on, items_frame, linear_stage
+from tablefit.operators.models import coefficients, fit_linear_on, items_frame, linear_by_group, linear_stage
 from tablefit.operators.profile import summarize, value_counts
 from tablefit.operators.splits import keyed_split
 from tablefit.operators.udfs import map_column
@@ -258,6 +258,7 @@ class HotelPriceRun:
     ratings_after: DataFrame
     model_summary: DataFrame
     test_predictions: DataFrame
+    model: PipelineModel
 
 
 def hotel_price_run(spark: SparkSession, data_dir: str, price_below: int = 600, distance_below: float = 10) -> HotelPriceRun:
@@ -297,6 +298,7 @@ def hotel_price_run(spark: SparkSession, data_dir: str, price_below: int = 600,
         ratings_after=value_counts(rated, "performances"),
         model_summary=summarize(model_rows, ["price_per_night", *HOTEL_FEATURES]),
         test_predictions=scored.select("offer_id", "price_per_night", "prediction"),
+        model=model,
     )
 
 
@@ -307,7 +309,12 @@ def hotel_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotel_model_rows(spark: SparkSession, data_dir: str, price_below: int = 600, distance_below: float = 10) -> DataFrame:
     """The offers the price model sees: rated, trimmed, with stars; repeats kept."""
-    rated = exclude_values(clean_offers(read_hotel_offers(spark, data_dir)), "performances", STRAY_RATINGS)
+    return usable_offers(clean_offers(read_hotel_offers(spark, data_dir)), price_below, distance_below)
+
+
+def usable_offers(offers: DataFrame, price_below: int = 600, distance_below: float = 10) -> DataFrame:
+    """Cleaned offers with a real rating, a price and distance below the trims, and stars."""
+    rated = exclude_values(offers, "performances", STRAY_RATINGS)
     return filter_below(rated, {"price_per_night": price_below, "distance_from_center": distance_below}).where(
         F.col("stars").isNotNull()
     )
@@ -323,6 +330,43 @@ def hotel_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotel_price_run(spark, data_dir).test_predictions
 
 
+def hotels_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotels from best to worst value: asked price over the price their features warrant.
+
+    The price model's weights give each offer its expected price. A ratio
+    below 1 means cheaper than stars, distance and breakfast suggest.
+    """
+    model = hotel_price_run(spark, data_dir).model
+    offers = model.transform(usable_offers(cleaned_offers(spark, data_dir)))
+    hotels = offers.groupBy("hotel_name", "region_city").agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.avg("price_per_night").alias("mean_price"),
+        F.avg("prediction").alias("expected_price"),
+    )
+    ratio = F.round(F.try_divide(F.col("mean_price"), F.col("expected_price")), 6)
+    return hotels.withColumn("value_ratio", ratio).orderBy("value_ratio", "hotel_name", "region_city")
+
+
+def hotel_price_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly price model fitted separately for every city and every district.
+
+    ``region_city`` reads "district, city". Weights and the error on held-out
+    offers are null where a place's training offers do not determine them.
+    """
+    rows = hotel_model_rows(spark, data_dir).withColumn(
+        "place",
+        F.explode(
+            F.array(
+                F.struct(F.lit("district").alias("level"), F.col("region_city").alias("place")),
+                F.struct(F.lit("city").alias("level"), F.substring_index("region_city", ", ", -1).alias("place")),
+            )
+        ),
+    )
+    rows = rows.select("place.*", "offer_id", "price_per_night", *HOTEL_FEATURES)
+    train, test = keyed_split(rows, "offer_id", seed=42)
+    return linear_by_group(train, test, ["level", "place"], HOTEL_FEATURES, "price_per_night")
+
+
 # Reference SQL (DuckDB dialect) stating what the parsing jobs return, used to
 # test them. White space after a number is any Unicode white-space character.
 _DISTINCT_OFFERS = "(SELECT DISTINCT * FROM hotel_offers)"

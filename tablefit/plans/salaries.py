@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,23 +96,33 @@ class SalaryIndexedRun:
     education_levels: DataFrame
 
 
-def salary_indexed_run(spark: SparkSession, data_dir: str) -> SalaryIndexedRun:
-    """Least squares of salary on age, experience and three category codes taken as numbers.
+def complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned answers, with the columns the salary models and their checks read."""
+    return clean_records(read_salary_records(spark, data_dir)).select(
+        "record_id", "age", "gender", "education_level", "education_level_fixed", "job_title", "experience", "salary"
+    )
+
+
+def fit_indexed(cleaned: DataFrame) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """Least squares on category codes: the fitted model, and the coded training and test answers.
 
     The codes are fitted on all cleaned answers, before the keyed split.
     """
-    cleaned = clean_records(read_salary_records(spark, data_dir)).select(
-        "record_id", "age", "gender", "education_level_fixed", "job_title", "experience", "salary"
-    )
+    indexer = index_columns(
+        ["gender", "education_level_fixed", "job_title"],
+        ["gender_index", "education_level_index", "job_title_index"],
+    ).fit(cleaned)
+    train, test = keyed_split(indexer.transform(cleaned), "record_id", SPLIT_SEED)
+    model = Pipeline(stages=[assemble_features(INDEXED_FEATURES), linear_regression(label="salary")]).fit(train)
+    return model, train, test
+
+
+def salary_indexed_run(spark: SparkSession, data_dir: str) -> SalaryIndexedRun:
+    """Least squares of salary on age, experience and three category codes taken as numbers."""
+    cleaned = complete_records(spark, data_dir)
     cleaned.persist()
     try:
-        indexer = index_columns(
-            ["gender", "education_level_fixed", "job_title"],
-            ["gender_index", "education_level_index", "job_title_index"],
-        ).fit(cleaned)
-        coded = indexer.transform(cleaned)
-        train, test = keyed_split(coded, "record_id", SPLIT_SEED)
-        model = Pipeline(stages=[assemble_features(INDEXED_FEATURES), linear_regression(label="salary")]).fit(train)
+        model, _, test = fit_indexed(cleaned)
         m = regression_metrics(model.transform(test), "salary").first()
         lr = linear_stage(model)
         items = coefficients(lr, INDEXED_FEATURES) + [
@@ -129,6 +139,37 @@ def salary_indexed_run(spark: SparkSession, data_dir: str) -> SalaryIndexedRun:
     )
 
 
+ANSWER = ["age", "gender", "education_level", "job_title", "experience", "salary"]
+
+
+def salary_holdout_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The salary model's error on held-out answers that also occur in training, and on the others.
+
+    Equal answers get equal predictions, so each distinct answer is reduced
+    to its number of test rows first; a much repeated answer costs no more
+    than another, and no join is needed.
+    """
+    cleaned = complete_records(spark, data_dir)
+    cleaned.persist()
+    try:
+        model, train, test = fit_indexed(cleaned)
+    finally:
+        cleaned.unpersist()
+    rows = train.withColumn("n", F.lit(0)).union(test.withColumn("n", F.lit(1)))
+    answers = model.transform(rows).groupBy(*ANSWER).agg(
+        F.bool_or(F.col("n") == 0).alias("seen"), F.sum("n").alias("n"), F.min("prediction").alias("prediction")
+    )
+    answers = answers.where(F.col("n") > 0)
+    # The means differ little from zero once the salaries are centred, which keeps their variance exact.
+    centre = answers.agg(F.avg("salary")).first()[0] or 0.0
+    s = F.col("salary") - F.lit(centre)
+    n = F.sum("n")
+    squares = F.sum(F.col("n") * F.pow(F.col("salary") - F.col("prediction"), 2))
+    spread = F.sum(F.col("n") * s * s) - F.pow(F.sum(F.col("n") * s), 2) / n
+    r2 = F.when(F.min("salary") < F.max("salary"), 1 - squares / spread)
+    return answers.groupBy("seen").agg(n.alias("test_rows"), F.sqrt(squares / n).alias("rmse"), r2.alias("r2"))
+
+
 def salary_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary_indexed_run(spark, data_dir).items
 
