@@ -8,7 +8,7 @@ import os
 import pytest
 
 from reference_sql import duck_views
-from tablefit.plans import cars, curve, diagnosis, hotels, runs, salaries
+from tablefit.plans import cars, curve, diagnosis, hotels, inventory, runs, salaries
 
 CASES = [
     (hotels.hotel_review_count, hotels.REVIEW_COUNT_SQL, ["hotel_offers"]),
@@ -32,6 +32,8 @@ CASES = [
     (runs.run_metric_latest, runs.METRIC_LATEST_SQL, ["tracked_runs"]),
     (runs.run_params_long, runs.PARAMS_LONG_SQL, ["tracked_runs"]),
     (runs.best_run_per_experiment, runs.BEST_RUN_SQL, ["tracked_runs"]),
+    (runs.run_setting_effects, runs.SETTING_EFFECTS_SQL, ["tracked_runs"]),
+    (inventory.table_column_summary, inventory.COLUMN_SUMMARY_SQL, inventory.INPUT_TABLES),
     (diagnosis.diagnosis_sql_projection, diagnosis.DIAGNOSIS_PROJECTION_ORACLE_SQL, ["diagnosis_samples"]),
     (diagnosis.diagnosis_stratified_split, diagnosis.STRATIFIED_SPLIT_SQL, ["diagnosis_samples"]),
     (hotels.hotel_price_summary, hotels.HOTEL_SUMMARY_SQL, ["hotel_offers"]),
