@@ -24,6 +24,7 @@ from tablefit.operators.frames import (
     first_null_reason,
     years_since,
 )
+from tablefit.operators.levels import fit_with_levels
 from tablefit.operators.models import (
     coefficients,
     items_frame,
@@ -47,9 +48,8 @@ SPLIT_SEED = 42
 
 # Formula of the indicator-coded price model: price on every listing column
 # but the key and the scrape time, with the age in place of the year.
-PRICE_FORMULA = (
-    "selling_price ~ name + km_driven + fuel + seller_type + transmission + owner + years_in_service"
-)
+SHARED_TERMS = "km_driven + fuel + seller_type + transmission + owner + years_in_service"
+PRICE_FORMULA = f"selling_price ~ name + {SHARED_TERMS}"
 
 
 # --------------------------------------------------------------------------- load
@@ -302,20 +302,8 @@ class FormulaCarRun:
 
 
 def fit_formula_model(train: DataFrame) -> PipelineModel:
-    """Fit the formula encoding, then least squares on the encoded training rows.
-
-    Only the encoded (features, label) pairs are cached for the solver's
-    passes, so every iteration reads compact sparse vectors rather than
-    re-encoding the text columns. The two fitted stages form one
-    ``PipelineModel`` that saves and scores like any pipeline.
-    """
-    encoder = formula_features(PRICE_FORMULA, invalid="skip").fit(train)
-    encoded = encoder.transform(train).select("features", "label").persist()
-    try:
-        solver = linear_regression(label="label").fit(encoded)
-    finally:
-        encoded.unpersist()
-    return PipelineModel(stages=[encoder, solver])
+    """The exact least-squares fit of ``PRICE_FORMULA``; the car names' weights stay a table, joined when scoring."""
+    return fit_with_levels(train, f"selling_price ~ {SHARED_TERMS}", "name")
 
 
 def car_price_formula_run(spark: SparkSession, data_dir: str) -> FormulaCarRun:
