@@ -69,14 +69,17 @@ def masks(width: int, weight: int) -> np.ndarray:
     return found
 
 
-def colliding(values: np.ndarray, left: np.ndarray, width: int, most_bits: int, limit: int) -> np.ndarray:
-    """Pairs that tie together the fingerprints which share a variant.
+def colliding(
+    values: np.ndarray, left: np.ndarray, width: int, most_bits: int, limit: int, whole: np.ndarray | None = None
+) -> np.ndarray:
+    """Pairs that tie together the fingerprints which share a variant and differ in ``most_bits`` at most.
 
     ``values`` may differ from a variant in up to ``left`` of their lowest
-    ``width`` bits; their other bits are the variant's already. More than
-    ``limit`` variants are taken in two halves by their next bit. Returns
-    index pairs, fewer than there are fingerprints for each part taken.
+    ``width`` bits; their other bits are the variant's already. ``whole`` holds
+    the unchanged fingerprints, where ``values`` does not. More than ``limit``
+    variants are taken in two halves by their next bit. Returns index pairs, fewer than there are fingerprints for each part taken.
     """
+    whole = values if whole is None else whole
     total = sum(int((left >= w).sum()) * math.comb(width, w) for w in range(int(left.max(initial=0)) + 1))
     if total > limit and width > 8:
         top = np.uint64(1 << (width - 1))
@@ -85,7 +88,7 @@ def colliding(values: np.ndarray, left: np.ndarray, width: int, most_bits: int,
             flipped = (values & top) != bit
             own = np.flatnonzero(left >= flipped)
             moved = np.where(flipped, values ^ top, values)[own]
-            parts.append(own[colliding(moved, (left - flipped)[own], width - 1, most_bits, limit)])
+            parts.append(own[colliding(moved, (left - flipped)[own], width - 1, most_bits, limit, whole[own])])
         return np.concatenate(parts)
     variants, owners = [], []
     for weight in range(int(left.max(initial=0)) + 1):
@@ -97,6 +100,8 @@ def colliding(values: np.ndarray, left: np.ndarray, width: int, most_bits: int,
     order = np.argsort(variants)
     same = np.flatnonzero(variants[order[1:]] == variants[order[:-1]])
     a, b = owners[order[same]], owners[order[same + 1]]
+    close = np.bitwise_count(whole[a] ^ whole[b]) <= most_bits
+    a, b = a[close], b[close]
     roots = local_roots(a, b, len(values))
     linked = np.flatnonzero(roots != np.arange(len(values)))
     return np.stack([linked, roots[linked]], axis=1)
@@ -114,7 +119,7 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
         part = np.uint64(table.column("part")[0].as_py())
         spent = np.bitwise_count((values >> np.uint64(width)) ^ part).astype(np.int64)
         low = values & np.uint64((1 << width) - 1)
-        pairs = colliding(low, radius - spent, width, max_bits, VARIANTS_PER_TASK)
+        pairs = colliding(low, radius - spent, width, max_bits, VARIANTS_PER_TASK, values)
         a, b = values[pairs[:, 0]].view(np.int64), values[pairs[:, 1]].view(np.int64)
         return pa.table({"a": a, "b": b})
 

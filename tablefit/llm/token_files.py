@@ -93,15 +93,11 @@ def unpack_ids(words: np.ndarray, offsets: np.ndarray, total: int) -> np.ndarray
     if not blocks:
         return np.zeros(0, np.uint64)
     selectors = (words >> np.uint64(60)).astype(np.int64)
-    # A raw id after an escape is no word of its own; an escape word is all zero.
+    # Only an escape is all zero: other words have a selector, and the id after an escape is too wide to be zero.
+    escapes = np.flatnonzero(words == 0)
     raw = np.zeros(len(words), bool)
-    zeros = np.flatnonzero(words == 0)
-    last = -2
-    for place in zeros.tolist():
-        if place != last + 1 or not raw[place]:
-            raw[place + 1] = True
-            last = place
-    escapes = np.flatnonzero(raw) - 1
+    raw[escapes + 1] = True
+    selectors[raw] = 0
     counts = np.array(COUNTS)[selectors]
     counts[raw] = 0
     counts[escapes] = 1
