@@ -77,7 +77,8 @@ def colliding(
     ``values`` may differ from a variant in up to ``left`` of their lowest
     ``width`` bits; their other bits are the variant's already. ``whole`` holds
     the unchanged fingerprints, where ``values`` does not. More than ``limit``
-    variants are taken in two halves by their next bit. Returns index pairs, fewer than there are fingerprints for each part taken.
+    variants are taken in two halves by their next bit. Returns index pairs,
+    fewer than there are fingerprints for each part taken.
     """
     whole = values if whole is None else whole
     total = sum(int((left >= w).sum()) * math.comb(width, w) for w in range(int(left.max(initial=0)) + 1))
