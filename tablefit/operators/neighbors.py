@@ -240,6 +240,10 @@ def classify(
 # ----------------------------------------------------------------- approximate
 
 
+# Queries searched exactly to measure how many cells a search needs.
+TRIED_QUERIES = 200
+
+
 def _nearest_cells_udf(centres: np.ndarray):
     """A vectorised UDF: ids of the n centroids nearest to each vector.
 
@@ -261,7 +265,6 @@ def _nearest_cells_udf(centres: np.ndarray):
     return nearest
 
 
-
 def approx_neighbours(
     train: DataFrame,
     queries: DataFrame,
@@ -272,15 +275,18 @@ def approx_neighbours(
     query_label: str | None = None,
     k: int = 5,
     cells: int | None = None,
-    probes: int = 3,
+    probes: int | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     seed: int = 7,
+    recall: float = 0.95,
 ) -> DataFrame:
     """Approximate k nearest neighbours by probing the nearest k-means cells.
 
     Training rows are assigned to ``cells`` k-means centroids (about the
     square root of the training size by default). A query is scored only
-    against the training rows of its ``probes`` nearest cells; a large cell
+    against the training rows of its ``probes`` nearest cells. By default that
+    number is measured: the exact neighbours of a few queries show how many
+    cells hold the share ``recall`` of them. A large cell
     is split into blocks of ``block_rows`` so that no cell lands in one task.
     Queries whose probed cells hold fewer than k training rows are searched
     exactly instead, so every query gets k neighbours.
@@ -300,12 +306,24 @@ def approx_neighbours(
     try:
         n_train = t.count()
         cells = cells or max(1, int(math.sqrt(n_train)))
-        probes = min(probes, cells)
         km = KMeans(k=cells, seed=seed, featuresCol="v", maxIter=10).fit(t.select(array_to_vector("t_vec").alias("v")))
         centres = np.array([c for c in km.clusterCenters()], dtype=np.float64)
         nearest_cells = _nearest_cells_udf(centres)
 
-        t_cell = t.withColumn("cell", nearest_cells(F.col("t_vec"), F.lit(1))[0])
+        t_cell = t.withColumn("cell", nearest_cells(F.col("t_vec"), F.lit(1))[0]).persist()
+        cached.append(t_cell)
+        exact_names = ("vec", "t_id", "t_lab", "q_id", "q_lab" if query_label else None, k, block_rows)
+        whole = t.withColumnRenamed("t_vec", "vec")
+        if probes is None:
+            tried = q.orderBy(F.xxhash64("q_id"), "q_id").limit(TRIED_QUERIES).persist()
+            cached.append(tried)
+            exact = exact_neighbours(whole, tried.withColumnRenamed("q_vec", "vec"), *exact_names)
+            order = tried.select(F.col("q_id").alias("q_key"), nearest_cells("q_vec", F.lit(cells)).alias("order"))
+            homes = t_cell.select(F.col("t_id").alias("t_key"), "cell")
+            place = F.array_position("order", F.col("cell"))
+            needed = exact.join(order, "q_key").join(homes, "t_key").agg(F.percentile(place, F.lit(recall))).first()[0]
+            probes = math.ceil(needed or 1)
+        probes = min(probes, cells)
         sizes = t_cell.groupBy("cell").count()
         # Blocks per cell: a cell larger than block_rows is split so no task
         # holds more than one block of training rows. One row per cell.
@@ -344,17 +362,7 @@ def approx_neighbours(
         kept = found.join(enough, "q_key", "left_semi")
         if short.isEmpty():
             return kept.checkpoint()
-        exact = exact_neighbours(
-            t.withColumnRenamed("t_vec", "vec"),
-            short.withColumnRenamed("q_vec", "vec"),
-            "vec",
-            "t_id",
-            "t_lab",
-            "q_id",
-            "q_lab" if query_label else None,
-            k,
-            block_rows,
-        )
+        exact = exact_neighbours(whole, short.withColumnRenamed("q_vec", "vec"), *exact_names)
         return kept.unionByName(exact).checkpoint()
     finally:
         for df in cached:

@@ -138,10 +138,10 @@ def diagnosis_knn_best_k(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def held_out_neighbours(spark: SparkSession, data_dir: str, k: int, probes: int | None = None) -> DataFrame:
+def held_out_neighbours(spark: SparkSession, data_dir: str, k: int, recall: float | None = None) -> DataFrame:
     """The k nearest training samples of every held-out sample.
 
-    Exact, or from the ``probes`` nearest k-means cells only. The result is
+    Exact, or the share ``recall`` of them, from the nearest k-means cells. The result is
     checkpointed: the search is the expensive step, and a lost executor must
     not repeat it.
     """
@@ -149,8 +149,8 @@ def held_out_neighbours(spark: SparkSession, data_dir: str, k: int, probes: int
     try:
         sides = split.where(~F.col("is_test")), split.where(F.col("is_test"))
         names = (DIAGNOSIS_FEATURES, "id", "diagnosis", "id", "diagnosis", k)
-        if probes:
-            return approx_neighbours(*sides, *names, probes=probes)
+        if recall:
+            return approx_neighbours(*sides, *names, recall=recall)
         return exact_neighbours(*sides, *names).checkpoint()
     finally:
         split.unpersist()
@@ -193,13 +193,13 @@ def diagnosis_knn_cutoffs(spark: SparkSession, data_dir: str, k: int = MAX_K) ->
     return row.select(F.inline(F.array(*lines)))
 
 
-def diagnosis_knn_approx(spark: SparkSession, data_dir: str, k: int = 5, probes: int = 3) -> DataFrame:
+def diagnosis_knn_approx(spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.95) -> DataFrame:
     """Approximate k-NN diagnosis: neighbours from the nearest k-means cells only.
 
     Returns each held-out sample's neighbour ids, nearest first, and the
     majority diagnosis among them.
     """
-    nb = held_out_neighbours(spark, data_dir, k, probes)
+    nb = held_out_neighbours(spark, data_dir, k, recall)
     ids = nb.groupBy("q_key").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "t_key"))), lambda s: s["t_key"]).alias("neighbours")
     )

@@ -90,6 +90,18 @@ def test_approx_neighbours_recall(spark, blobs):
     assert hits / (k * len(brute)) >= 0.9
 
 
+def test_approximate_diagnosis_finds_nine_in_ten_neighbours(spark, mid_dir):
+    from tablefit.plans import diagnosis
+
+    exact = {}
+    for r in diagnosis.held_out_neighbours(spark, mid_dir, 5).select("q_key", "t_key").collect():
+        exact.setdefault(r["q_key"], set()).add(r["t_key"])
+    got = {r["id"]: r["neighbours"] for r in diagnosis.diagnosis_knn_approx(spark, mid_dir).collect()}
+    assert set(got) == set(exact)
+    assert all(len(set(ids)) == 5 for ids in got.values())
+    assert sum(len(exact[q] & set(ids)) for q, ids in got.items()) >= 0.9 * 5 * len(exact)
+
+
 def test_diagnosis_knn_predict_equals_brute_force(spark, small_dir):
     from tablefit.plans import diagnosis
     from tablefit.sources.tables import DIAGNOSIS_FEATURES
