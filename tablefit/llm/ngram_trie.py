@@ -58,30 +58,43 @@ class EliasFano:
         return (high << self.width) + low.astype(np.int64)
 
 
-def _quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """8-bit codes and the table of 256 values they stand for, at equal shares of all values."""
-    edges = np.unique(np.quantile(values, np.linspace(0, 1, 257)[1:-1]))
+def _quantised(values: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """8-bit codes and the table of 256 values they stand for, at equal shares of the values that can be asked for."""
+    own = values[asked]
+    edges = np.unique(np.quantile(own, np.linspace(0, 1, 257)[1:-1]))
     codes = np.searchsorted(edges, values).astype(np.uint8)
-    sums = np.bincount(codes, values, 256)
-    return codes, sums / np.maximum(np.bincount(codes, minlength=256), 1)
+    sums = np.bincount(codes[asked], own, 256)
+    return codes, sums / np.maximum(np.bincount(codes[asked], minlength=256), 1)
 
 
 class NgramTrie:
     """Interpolated byte n-grams; each context gives unseen bytes a share that grows with its variety."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
-        """``grams`` are distinct n-grams of ``order`` bytes, the first byte highest."""
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, short: tuple | None = None):
+        """``grams`` are distinct n-grams of ``order`` bytes, the first byte highest.
+
+        If they are only those after certain pairs of bytes, ``short`` has the
+        distinct endings of two bytes, and their counts, of all n-grams.
+        """
         self.order = order
         self.floor = -np.log10(257)  # 256 bytes and room for none of them
         keys, sums = {}, {}
         for k in range(order, 0, -1):
-            found, place = np.unique(grams & np.uint64((1 << 8 * k) - 1), return_inverse=True)
-            keys[k], sums[k] = found, np.bincount(place, counts, len(found))
+            whole, n = (grams, counts) if k > 2 or short is None else short
+            found, place = np.unique(whole & np.uint64((1 << 8 * k) - 1), return_inverse=True)
+            keys[k], sums[k] = found, np.bincount(place, n, len(found))
             if k < order:  # contexts that only open a text have no count of their own
                 extra = np.setdiff1d(keys[k + 1] >> np.uint64(8), found)
                 merged = np.concatenate([found, extra])
                 sort = np.argsort(merged)
                 keys[k], sums[k] = merged[sort], np.concatenate([sums[k], np.zeros(len(extra))])[sort]
+        pairs = np.zeros(1 << 16, bool)
+        pairs[grams >> np.uint64(8) & np.uint64(0xFFFF)] = True
+
+        def asked(contexts: np.ndarray, k: int) -> np.ndarray:
+            """Whether this trie has n-grams of ``k`` bytes after these contexts, so that lookups can ask for them."""
+            return pairs[contexts & np.uint64(0xFFFF)] if k > 2 else np.ones(len(contexts), bool)
+
         self.levels = []
         lower = None
         for k in range(1, order + 1):
@@ -94,10 +107,11 @@ class NgramTrie:
             shorter = np.full(len(keys[k]), 1 / 257)
             if k > 1:
                 shorter = lower[np.searchsorted(keys[k - 1], keys[k] & np.uint64((1 << 8 * (k - 1)) - 1))]
-            lower = (sums[k] + kinds[parents] * shorter) / (total + kinds)[parents]
+            room = (total + kinds)[parents]  # none after contexts that nothing was counted for
+            lower = np.where(room > 0, (sums[k] + kinds[parents] * shorter) / np.maximum(room, 1), shorter)
             passed = np.log10(np.where(kinds > 0, kinds, 1) / np.where(kinds > 0, total + kinds, 1))
-            codes, table = _quantised(np.log10(lower))
-            weights, weight_table = _quantised(passed)
+            codes, table = _quantised(np.log10(lower), asked(keys[k] >> np.uint64(8), k))
+            weights, weight_table = _quantised(passed, asked(keys[k - 1] if k > 1 else np.zeros(1, np.uint64), k))
             first = EliasFano(np.searchsorted(parents, np.arange(n_parents + 1)))
             last = (keys[k] & np.uint64(255)).astype(np.uint8)
             self.levels.append((first, last, codes, table, weights, weight_table))
@@ -137,3 +151,7 @@ class NgramTrie:
 
     def to_bytes(self) -> bytes:
         return pickle.dumps(self, protocol=5)
+
+    @staticmethod
+    def from_bytes(data: bytes) -> NgramTrie:
+        return pickle.loads(data)

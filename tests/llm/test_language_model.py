@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from tablefit.llm import language_model as lm
+from tablefit.llm import ngram_trie
 from tablefit.llm.ngram_trie import EliasFano, NgramTrie
 
 
@@ -47,6 +48,26 @@ def test_probabilities_equal_plain_interpolation():
         assert value == pytest.approx(math.log10(probability(data[:-1], data[-1])), abs=0.05)
 
 
+def test_parts_of_the_trie_keep_all_context(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice(list("abcdeé"), rng.integers(1, 7))) for _ in range(300)]
+    texts = [" ".join(rng.choice(words, 30)) for _ in range(200)]
+    learned = [t for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 5 != 1]
+    found, n = np.unique(lm.spelled([lm.split_words(t) for t in learned], 6)[0], return_counts=True)
+    asked, starts = lm.spelled([lm.split_words(t) for t in texts], 6)
+    rounded = np.add.reduceat(NgramTrie(found, n, 6).log_probabilities(asked), starts)
+    with monkeypatch.context() as patch:
+        patch.setattr(ngram_trie, "_quantised", lambda values, _: (np.arange(len(values)), values))
+        exact = np.add.reduceat(NgramTrie(found, n, 6).log_probabilities(asked), starts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    # Each part rounds its own probabilities, so many parts come closer to the exact ones than a single trie.
+    for size, want, tolerance in ((1 << 20, rounded, 1e-6), (100, exact, 0.005)):
+        monkeypatch.setattr(lm, "GRAMS_PER_PART", size)
+        monkeypatch.setattr(lm, "LOOKUPS_PER_TASK", size)
+        got = {r.doc_id: r.score for r in lm.score_documents(docs).collect()}
+        assert [got[i] for i in range(200)] == pytest.approx(want.tolist(), rel=tolerance)
+
+
 def test_word_counts_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(lm, "WORDS_PER_PART", 5)
     texts = ["The cat sat", "the dog", None, "", "a  cat\tThe", "new words here", "the", "x y z"] * 3
