@@ -1,9 +1,12 @@
 """Known licences: their public texts, and the one-line notices that refer to them.
 
-Names are SPDX identifiers. Copyright lines are left out, since matching
-ignores them.
+Names are SPDX identifiers. Long texts are files in ``license_files``, named
+after their licence. Copyright lines don't matter, since matching ignores them.
 """
 
+import re
+from importlib.resources import files
+
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License 2.0."),
@@ -62,13 +65,41 @@ software.
 3. This notice may not be removed or altered from any source distribution.
 """
 
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """The texts in ``license_files``, also without the advice that follows the terms of some."""
+    found = []
+    for file in sorted(files(__package__).joinpath("license_files").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        found += [(name, t) for t in dict.fromkeys([text, terms + end, terms])]
+    return found
+
+
+def bsd_texts(regents: str) -> list[tuple[str, str]]:
+    """The BSD licences for any copyright holder, with numbered clauses and without numbers."""
+    text = regents.replace("the University nor", "the copyright holder nor").replace("THE REGENTS AND", "THE COPYRIGHT HOLDERS AND")
+    text = text.replace("THE REGENTS OR", "THE COPYRIGHT HOLDER OR")
+    two = re.sub(r"(?s)^3\. .*?\n\n", "\n", text, flags=re.M)
+    both = [("BSD-3-Clause", text), ("BSD-2-Clause", two)]
+    return both + [(name, re.sub(r"(?m)^\d\. ", "", t)) for name, t in both]
+
+
+LONG_TEXTS = long_texts()
+
 LICENSE_TEXTS = [
     *NOTICES,
+    *LONG_TEXTS,
+    *bsd_texts(dict(LONG_TEXTS)["BSD-3-Clause"]),
     ("MIT", MIT),
     ("MIT", "MIT License" + MIT),
     ("MIT", "The MIT License (MIT)" + MIT),
     ("ISC", ISC),
     ("ISC", "ISC License" + ISC),
+    ("ISC", ISC.replace("and/or", "and")),
+    ("ISC", "ISC License" + ISC.replace("and/or", "and")),
     ("0BSD", f"{ISC_GRANT}. {ISC_DISCLAIMER}"),
     ("Zlib", ZLIB),
     ("Zlib", "zlib License" + ZLIB),

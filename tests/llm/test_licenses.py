@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tablefit.llm import licenses
-from tablefit.llm.license_texts import MIT
+from tablefit.llm.license_texts import LICENSE_TEXTS, LONG_TEXTS, MIT
 
 
 def test_spelling_case_and_copyright_lines_do_not_matter(spark):
@@ -36,3 +36,11 @@ def test_spelling_case_and_copyright_lines_do_not_matter(spark):
 def test_only_built_in_functions_run(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     assert "Python" not in licenses.find_licenses(docs)._jdf.queryExecution().toString()
+
+
+def test_full_texts_of_common_licenses_are_known(spark):
+    docs = spark.createDataFrame(list(enumerate(t for _, t in LONG_TEXTS)), "doc_id long, text string")
+    got = {r.doc_id: (r.license_ids, r.whole_text) for r in licenses.find_licenses(docs).collect()}
+    assert got == {i: ([name], True) for i, (name, _) in enumerate(LONG_TEXTS)}
+    families = ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0")
+    assert set(families) <= {name for name, _ in LICENSE_TEXTS}
