@@ -1,7 +1,7 @@
 """Licence texts and notices, found by the digest of their canonical form.
 
-Case, punctuation, copyright lines and equivalent spellings don't change a
-licence. With all of them normalised, a text equals a known licence exactly
+Case, punctuation, line breaks, copyright statements and equivalent spellings
+don't change a licence. With all of them normalised, a text equals a known licence exactly
 when their digests are equal, so one hash join finds it.
 """
 
@@ -25,13 +25,19 @@ EQUIVALENT = {
     "https": "http",
     "per cent": "percent",
 }
-COPYRIGHT_LINE = r"(?m)^\W*(?:copyright\b|\(c\)|©|all rights reserved).*$"
+# In words without punctuation: the word or sign with a year, a placeholder or "(c)", then the holder's name,
+# which ends where the text does, or where another statement, or the title or wording of a licence begins.
+CLAIM = r"(?:copyright c|(?:copyright|c) (?:\d{4}|yyyy|year))\b"
+WORDING = "permission|redistribution|everyone is|licensed under|released under|this (?:software|program|library|work|file) "
+TITLE = r"(?:the )?(?:mit|isc|zlib|apache|mozilla public|gnu (?:\S+ )?general public) license|creative commons legal code"
+COPYRIGHT = rf"\b{CLAIM}(?: \S+){{0,16}}?(?: (?={CLAIM}|{WORDING}|{TITLE})|$)|\ball rights reserved\b ?"
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words of a text, single-spaced, without copyright lines and in one spelling."""
-    words = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
+    """Lower-case words of a text, single-spaced, without copyright statements and in one spelling."""
+    words = F.replace(F.lower(text), F.lit("©"), F.lit("(c)"))
     words = F.trim(F.regexp_replace(words, r"[^\p{L}\p{N}]+", " "))
+    words = F.trim(F.regexp_replace(words, COPYRIGHT, ""))
     for variant, kept in EQUIVALENT.items():
         words = F.replace(words, F.lit(variant), F.lit(kept))
     return words

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from tablefit.llm import licenses
-from tablefit.llm.license_texts import LICENSE_TEXTS, LONG_TEXTS, MIT
+from tablefit.llm.license_texts import ISC, LICENSE_TEXTS, LONG_TEXTS, MIT
 
 
 def test_spelling_case_and_copyright_lines_do_not_matter(spark):
@@ -44,3 +46,21 @@ def test_full_texts_of_common_licenses_are_known(spark):
     assert got == {i: ([name], True) for i, (name, _) in enumerate(LONG_TEXTS)}
     families = ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0")
     assert set(families) <= {name for name, _ in LICENSE_TEXTS}
+
+
+def test_line_breaks_do_not_matter(spark):
+    # Made-up copyright holders before real licence wording.
+    claims = ["", "Copyright (c) 2024 Some One <one@example.org>\n", "© 2019-2024 A, Inc.\nCopyright 2025 B. All rights reserved.\n"]
+    texts = [(name, claim + text) for name, text in LICENSE_TEXTS for claim in claims]
+    wrapped = [(name, textwrap.fill(text, width, break_long_words=False)) for name, text in texts for width in (40, 72, 100, 10**6)]
+    # A line of its own that starts with the word, but states no copyright.
+    wrapped.append(("ISC", ISC.replace("above copyright notice", "above\ncopyright notice")))
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(wrapped)], "doc_id long, text string")
+    got = {r.doc_id: r.whole_text and r.license_ids for r in licenses.find_licenses(docs).collect()}
+    missed = [(name, text[:80]) for i, (name, text) in enumerate(wrapped) if not got[i] or name not in got[i]]
+    assert missed == []
+
+
+def test_further_conditions_are_not_taken_for_a_name(spark):
+    docs = spark.createDataFrame([(1, "Copyright notice: pay first.\n" + MIT)], "doc_id long, text string")
+    assert [r.license_ids for r in licenses.find_licenses(docs).collect()] == [[]]
