@@ -3,7 +3,7 @@
 ``STAGES`` lists the steps in order. Each takes the session, the documents
 its predecessor kept and the folder of input tables, and returns what it keeps
 with the columns of ``documents``; the last returns one row of token digests
-per document. ``run`` writes every step as Parquet in the shared checkpoint
+per document, with its ``slot`` and ``place`` in the mix. ``run`` writes every step as Parquet in the shared checkpoint
 folder and reads it back, so a lost executor never repeats earlier steps.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablefit.llm import byte_bpe, language, mixing, simhash, toxicity
 from tablefit.session import table_path, workspace
@@ -35,7 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return byte_bpe.round_trip(docs, byte_bpe.read_ranks())
+    placed = mixing.place_rows(docs, mixing.tempered_shares(docs))
+    ordered = placed.repartitionByRange("_slot", "_place").sortWithinPartitions("_slot", "_place")
+    row = F.struct(F.col("_slot").alias("slot"), F.col("_place").alias("place"), "doc_id")
+    digests = byte_bpe.round_trip(ordered.select(row.alias("row"), "text"), byte_bpe.read_ranks(), "row")
+    return digests.select("row.*", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 STAGES = [
@@ -48,10 +53,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``."""
+    """Apply all stages to the documents in ``sf_dir``; the result is in the order of the mix.
+
+    Reading files back doesn't keep their order, so the rows are sorted by their place.
+    """
     folder = workspace(spark, "corpus", uuid.uuid4().hex)
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    return docs.orderBy("slot", "place")

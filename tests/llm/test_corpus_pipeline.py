@@ -7,6 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from tablefit.llm import mixing
 
 LANGUAGES = {
     "en": "the house and with water from people which their would there about because little through garden".split(),
@@ -44,6 +45,16 @@ def test_toxic_unclear_and_repeated_documents_go(spark, scratch_dir, corpus):
     ids = [r.doc_id for r in got]
     assert len(ids) == len(set(ids))
     assert set(ids) <= want and len(ids) >= 0.95 * len(want)
+    places = [(r.slot, r.place) for r in got]
+    assert places == sorted(set(places))
+
+
+def test_tokens_keep_the_place_in_the_mix(spark, scratch_dir, corpus):
+    docs = spark.createDataFrame(corpus[:400], SCHEMA)
+    placed = mixing.place_rows(docs, mixing.tempered_shares(docs)).collect()
+    mixed = corpus_pipeline.mix_sources(spark, docs, scratch_dir).repartition(5)  # files may come back in any order
+    got = corpus_pipeline.tokenize(spark, mixed, scratch_dir).collect()
+    assert [r.doc_id for r in got] == [r.doc_id for r in sorted(placed, key=lambda r: (r._slot, r._place))]
 
 
 def test_stages_keep_the_columns_of_documents(spark, scratch_dir, corpus):
