@@ -4,8 +4,8 @@ Level ``k`` holds one node for each n-gram of ``k`` bytes, ordered by context
 and last byte. Where a node's successors begin in the next level is a rising
 sequence, kept in Elias-Fano form: low bits packed at a fixed width, high bits
 as gaps in unary. A node has its last byte, an 8-bit code for its probability
-and one for the weight it passes on to shorter contexts. All levels are views
-into one buffer, read in place.
+and one for the weight it passes on to shorter contexts. All levels are flat
+arrays, searched without being unpacked.
 """
 
 from __future__ import annotations
