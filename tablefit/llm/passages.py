@@ -200,7 +200,8 @@ def sorted_matches(texts: DataFrame, length: int, partitions: int) -> DataFrame:
     """Repeated windows among pieces with equal anchors.
 
     Rows without a digest are runs of repeated windows (``start`` to ``stop``);
-    rows with one are single windows to be compared across partitions.
+    rows with one are single windows to be compared across partitions, ``known``
+    if their partition repeats them already.
     """
 
     def run(batches):
@@ -215,22 +216,24 @@ def sorted_matches(texts: DataFrame, length: int, partitions: int) -> DataFrame:
         steps = np.diff(np.pad(same, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         piece, last = np.nonzero(steps == 1)
         first = np.nonzero(steps == -1)[1]
-        rim, before = np.nonzero(edge)
-        digests = [
-            xxhash.xxh3_128_digest(back[i][:n][::-1] + onward[i][: length - n]) for i, n in zip(rim.tolist(), before.tolist())
-        ]
+        # Beyond the edges a string counts once for this partition, however often it stands here.
+        digests, rim, before = {}, *np.nonzero(edge)
+        for i, n, found in zip(rim.tolist(), before.tolist(), same[rim, before].tolist()):
+            digests[xxhash.xxh3_128_digest(back[i][:n][::-1] + onward[i][: length - n])] = i, n, found
+        rim, before, known = np.array(list(digests.values()), np.int64).reshape(-1, 3).T
         rows = pa.array(np.concatenate([piece, rim]))
         begin = np.concatenate([anchor[piece] - first + 1, anchor[rim] - before])
         stop = np.concatenate([anchor[piece] - last + 1, anchor[rim] - before + 1])
         out = pa.table({
             "id": table.column("id").take(rows), "tag": table.column("tag").take(rows), "start": begin, "stop": stop,
-            "digest": pa.array([None] * len(piece) + digests, pa.binary()),
+            "digest": pa.array([None] * len(piece) + list(digests), pa.binary()),
+            "known": np.concatenate([np.ones(len(piece), bool), known.astype(bool)]),
         })
         yield from out.to_batches(max_chunksize=1 << 16)
 
     schema, kind = to_arrow_schema(texts.schema), texts.schema["id"].dataType.simpleString()
     ranged = texts.repartitionByRange(partitions, "onward", "back")
-    return ranged.mapInArrow(run, f"id {kind}, tag int, start bigint, stop bigint, digest binary")
+    return ranged.mapInArrow(run, f"id {kind}, tag int, start bigint, stop bigint, digest binary, known boolean")
 
 
 def cut_pieces(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
@@ -295,7 +298,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, pieces_per_partition: int
     rims = matches.where("digest is not null")
     twice = rims.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
     place = ["id", "tag", "start", "stop"]
-    return copied.union(matches.where("digest is null").select(place)).union(rims.join(twice, "digest").select(place))
+    return copied.union(matches.where("digest is null").select(place)).union(rims.where("not known").join(twice, "digest").select(place))
 
 
 def remove_repeats(
