@@ -158,11 +158,16 @@ def shared_prefixes(texts: np.ndarray, order: np.ndarray) -> np.ndarray:
     found = np.zeros(len(order), np.int64)
     for start in range(1, len(order), 1 << 14):
         here = order[start : start + (1 << 14)]
-        differ = texts[here] != texts[order[start - 1 : start - 1 + len(here)]]
-        found[start : start + len(here)] = np.where(differ.any(axis=1), differ.argmax(axis=1), texts.shape[1])
+        found[start : start + len(here)] = common_bytes(texts[here], texts[order[start - 1 : start - 1 + len(here)]])
     return found
 
 
+def common_bytes(texts: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many bytes each row shares with ``other`` from the first on."""
+    differ = texts != other
+    return np.where(differ.any(axis=1), differ.argmax(axis=1), texts.shape[1])
+
+
 def padded(texts: list[bytes], width: int) -> np.ndarray:
     return np.frombuffer(b"".join(t[:width].ljust(width, b"\0") for t in texts), np.uint8).reshape(len(texts), width)
 
@@ -180,7 +185,7 @@ def repeated_windows(onward: list[bytes], back: list[bytes], windows: np.ndarray
     right, left = padded(onward, length), padded(back, width)
     order_right, order_left = multikey_order(right), multikey_order(left)
     shared_right, shared_left = shared_prefixes(right, order_right), shared_prefixes(left, order_left)
-    same, edge = np.zeros((len(onward), width), bool), np.zeros((len(onward), width), bool)
+    same = np.zeros((len(onward), width), bool)
     class_right, class_left = np.empty(len(onward), np.int64), np.empty(len(onward), np.int64)
     for n in range(width):
         own = np.flatnonzero((n <= leads) & (n > leads - windows))
@@ -191,9 +196,17 @@ def repeated_windows(onward: list[bytes], back: list[bytes], windows: np.ndarray
         keys = class_right[own] * (len(onward) + 1) + class_left[own]
         _, found, counts = np.unique(keys, return_inverse=True, return_counts=True)
         same[own, n] = counts[found] > 1
-        outer = class_right[order_right[[0, -1]]]
-        edge[own, n] = np.isin(class_right[own], outer)
-    return same, edge
+
+    # Partitions are cut in the order of both texts. A piece shares at least as much with
+    # those at the edge as with any beyond it: onward, and also back where all of onward is equal.
+    edge, before = np.zeros((len(onward), width), bool), np.arange(width)
+    order = list(zip(onward, back))
+    for i in (order.index(min(order)), order.index(max(order))):
+        ahead = common_bytes(right, right[i]) >= length - before[:, None]
+        behind = common_bytes(left, left[i]) >= before[:, None]
+        whole = np.array([text == onward[i] for text in onward])
+        edge |= (ahead & (behind | ~whole)).T
+    return same, edge & (before <= leads[:, None]) & (before > (leads - windows)[:, None])
 
 
 def sorted_matches(texts: DataFrame, length: int, partitions: int) -> DataFrame:
