@@ -296,7 +296,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, pieces_per_partition: int
     found = written(pieces(docs, length), "pieces")
     anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("piece").alias("low"), F.max("piece").alias("high"))
     anchors = anchors.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
-    shared = written(found.join(anchors, "anchor"), "shared")
+    # Both sides of the join are plain tables, so that Spark can split a hot anchor.
+    shared = written(found.join(written(anchors, "anchors"), "anchor"), "shared")
 
     counted = shared.where("mixed").groupBy("anchor", "piece").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "tag", "start", "windows", "lead")).alias("at")
