@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tablefit.functions.metrics import regression_metrics
 from tablefit.functions.text import education_level_fixed, gender_code
-from tablefit.operators.features import assemble_features, index_columns, one_hot
+from tablefit.operators.features import assemble_features, index_columns
 from tablefit.operators.frames import drop_nulls
+from tablefit.operators.levels import fit_with_categories
 from tablefit.operators.models import coefficients, items_frame, linear_regression, linear_stage
 from tablefit.operators.profile import summarize, value_counts
 from tablefit.operators.splits import keyed_split
@@ -180,26 +181,16 @@ ONE_HOT_TEXT = ["gender", "education_level", "job_title", "education_level_fixed
 def salary_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares of salary on indicator-coded text columns, age and experience.
 
-    Indexers and encoders are fitted on the training side only; test answers
-    holding a value unseen in training are skipped. Both education columns
-    are features, so the weights are not unique, but the least-squares
-    predictions are.
+    Every value of a text column has an indicator, however many job titles
+    there are; the values are those of the training side, and test answers
+    holding one unseen in training are skipped. Both education columns are
+    features, so the weights are not unique, but the least-squares predictions are.
     """
     cleaned = clean_records(read_salary_records(spark, data_dir))
     cleaned.persist()
     try:
         train, test = keyed_split(cleaned, "record_id", SPLIT_SEED)
-        indexed = [f"{c}_index" for c in ONE_HOT_TEXT]
-        vectors = [f"{c}_vec" for c in ONE_HOT_TEXT]
-        pipeline = Pipeline(
-            stages=[
-                index_columns(ONE_HOT_TEXT, indexed, invalid="skip"),
-                one_hot(indexed, vectors),
-                assemble_features(vectors + ["age", "experience"]),
-                linear_regression(label="salary"),
-            ]
-        )
-        model = pipeline.fit(train)
+        model = fit_with_categories(train, ["age", "experience"], ONE_HOT_TEXT, "salary")
         m = regression_metrics(model.transform(test), "salary").first()
         test_rows = test.count()
     finally:

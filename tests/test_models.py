@@ -163,8 +163,8 @@ def test_salary_one_hot_equals_least_squares(spark, mid_dir):
     w, *_ = np.linalg.lstsq(design(tr), tr.salary.values, rcond=None)
     e = te.salary.values - design(te) @ w
     assert got["scored_rows"] == len(te) and got["test_rows"] == (df.u >= 0.8).sum()
-    assert got["rmse"] == pytest.approx(np.sqrt(np.mean(e**2)), rel=1e-2)
-    assert got["r2"] == pytest.approx(1 - np.mean(e**2) / np.var(te.salary.values), rel=1e-2)
+    assert got["rmse"] == pytest.approx(np.sqrt(np.mean(e**2)), rel=1e-7)
+    assert got["r2"] == pytest.approx(1 - np.mean(e**2) / np.var(te.salary.values), rel=1e-7)
 
 
 def test_quarantine_reasons(spark, scratch_dir, data_root):
