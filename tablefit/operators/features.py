@@ -19,8 +19,10 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablefit.operators.profile import category_counts
 
@@ -64,15 +66,64 @@ def feature_names(df: DataFrame, features: str = "features") -> list[str]:
 def category_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(column, value, code, rows)``: each value's code as an indexer assigns it.
 
-    Codes follow falling row count, ties by value. The window runs over the
-    per-value counts, whose size is the number of distinct values, not the
-    number of rows. NULL values are not coded.
+    Codes follow falling row count, ties by value. NULL values are not coded.
+    The values are sorted across tasks, and a value's code is its place in its
+    task after those of earlier tasks, so a column may have any number of them.
     """
     counts = category_counts(df, cols).where(F.col("value").isNotNull())
-    order = Window.partitionBy("column").orderBy(F.col("rows").desc(), F.col("value").asc())
-    return counts.select(
-        "column", "value", (F.row_number().over(order) - 1).cast("int").alias("code"), "rows"
+    order = [F.col("column"), F.col("rows").desc(), F.col("value")]
+    placed = counts.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = placed.withColumn("at", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("task", F.shiftright("at", 33))
+    # One short row per task and column reaches the driver.
+    parts = placed.groupBy("column", "task").agg(F.min("at").alias("first"), F.count("*").alias("n")).collect()
+    shifts, before = [], {}
+    for part in sorted(parts, key=lambda r: (r["column"], r["task"])):
+        done = before.get(part["column"], 0)
+        shifts.append((part["column"], part["task"], done - part["first"]))
+        before[part["column"]] = done + part["n"]
+    shifts = df.sparkSession.createDataFrame(shifts, "column string, task bigint, shift bigint")
+    code = (F.col("at") + F.col("shift")).cast("int").alias("code")
+    return placed.join(shifts, ["column", "task"]).select("column", "value", code, "rows")
+
+
+SPARSE = 0  # how a stored vector marks that it lists only the places and values it holds
+
+
+def formula_table(df: DataFrame, terms: Sequence[str], label: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep``, ``label`` and the feature vector of an additive formula, without a dictionary on the driver.
+
+    Text terms become indicators of every code of ``category_dictionary`` but
+    the last, numbers pass, in the order of ``terms``: the features that
+    ``formula_features`` gives when fitted on ``df``. The dictionary is joined
+    to the rows. ``features`` is the stored form of a sparse vector; write the
+    table and read it with ``FORMULA_FEATURES`` to get vectors. Rows need all
+    terms present.
+    """
+    texts = [c for c in terms if dict(df.dtypes)[c] == "string"]
+    codes = category_dictionary(df, texts).persist()
+    sizes = {r["column"]: r["n"] for r in codes.groupBy("column").agg(F.count("*").alias("n")).collect()}
+    entries, size = [], 0
+    for c in terms:
+        if c in texts:
+            own = codes.where(F.col("column") == c).select(F.col("value").alias(c), F.col("code").alias(f"_{c}"))
+            df = df.join(own, c)
+            width = max(sizes.get(c, 1) - 1, 0)
+            entry = F.when(F.col(f"_{c}") < width, F.struct((F.col(f"_{c}") + size).alias("at"), F.lit(1.0).alias("value")))
+        else:
+            width, value = 1, F.col(c).cast("double")
+            entry = F.when(value != 0, F.struct(F.lit(size).alias("at"), value.alias("value")))
+        entries.append(entry)
+        size += width
+    held = F.array_compact(F.array(*entries))
+    vector = F.struct(
+        F.lit(SPARSE).cast("tinyint").alias("type"), F.lit(size).alias("size"),
+        held["at"].alias("indices"), held["value"].alias("values"),
     )
+    return df.select(*keep, F.col(label).cast("double").alias("label"), vector.alias("features"))
+
+
+FORMULA_FEATURES = [T.StructField("label", T.DoubleType()), T.StructField("features", VectorUDT())]
 
 
 def plain_wide_codes(df: DataFrame, cols: Sequence[str], most: int = 32) -> DataFrame:

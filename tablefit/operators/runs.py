@@ -1,16 +1,20 @@
 """A run table and a model registry kept as plain files in a shared folder.
 
-Layout under a root folder:
+Layout under the folder of runs:
 
 * ``runs/``                    - Parquet table, one row per logged run (append only)
+
+and under the folder of models, which may be the same:
+
 * ``models/<run_id>/``         - the run's saved ``PipelineModel``
 * ``registry/``                - Parquet table, one row per published version
 * ``published/<name>/<n>/``    - the model published as version n of ``name``
+* ``published/<name>/<n>.claimed`` - empty; made by the publisher that took number n
 
 A run row is appended only after its model is saved, so every listed run
-loads. A version is saved under a fresh folder and never overwritten. Plain
-Parquet has no transactions, so version numbers assume one publisher at a
-time per name.
+loads. A version is saved under a fresh folder and never overwritten. A
+publisher takes a version number by creating its marker file, which succeeds
+once only, so several may publish under one name at the same time.
 """
 
 from __future__ import annotations
@@ -24,7 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablefit.sources.fs import copy_new, exists
+from tablefit.functions.metrics import regression_metrics
+from tablefit.sources.appends import append_rows, merge_appends, read_appended
+from tablefit.sources.fs import claim, copy_new
 
 RUN_SCHEMA = T.StructType(
     [
@@ -54,10 +60,6 @@ def _join(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return exists(spark, path)
-
-
 def stage_params(model: PipelineModel) -> dict[str, str]:
     """Every setting of every stage, as ``<position>.<stage>.<param>: value``."""
     out: dict[str, str] = {}
@@ -69,10 +71,12 @@ def stage_params(model: PipelineModel) -> dict[str, str]:
 
 def read_runs(spark: SparkSession, root: str) -> DataFrame:
     """The run table; empty when nothing was logged yet."""
-    path = _join(root, "runs")
-    if not _exists(spark, path):
-        return spark.createDataFrame([], RUN_SCHEMA)
-    return spark.read.schema(RUN_SCHEMA).parquet(path)
+    return read_appended(spark, _join(root, "runs"), RUN_SCHEMA)
+
+
+def merge_runs(spark: SparkSession, root: str) -> int:
+    """Fold the run table's appended rows into few files, so that listing runs stays fast."""
+    return merge_appends(spark, _join(root, "runs"), RUN_SCHEMA)
 
 
 def log_run(
@@ -84,14 +88,16 @@ def log_run(
     params: Mapping[str, str] | None = None,
     metrics: Mapping[str, float] | None = None,
     start_time: dt.datetime | None = None,
+    models: str | None = None,
 ) -> str:
     """Save ``model``, then append its run row; returns the new run_id.
 
-    The row records every stage setting plus any given ``params``.
+    The row records every stage setting plus any given ``params``, and where
+    the model is: under ``models``, or ``root`` if that is not given.
     """
     run_id = uuid.uuid4().hex
     start = start_time or dt.datetime.now(dt.timezone.utc)
-    model_path = _join(root, "models", run_id)
+    model_path = _join(models or root, "models", run_id)
     model.write().save(model_path)
     all_params = stage_params(model)
     all_params.update({k: str(v) for k, v in (params or {}).items()})
@@ -105,7 +111,7 @@ def log_run(
         {k: (None if v is None else float(v)) for k, v in (metrics or {}).items()},
         model_path,
     )
-    spark.createDataFrame([row], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(_join(root, "runs"))
+    append_rows(spark.createDataFrame([row], RUN_SCHEMA).coalesce(1), _join(root, "runs"))
     return run_id
 
 
@@ -119,21 +125,23 @@ def fit_and_log(
     label: str,
     params: Mapping[str, str] | None = None,
     test: DataFrame | None = None,
+    models: str | None = None,
 ) -> tuple[PipelineModel, str]:
     """Fit ``pipeline``, score ``test`` when given, save the model and append its run row.
 
     Returns the fitted model and its run_id. Metrics (rmse, r2) are those of
     the test rows; without test rows the run logs no metrics.
     """
-    from tablefit.functions.metrics import regression_metrics
-
     started = dt.datetime.now(dt.timezone.utc)
     model = pipeline.fit(train)
     metrics = None
     if test is not None:
         m = regression_metrics(model.transform(test), label).first()
         metrics = {"rmse": m["rmse"], "r2": m["r2"]}
-    return model, log_run(spark, root, model, experiment, name, params=params, metrics=metrics, start_time=started)
+    run_id = log_run(
+        spark, root, model, experiment, name, params=params, metrics=metrics, start_time=started, models=models
+    )
+    return model, run_id
 
 
 def search_runs(spark: SparkSession, root: str, experiment: str) -> DataFrame:
@@ -169,25 +177,26 @@ def latest_run_id(spark: SparkSession, root: str, experiment: str) -> str:
 
 
 def read_registry(spark: SparkSession, root: str) -> DataFrame:
-    path = _join(root, "registry")
-    if not _exists(spark, path):
-        return spark.createDataFrame([], REGISTRY_SCHEMA)
-    return spark.read.schema(REGISTRY_SCHEMA).parquet(path)
+    return read_appended(spark, _join(root, "registry"), REGISTRY_SCHEMA)
 
 
-def publish_version(spark: SparkSession, root: str, name: str, run_id: str) -> int:
+def publish_version(spark: SparkSession, root: str, name: str, run_id: str, models: str | None = None) -> int:
     """Publish a run's model as the next version of ``name`` (1 for a new name).
 
     The saved model's files are copied to a fresh ``published/<name>/<version>``
-    folder; publishing fails rather than overwrite an existing version.
+    folder under ``models`` (``root`` if not given) and never overwrite a
+    version. Of publishers at the same time each gets a number of its own; a
+    number whose publisher fails stays unused.
     """
-    source = run_model_path(spark, root, run_id)
-    last = read_registry(spark, root).where(F.col("name") == name).agg(F.max("version")).collect()[0][0]
+    source, models = run_model_path(spark, root, run_id), models or root
+    last = read_registry(spark, models).where(F.col("name") == name).agg(F.max("version")).collect()[0][0]
     version = int(last or 0) + 1
-    path = _join(root, "published", name, str(version))
+    while not claim(spark, _join(models, "published", name, f"{version}.claimed")):
+        version += 1
+    path = _join(models, "published", name, str(version))
     copy_new(spark, source, path)
     row = (name, version, run_id, path, dt.datetime.now(dt.timezone.utc))
-    spark.createDataFrame([row], REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(_join(root, "registry"))
+    append_rows(spark.createDataFrame([row], REGISTRY_SCHEMA).coalesce(1), _join(models, "registry"))
     return version
 
 

@@ -13,10 +13,17 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablefit.functions.hashing import unit_draw
 from tablefit.functions.metrics import r2_expr, regression_metrics, rmse_expr
-from tablefit.operators.features import category_dictionary, formula_features, index_columns, plain_wide_codes
+from tablefit.operators.features import (
+    FORMULA_FEATURES,
+    category_dictionary,
+    formula_table,
+    index_columns,
+    plain_wide_codes,
+)
 from tablefit.operators.frames import (
     drop_nulls,
     drop_repeats,
@@ -41,6 +48,9 @@ from tablefit.sources.tables import CAR_LISTINGS_SCHEMA, read_car_listings
 
 LISTING_COLUMNS = [f.name for f in CAR_LISTINGS_SCHEMA.fields]
 TEXT_COLUMNS = ["name", "fuel", "seller_type", "transmission", "owner"]
+LOADED_SCHEMA = T.StructType(
+    [*CAR_LISTINGS_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())]
+)
 REQUIRED = ["selling_price", "km_driven", "year"]
 TRIM = {"km_driven": 200000, "selling_price": 1000000}
 AS_OF_YEAR = 2023
@@ -80,12 +90,12 @@ def car_listings_load(spark: SparkSession, data_dir: str, out: str | None = None
 
 def clean_listings(spark: SparkSession, base: str) -> DataFrame:
     """The clean table written by ``car_listings_load``."""
-    return read_written(spark, base).where(F.col("status") == "clean").select(*LISTING_COLUMNS)
+    return read_written(spark, base, LOADED_SCHEMA).where(F.col("status") == "clean").select(*LISTING_COLUMNS)
 
 
 def quarantined_listings(spark: SparkSession, base: str) -> DataFrame:
     """The quarantine written by ``car_listings_load``: listing columns plus reason."""
-    return read_written(spark, base).where(F.col("status") == "quarantine").select(*LISTING_COLUMNS, "reason")
+    return read_written(spark, base, LOADED_SCHEMA).where(F.col("status") == "quarantine").select(*LISTING_COLUMNS, "reason")
 
 
 # ----------------------------------------------------------------------- profiles
@@ -386,14 +396,14 @@ def listing_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def car_formula_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The formula's feature vector and label for every prepared listing, written for reuse.
 
-    The encoding is fitted on all prepared rows, so every listing gets a
-    vector; one value of each text column is the all-zeros baseline.
+    The codes are those of all prepared rows, so every listing gets a
+    vector; one value of each text column is the all-zeros baseline. The
+    car names and their codes stay a distributed table.
     """
     prepared = formula_rows(spark, data_dir)
-    encoder = formula_features(PRICE_FORMULA, invalid="error").fit(prepared)
     path = out or output_path(spark, "tables", "car_formula_features", data_dir)
-    write_table(encoder.transform(prepared).select("listing_id", "label", "features"), path)
-    return read_written(spark, path)
+    write_table(formula_table(prepared, ["name", *SHARED_TERMS.split(" + ")], "selling_price", keep=["listing_id"]), path)
+    return read_written(spark, path, T.StructType([T.StructField("listing_id", T.LongType()), *FORMULA_FEATURES]))
 
 
 def listing_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,12 @@ fresh folder, and readers pick the newest folder that finished.
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
+from urllib.parse import unquote, urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SUCCESS = "_SUCCESS"
@@ -47,6 +50,29 @@ def fresh_name(prefix: str) -> str:
     return f"{prefix}={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file at ``path``; False if it exists already.
+
+    Of several callers at once, one succeeds: the file system itself refuses
+    to create the file twice.
+    """
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p.getParent())
+    if fs.getUri().getScheme() == "file":
+        try:
+            os.close(os.open(unquote(urlparse(path).path), os.O_CREAT | os.O_EXCL))
+        except FileExistsError:
+            return False
+        return True
+    try:
+        fs.create(p, False).close()
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    return True
+
+
 def copy_new(spark: SparkSession, src: str, dst: str) -> None:
     """Copy a folder to ``dst``, which must not exist yet."""
     jvm = spark.sparkContext._jvm

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 
 from reference_sql import duck_views
+from tablefit.operators.features import formula_features
 from tablefit.plans import cars, curve, diagnosis, hotels, salaries
 
 
@@ -193,5 +195,16 @@ def test_formula_features_cover_every_prepared_listing(spark, small_dir, scratch
     assert out.count() == prepared.count()
     joined = out.join(prepared.select("listing_id", "selling_price").distinct(), "listing_id")
     assert joined.where("label != selling_price").count() == 0
-    sizes = {r["features"].size for r in out.select("features").collect()}
-    assert len(sizes) == 1
+    # The vectors are those of the formula encoder, which keeps its dictionary on the driver.
+    encoder = formula_features(cars.PRICE_FORMULA, invalid="error").fit(prepared)
+    columns = ["listing_id", "label", "features"]
+    want = sorted(encoder.transform(prepared).select(*columns).collect(), key=repr)
+    assert sorted(out.select(*columns).collect(), key=repr) == want
+    model = LinearRegression(maxIter=5).fit(out)
+    assert model.numFeatures == want[0]["features"].size
+
+
+def test_loading_no_listings(spark, small_dir, scratch_dir):
+    spark.read.parquet(f"{small_dir}/car_listings.parquet").limit(0).write.parquet(f"{scratch_dir}/car_listings.parquet")
+    loaded = cars.car_listings_load(spark, scratch_dir, out=f"{scratch_dir}/cars")
+    assert loaded.columns == cars.LISTING_COLUMNS and loaded.collect() == []
