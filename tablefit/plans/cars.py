@@ -43,7 +43,7 @@ from tablefit.operators.features import assemble_features
 from tablefit.operators.profile import approx_distinct, category_counts, drift_from_whole, summarize
 from tablefit.operators.splits import keyed_split
 from tablefit.session import output_path
-from tablefit.sources.files import read_written, write_table
+from tablefit.sources.files import read_written, show_in_catalog, write_table
 from tablefit.sources.tables import CAR_LISTINGS_SCHEMA, read_car_listings
 
 LISTING_COLUMNS = [f.name for f in CAR_LISTINGS_SCHEMA.fields]
@@ -70,13 +70,16 @@ def quarantine_reason(cols=REQUIRED):
     return first_null_reason(cols)
 
 
-def car_listings_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def car_listings_load(
+    spark: SparkSession, data_dir: str, out: str | None = None, table: str | None = None
+) -> DataFrame:
     """Load the adverts into a clean table and a quarantine, in one pass.
 
     Exact repeats are dropped; rows lacking price, mileage or year go to the
     quarantine with the first missing column as the reason. Both tables are
     written by one job into ``status=clean`` and ``status=quarantine``
-    folders of ``out``; a rerun replaces both.
+    folders of ``out``; a rerun replaces both. The catalog table ``table``, if
+    given, shows the clean adverts of the last run.
     """
     base = out or output_path(spark, "tables", "car_listings", data_dir)
     listings = drop_repeats(read_car_listings(spark, data_dir))
@@ -84,7 +87,9 @@ def car_listings_load(spark: SparkSession, data_dir: str, out: str | None = None
     tagged = listings.withColumn("reason", reason).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    write_table(tagged, base, partition_by=["status"])
+    folder = write_table(tagged, base, partition_by=["status"])
+    if table:
+        show_in_catalog(spark, table, f"{folder}/status=clean", CAR_LISTINGS_SCHEMA)
     return clean_listings(spark, base)
 
 

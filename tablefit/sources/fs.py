@@ -40,6 +40,12 @@ def children(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     )
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` as a folder unless it exists."""
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def finished(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write into ``folder`` committed (its success marker exists)."""
     return exists(spark, f"{folder.rstrip('/')}/{SUCCESS}")

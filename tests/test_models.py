@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import LinearRegression
@@ -9,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from reference_sql import duck_views
 from tablefit.operators.features import formula_features
 from tablefit.plans import cars, curve, diagnosis, hotels, salaries
+from tablefit.sources.tables import table_scan
 
 
 def _lstsq(x, y):
@@ -170,8 +174,6 @@ def test_salary_one_hot_equals_least_squares(spark, mid_dir):
 
 
 def test_quarantine_reasons(spark, scratch_dir, data_root):
-    import os
-
     odd = os.path.join(data_root, "odd")
     base = f"{scratch_dir}/cars"
     cars.car_listings_load(spark, odd, out=base)
@@ -208,3 +210,12 @@ def test_loading_no_listings(spark, small_dir, scratch_dir):
     spark.read.parquet(f"{small_dir}/car_listings.parquet").limit(0).write.parquet(f"{scratch_dir}/car_listings.parquet")
     loaded = cars.car_listings_load(spark, scratch_dir, out=f"{scratch_dir}/cars")
     assert loaded.columns == cars.LISTING_COLUMNS and loaded.collect() == []
+
+
+def test_catalog_table_shows_the_last_load(spark, small_dir, scratch_dir):
+    name = f"cars_{uuid.uuid4().hex}"
+    first = cars.car_listings_load(spark, small_dir, out=f"{scratch_dir}/cars", table=name)
+    assert table_scan(spark, name).exceptAll(first).count() == 0
+    cars.car_listings_load(spark, small_dir, out=f"{scratch_dir}/cars", table=name)
+    assert table_scan(spark, name).count() == first.count()  # one copy, though the first snapshot is still there
+    assert len(os.listdir(f"{scratch_dir}/cars")) == 2
