@@ -1,13 +1,16 @@
 """Nearest-neighbour search and classification on Spark.
 
-Exact search is blocked: training rows are hashed into blocks of at most
-``block_rows`` rows, query rows likewise, and every (query block, training
-block) pair meets in one cogroup. Inside a task a vectorised kernel scores
-the block pair and keeps only each query's k nearest, so the rows that leave
-a task are k per query per training block, never all pairs. A
-``row_number() <= k`` window over (distance, training key) then merges the
-blocks. Memory per task is bounded by the block size whatever the table
-size; total work is queries x training rows, as exact search must be.
+Exact search sorts training rows into rings by their distance to one far point,
+the pivot. By the triangle inequality a row can't be nearer to a query than
+their pivot distances differ. So every query is first compared with its own
+ring, and the distance of its k-th neighbour there tells which other rings can
+still hold a nearer one; the rest are never compared. Rings of many rows are cut
+into blocks of at most ``block_rows``, queries likewise, and every block pair that
+is needed meets in one cogroup. Inside a task a vectorised kernel scores the
+pair and keeps only each query's k nearest, so the rows that leave a task are k
+per query and block, never all pairs. A ``row_number() <= k`` window over
+(distance, training key) then merges the blocks. Memory per task is bounded by
+the block size whatever the table size.
 
 Approximate search (``approx_neighbours``) probes only the few k-means
 cells of the training rows nearest to each query, with the same kernel,
@@ -31,6 +34,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_BLOCK_ROWS = 65_536
+# Smaller rings save comparisons, but on small tables these cost less than a second pass.
+DEFAULT_RING_ROWS = 16_384
+MOST_RINGS = 1_000
+MOST_PARTITIONS = 20_000
+PIVOT_SPREADS = 50.0
 # Distances a task holds at once; a block pair is scored in slices of its queries.
 SLICE_DISTANCES = 4_000_000
 
@@ -138,6 +146,42 @@ def _merge_top_k(cands: DataFrame, k: int) -> DataFrame:
     return cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def _pivot(rows: DataFrame) -> list[float]:
+    """A point far from all rows, in the direction in which they vary most."""
+    first = rows.select(F.size("t_vec")).first()
+    width = first[0] if first else 0
+    columns = [F.col("t_vec")[i] for i in range(width)]
+    found = rows.agg(*[F.avg(c) for c in columns], *[F.stddev_pop(c) for c in columns]).first() if width else []
+    return [found[i] - PIVOT_SPREADS * found[width + i] for i in range(width)]
+
+
+def _compare(queries: DataFrame, train: DataFrame, kernel, schema: T.StructType, q_rows: int, t_rows: int) -> DataFrame:
+    """The kernel's candidates for every query (``q_ring``) and the training rows of that ring (``t_ring``).
+
+    Both sides of a ring are cut into blocks by a hash of the key, and each
+    block, of ``q_rows`` and ``t_rows``, is copied once for every block on the other side.
+    """
+
+    def sizes_of(rows: DataFrame, side: str, most: int) -> DataFrame:
+        blocks = F.ceil(F.col("count") / most).cast("int").alias(f"{side}_blocks")
+        return rows.groupBy(f"{side}_ring").count().select(F.col(f"{side}_ring").alias("ring"), blocks)
+
+    q_sizes, t_sizes = sizes_of(queries, "q", q_rows), sizes_of(train, "t", t_rows)
+    sizes = q_sizes.join(t_sizes, "ring").checkpoint()
+    pairs = sizes.agg(F.sum(F.col("q_blocks") * F.col("t_blocks"))).first()[0] or 1
+    # More partitions than pairs, so that hashing seldom puts two pairs into one task.
+    parts = min(4 * pairs, MOST_PARTITIONS)
+
+    def copies(rows: DataFrame, ring: str, key: str, own: str, other: str) -> DataFrame:
+        rows = rows.join(sizes.withColumnRenamed("ring", f"{own}_of"), F.col(ring) == F.col(f"{own}_of"))
+        rows = rows.withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}_blocks")).cast("int"))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+        return rows.drop("q_blocks", "t_blocks", ring).repartition(parts, f"{own}_of", "q", "t")
+
+    q = copies(queries, "q_ring", "q_id", "q", "t").groupBy("q_of", "q", "t")
+    return q.cogroup(copies(train, "t_ring", "t_id", "t", "q").groupBy("t_of", "q", "t")).applyInPandas(kernel, schema)
+
+
 def exact_neighbours(
     train: DataFrame,
     queries: DataFrame,
@@ -148,13 +192,14 @@ def exact_neighbours(
     query_label: str | None = None,
     k: int = 5,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    ring_rows: int = DEFAULT_RING_ROWS,
 ) -> DataFrame:
     """The k nearest training rows of every query row.
 
     Returns ``(q_key, t_key, t_label, d2, rank[, q_label])`` with rank 1..k;
     a query gets fewer than k rows only when there are fewer training rows.
+    ``ring_rows`` is about how many training rows a ring holds.
     """
-    spark = train.sparkSession
     t = train.select(
         F.col(train_key).alias("t_id"), F.col(train_label).alias("t_lab"), as_vector(features).alias("t_vec")
     )
@@ -162,25 +207,6 @@ def exact_neighbours(
     if query_label:
         qcols.append(F.col(query_label).alias("q_lab"))
     q = queries.select(*qcols)
-    n_train, n_query = t.count(), q.count()
-    # Few, large blocks keep copies and candidates few; queries are cut further
-    # only until every core has a block pair.
-    cores = spark.sparkContext.defaultParallelism
-    tb = _block_count(n_train, block_rows)
-    qb = max(_block_count(n_query, block_rows), math.ceil(cores / tb))
-    # Each training row is copied to every query block and each query row to
-    # every training block, so every block pair meets in one cogroup.
-    # Block ids are ints on both sides, so the two sides hash alike.
-    t_rep = t.withColumn("tb", F.pmod(F.xxhash64("t_id"), F.lit(tb)).cast("int")).withColumn(
-        "qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))
-    )
-    q_rep = q.withColumn("qb", F.pmod(F.xxhash64("q_id"), F.lit(qb)).cast("int")).withColumn(
-        "tb", F.explode(F.sequence(F.lit(0), F.lit(tb - 1)))
-    )
-    # More partitions than pairs, so that hashing seldom puts two pairs into one task.
-    parts = 4 * tb * qb
-    t_rep = t_rep.repartition(parts, "qb", "tb")
-    q_rep = q_rep.repartition(parts, "qb", "tb")
     schema = _neighbour_schema(
         q.schema["q_id"].dataType,
         t.schema["t_id"].dataType,
@@ -188,12 +214,39 @@ def exact_neighbours(
         q.schema["q_lab"].dataType if query_label else None,
     )
     kernel = _kernel(k, "q_id", "t_id", "q_lab" if query_label else None, "t_lab")
-    cands = (
-        q_rep.groupBy("qb", "tb")
-        .cogroup(t_rep.groupBy("qb", "tb"))
-        .applyInPandas(kernel, schema)
-    )
-    return _merge_top_k(cands, k)
+
+    # Queries are cut further only until every core has a block.
+    q_rows = max(1, min(block_rows, math.ceil(q.count() / train.sparkSession.sparkContext.defaultParallelism)))
+    rings = min(MOST_RINGS, max(1, t.count() // ring_rows))
+    if rings == 1:
+        one = F.lit(0)
+        return _merge_top_k(
+            _compare(q.withColumn("q_ring", one), t.withColumn("t_ring", one), kernel, schema, q_rows, block_rows), k
+        )
+
+    point = F.array(*[F.lit(x) for x in _pivot(t)]).cast("array<double>")
+
+    def away(vector: str) -> Column:
+        squares = F.zip_with(F.col(vector), point, lambda a, b: (a - b) * (a - b))
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+    t, q = t.withColumn("away", away("t_vec")), q.withColumn("away", away("q_vec"))
+    cuts = t.agg(F.percentile_approx("away", [i / rings for i in range(1, rings)], 100 * rings)).first()[0]
+    cuts = F.array(*[F.lit(c) for c in sorted(set(cuts or []))]).cast("array<double>")
+
+    def ring(distance: Column) -> Column:
+        return F.size(F.filter(cuts, lambda cut: cut <= distance))
+
+    t = t.select("t_id", "t_lab", "t_vec", ring(F.col("away")).alias("t_ring"))
+    near = _compare(q.withColumn("q_ring", ring(F.col("away"))).drop("away"), t, kernel, schema, q_rows, block_rows)
+    near = _merge_top_k(near, k).drop("rank").checkpoint()
+    reach = near.groupBy("q_key").agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.max("d2")).alias("reach"))
+    far = q.join(reach, F.col("q_id") == F.col("q_key"), "left")
+    # Distances from the far pivot are rounded, so the reach gets a margin.
+    reach = F.when(F.col("n") == k, F.col("reach") * (1 + 1e-9) + F.col("away") * 1e-9).otherwise(float("inf"))
+    others = F.sequence(ring(F.col("away") - reach), ring(F.col("away") + reach))
+    far = far.withColumn("q_ring", F.explode(F.array_remove(others, ring(F.col("away"))))).select(*q.drop("away").columns, "q_ring")
+    return _merge_top_k(near.union(_compare(far, t, kernel, schema, q_rows, block_rows)), k)
 
 
 def vote(neighbours: DataFrame) -> DataFrame:

@@ -44,13 +44,14 @@ def blobs(spark):
     return rows
 
 
-def test_exact_neighbours_equal_brute_force(spark, blobs):
+@pytest.mark.parametrize("ring_rows", [5, 50, 10_000])  # fewer rows than neighbours, several rings, one ring
+def test_exact_neighbours_equal_brute_force(spark, blobs, ring_rows):
     train = [r for r in blobs if r[0] % 4 != 0]
     queries = [r for r in blobs if r[0] % 4 == 0]
     schema = "id bigint, label string, v array<double>"
     tdf, qdf = spark.createDataFrame(train, schema), spark.createDataFrame(queries, schema)
     k = 7
-    nb = exact_neighbours(tdf, qdf, "v", "id", "label", "id", "label", k, block_rows=64)
+    nb = exact_neighbours(tdf, qdf, "v", "id", "label", "id", "label", k, block_rows=64, ring_rows=ring_rows)
     got = {}
     for r in nb.orderBy("q_key", "rank").collect():
         got.setdefault(r["q_key"], []).append((r["t_key"], r["t_label"]))
