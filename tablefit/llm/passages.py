@@ -19,7 +19,6 @@ one. The windows of an anchor make up a piece of text.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Iterator
 
