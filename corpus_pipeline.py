@@ -3,8 +3,9 @@
 ``STAGES`` lists the steps in order. Each takes the session, the documents
 its predecessor kept and the folder of input tables, and returns what it keeps
 with the columns of ``documents``; the last returns one row of token digests
-per document, with its ``slot`` and ``place`` in the mix. ``run`` writes every step as Parquet in the shared checkpoint
-folder and reads it back, so a lost executor never repeats earlier steps.
+per document, with its ``slot`` and ``place`` in the mix. ``run`` writes every
+step as Parquet in the shared checkpoint folder and reads it back, so a lost
+executor never repeats earlier steps.
 """
 
 from __future__ import annotations
@@ -32,15 +33,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mixing.mix(docs, mixing.tempered_shares(docs))
+    return mixing.mix(docs, mixing.tempered_weights(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    placed = mixing.place_rows(docs, mixing.tempered_shares(docs))
+    """Texts are tokenised where they are read; only the short rows of digests are shuffled into the mix's order."""
+    row = F.struct("doc_id", "source", mixing.row_hash(docs).alias("hash"))
+    digests = byte_bpe.round_trip(docs.select(row.alias("row"), "text"), byte_bpe.read_ranks(), "row")
+    written = workspace(spark, "corpus_digests", uuid.uuid4().hex)
+    digests.select("row.*", "n_tokens", "ids_sha256", "decoded_sha256").write.parquet(written)
+    digests = spark.read.parquet(written)
+    placed = mixing.place_rows(digests, mixing.tempered_weights(digests), order="hash")
     ordered = placed.repartitionByRange("_slot", "_place").sortWithinPartitions("_slot", "_place")
-    row = F.struct(F.col("_slot").alias("slot"), F.col("_place").alias("place"), "doc_id")
-    digests = byte_bpe.round_trip(ordered.select(row.alias("row"), "text"), byte_bpe.read_ranks(), "row")
-    return digests.select("row.*", "n_tokens", "ids_sha256", "decoded_sha256")
+    slot, place = F.col("_slot").alias("slot"), F.col("_place").alias("place")
+    return ordered.select(slot, place, "doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 STAGES = [
