@@ -25,19 +25,56 @@ EQUIVALENT = {
     "https": "http",
     "per cent": "percent",
 }
-# In words without punctuation: the word or sign with a year, a placeholder or "(c)", then the holder's name,
-# which ends where the text does, or where another statement, or the title or wording of a licence begins.
-CLAIM = r"(?:copyright c|(?:copyright|c) (?:\d{4}|yyyy|year))\b"
-WORDING = "permission|redistribution|everyone is|licensed under|released under|this (?:software|program|library|work|file) "
-TITLE = r"(?:the )?(?:mit|isc|zlib|apache|mozilla public|gnu (?:\S+ )?general public) license|creative commons legal code"
-COPYRIGHT = rf"\b{CLAIM}(?: \S+){{0,16}}?(?: (?={CLAIM}|{WORDING}|{TITLE})|$)|\ball rights reserved\b ?"
+# A copyright statement starts with the word or sign and a year, a placeholder or "(c)" ...
+CLAIM = r"(?i)\bcopyright\s*(?:©|\(c\))|(?:\bcopyright|©|\(c\))[\s\[<{]*(?:\d{4}|yyyy|year)\b"
+# ... and goes on with the holders' names. These words join the parts of a name, in small letters too.
+JOINING = (
+    "a affiliates and as at author authors behalf by contributor contributors copyright da de del den der des developers di do dos du e et"
+    " for from holder holders in its la le maintainers members name of on or other others owner present project s subsidiaries"
+    " team the to und van von y"
+)
+# These begin the title or the wording of a licence, or show that a condition is being stated.
+WORDING = (
+    r"permission|redistribution|everyone\s+is|licensed\s+under|released\s+under|all\s+rights\s+reserved"
+    r"|this\s+(?:software|program|library|work|file)"
+    r"|(?:the\s+)?(?:mit|isc|zlib|apache|mozilla\s+public|gnu\s+(?:\S+\s+)?general\s+public)\s+license|creative\s+commons\s+legal"
+)
+CONDITION = (
+    "allowed are be can cannot except excluded forbidden is may must never no not only permitted prohibited required reserved"
+    " restricted shall should unless use used without"
+)
+# A full stop ends the statement, but for those of initials and of these short forms.
+SHORT_FORMS = r"\p{L}|inc|ltd|corp|co|llc|jr|sr|dr|st|univ|dept"
+SENTENCE_END = rf"(?i:(?<!\b(?:{SHORT_FORMS}))[.;!](?=\s))"
+STARTS = rf"(?<!\S)\W{{0,3}}(?i:{WORDING}|(?:{CONDITION.replace(' ', '|')})\b)"
+SMALL_WORD = rf"(?<!\S)(?!(?:{JOINING.replace(' ', '|')})\b)\p{{Ll}}[\p{{L}}'’-]*+(?=[.,;:!]*(?:\s|$))"
+NAME_ENDS = rf"{SENTENCE_END}|{STARTS}|{SMALL_WORD}"
+# In a text without capitals small letters say nothing.
+NAME_ENDS_UNCASED = rf"{SENTENCE_END}|{STARTS}"
+
+
+def without_claims(text: Column) -> Column:
+    """A text without its copyright statements.
+
+    Names may have any length and be wrapped anywhere. What follows the names
+    stays, so a condition put beside a statement makes a text another one.
+    """
+    parts = F.split(text, CLAIM)
+    uncased = text == F.lower(text)
+
+    def after_names(part: Column, place: Column) -> Column:
+        end = F.when(uncased, F.regexp_instr(part, F.lit(NAME_ENDS_UNCASED))).otherwise(
+            F.regexp_instr(part, F.lit(NAME_ENDS))
+        )
+        return F.when(place == 0, part).when(end == 0, F.lit("")).otherwise(F.substr(part, end))
+
+    return F.when(text.rlike(CLAIM), F.array_join(F.transform(parts, after_names), " ")).otherwise(text)
 
 
 def canonical(text: Column) -> Column:
     """Lower-case words of a text, single-spaced, without copyright statements and in one spelling."""
-    words = F.replace(F.lower(text), F.lit("©"), F.lit("(c)"))
-    words = F.trim(F.regexp_replace(words, r"[^\p{L}\p{N}]+", " "))
-    words = F.trim(F.regexp_replace(words, COPYRIGHT, ""))
+    words = F.regexp_replace(F.lower(without_claims(text)), r"[^\p{L}\p{N}]+", " ")
+    words = F.trim(F.regexp_replace(words, r"\ball rights reserved\b ?", ""))
     for variant, kept in EQUIVALENT.items():
         words = F.replace(words, F.lit(variant), F.lit(kept))
     return words

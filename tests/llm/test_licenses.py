@@ -61,6 +61,37 @@ def test_line_breaks_do_not_matter(spark):
     assert missed == []
 
 
+# Made-up copyright holders and conditions, each put before the text of a licence.
+HOLDERS = [
+    "Copyright (c) 1998-2004 The Regents of the University of California, Lawrence Livermore National Laboratory and contributors",
+    "Copyright (c) 2019 Ann Example <ann@example.org>, Bob van der Example <bob@example.org>,\n  and Cy Q. Example (cy@example.org)",
+    "Copyright 2020 Example, Inc. and its affiliates.\n© 2021-present Example Labs Ltd. All Rights Reserved.",
+    "Copyright (c) 2024 " + "Example Name, " * 20_000,
+    "COPYRIGHT (C) 2024 EXAMPLE",
+]
+CONDITIONS = [
+    "Copyright notice: pay first.",
+    "Copyright (c) 2024 Acme. Commercial use and resale are forbidden.",
+    "Copyright (c) 2024 Acme\nCommercial Use Prohibited",
+    "Copyright (c) 2024 Acme. Patents Excluded.",
+    "Copyright (c) 2024 Acme, who keeps the patents",
+    "COPYRIGHT (C) 2024 ACME\nRESALE IS FORBIDDEN",
+]
+
+
+def found_after(spark, heads: list[str], name: str, text: str) -> list[bool]:
+    docs = spark.createDataFrame([(i, f"{h}\n\n{text}") for i, h in enumerate(heads)], "doc_id long, text string")
+    got = licenses.find_licenses(docs).orderBy("doc_id").collect()
+    return [r.license_ids == [name] and r.whole_text for r in got]
+
+
+def test_holders_of_any_length(spark):
+    bsd = next(t for name, t in LICENSE_TEXTS if name == "BSD-3-Clause" and "copyright holder nor" in t)
+    bsd = bsd[bsd.index("Redistribution") :]
+    assert found_after(spark, HOLDERS, "MIT", MIT) == [True] * len(HOLDERS)
+    assert found_after(spark, HOLDERS, "BSD-3-Clause", bsd) == [True] * len(HOLDERS)
+    assert found_after(spark, ["copyright (c) 2024 some example"], "MIT", MIT.lower()) == [True]
+
+
 def test_further_conditions_are_not_taken_for_a_name(spark):
-    docs = spark.createDataFrame([(1, "Copyright notice: pay first.\n" + MIT)], "doc_id long, text string")
-    assert [r.license_ids for r in licenses.find_licenses(docs).collect()] == [[]]
+    assert found_after(spark, CONDITIONS, "MIT", MIT) == [False] * len(CONDITIONS)
