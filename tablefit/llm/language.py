@@ -8,7 +8,6 @@ languages come out nearly equal is rejected.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,7 +19,6 @@ from tablefit.llm.texts import keep_rows, text_slices
 from tablefit.session import table_path
 
 UNDETERMINED = "und"
-HAS_LETTER = re.compile(r"[^\W\d_]")
 # Blanks before each piece: with them even a few words come out compressed, so short texts differ in size too.
 LEAD = b" " * 96
 
@@ -40,9 +38,12 @@ def fit_dictionaries(docs: DataFrame, texts_per_language: int = 96, excerpt: int
     """
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = rows.select("lang", "text", F.xxhash64("text").alias("hash"))
-    order = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    chosen = rows.select("lang", "hash").distinct().withColumn("n", order)
-    chosen = chosen.where(F.col("n") <= texts_per_language).drop("n")
+    # First within buckets, so that no task ranks what all of a language's tasks put forward.
+    chosen = rows.select("lang", "hash").distinct().withColumn("bucket", F.pmod("hash", F.lit(64)))
+    for group in (["lang", "bucket"], ["lang"]):
+        order = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
+        chosen = chosen.withColumn("n", order).where(F.col("n") <= texts_per_language).drop("n")
+    chosen = chosen.drop("bucket")
     room = F.greatest(F.length("text") - excerpt, F.lit(0)) + 1
     part = F.substring("text", (F.pmod("hash", room) + 1).cast("int"), F.lit(excerpt))
     sample = rows.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min(part).alias("part"))
@@ -81,7 +82,7 @@ class LanguageGuesser:
             self.coders[language] = zstandard.ZstdCompressor(dict_data=raw, compression_params=parameters)
 
     def guess(self, text: str | None) -> Guess:
-        if not text or not self.coders or not HAS_LETTER.search(text):
+        if not text or not self.coders or not any(map(str.isalpha, text)):
             return Guess(UNDETERMINED, 0.0, 0)
         data = text.lower().encode()
         pieces = [data[i : i + self.piece] for i in range(0, len(data), self.piece)]

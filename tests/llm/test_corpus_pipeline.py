@@ -51,7 +51,7 @@ def test_toxic_unclear_and_repeated_documents_go(spark, scratch_dir, corpus):
 
 def test_tokens_keep_the_place_in_the_mix(spark, scratch_dir, corpus):
     docs = spark.createDataFrame(corpus[:400], SCHEMA)
-    placed = mixing.place_rows(docs, mixing.tempered_shares(docs)).collect()
+    placed = mixing.place_rows(docs, mixing.tempered_weights(docs)).collect()
     mixed = corpus_pipeline.mix_sources(spark, docs, scratch_dir).repartition(5)  # files may come back in any order
     got = corpus_pipeline.tokenize(spark, mixed, scratch_dir).collect()
     assert [r.doc_id for r in got] == [r.doc_id for r in sorted(placed, key=lambda r: (r._slot, r._place))]

@@ -36,7 +36,7 @@ def test_new_texts(spark, dictionaries):
 
 def test_odd_rows(spark, dictionaries):
     long = " ".join(WORDS["de"]) * 30_000
-    rows = [(1, None, 0.5), (2, "", 0.5), (3, "12 -- 34", 0.5), (None, long, 0.5), (4, long, 0.5), (4, long, 0.5)]
+    rows = [(1, None, 0.5), (2, "", 0.5), (3, "12 -- 34 ½ ² ① Ⅷ", 0.5), (None, long, 0.5), (4, long, 0.5), (4, long, 0.5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score double")
     got = sorted(((r.doc_id, r.lang_pred, r.rejected) for r in language.identify(docs, dictionaries).collect()), key=str)
     assert got == [
