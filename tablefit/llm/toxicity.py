@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,22 +90,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
     return rows.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("toxic", "text")
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = 3000, n_features: int = 1024) -> ToxicityModel:
+def fit(
+    docs: DataFrame, labels: DataFrame, per_class: int = 3000, min_evidence: float = 3.0, penalty: float = 0.001
+) -> ToxicityModel:
     """Learn from labelled documents outside the held-out fold.
 
-    The sample is bounded by ``per_class`` documents of either label. The
-    n-grams kept are the ``n_features`` that tell the classes apart best by
-    their log-count ratio, weighted by how many toxic texts hold them. With
-    no toxic or no clean document the model scores every text with the share
-    of toxic labels.
+    The sample is bounded by ``per_class`` documents of either label. Every
+    n-gram that more than two of them hold is a feature if its log-count ratio
+    is at least ``min_evidence`` standard errors from zero. Both classes weigh
+    the same in the fit, however rare toxic documents are. With no toxic or no
+    clean document, or no n-gram that tells them apart, the model scores every
+    text with the share of toxic labels.
     """
     sample = labelled_sample(docs, labels, per_class).persist()
     totals = dict(sample.groupBy("toxic").count().collect())
     n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
+    share = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
+    untaught = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), math.log(share / (1 - share)))
     if not n_toxic or not n_clean:
         sample.unpersist()
-        share = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), math.log(share / (1 - share)))
+        return untaught
 
     def count(batches):
         for batch in text_slices(batches, 1):
@@ -121,25 +125,34 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 3000, n_features: i
     counts = sample.mapInArrow(count, "gram bigint, toxic bigint, clean bigint")
     counts = counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     ratio = F.log((F.col("toxic") + 1) / (n_toxic + 2)) - F.log((F.col("clean") + 1) / (n_clean + 2))
-    counts = counts.where(F.col("toxic") + F.col("clean") > 2).withColumn("ratio", ratio)
-    best = counts.orderBy(F.desc(F.abs("ratio") * F.sqrt(F.col("toxic"))), "gram").limit(n_features)
-    rows = sorted((np.int64(r.gram).astype(np.uint64), r.ratio) for r in best.select("gram", "ratio").collect())
-    grams = np.array([g for g, _ in rows], np.uint64)
-    ratios = np.array([r for _, r in rows])
+    error = F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("clean") + 1))
+    telling = (F.col("toxic") + F.col("clean") > 2) & (F.abs(ratio) >= min_evidence * error)
+    counts = counts.where(telling).select("gram", ratio.alias("ratio")).toArrow()
+    if not counts.num_rows:
+        sample.unpersist()
+        return untaught
+    grams = counts["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    grams, ratios = grams[order], counts["ratio"].to_numpy()[order]
+    shared = docs.sparkSession.sparkContext.broadcast((grams, ratios))
 
     def scale(batches):
+        grams, ratios = shared.value
         known = Vocabulary(grams)
         for batch in text_slices(batches, 1):
-            values = np.zeros((batch.num_rows, len(grams)), np.float32)
-            for row, text in zip(values, batch.column(1).to_pylist()):
-                places = known.present(text)
-                row[places] = ratios[places]
-            label = batch.column(0).cast(pa.float64())
-            yield pa.RecordBatch.from_arrays([label, pa.array(list(values), pa.list_(pa.float32()))], ["label", "x"])
-
-    examples = sample.mapInArrow(scale, "label double, x array<float>")
-    examples = examples.select("label", array_to_vector("x").alias("features")).persist()
-    fitted = LogisticRegression(regParam=0.01, standardization=False, maxIter=50).fit(examples)
+            places = [known.present(t) for t in batch.column(1).to_pylist()]
+            columns = [pa.array(places, pa.list_(pa.int32())), pa.array([ratios[p] for p in places], pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["toxic", "places", "ratios"])
+
+    n_grams = len(grams)
+    to_vector = F.udf(lambda places, ratios: Vectors.sparse(n_grams, places, ratios), VectorUDT())
+    weight = F.when(F.col("toxic") == 1, 0.5 / n_toxic).otherwise(0.5 / n_clean) * (n_toxic + n_clean)
+    examples = sample.mapInArrow(scale, "toxic int, places array<int>, ratios array<double>")
+    examples = examples.select(
+        F.col("toxic").cast("double").alias("label"), weight.alias("weight"), to_vector("places", "ratios").alias("features")
+    ).persist()
+    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=50, weightCol="weight")
+    fitted = regression.fit(examples)
     examples.unpersist()
     sample.unpersist()
     return ToxicityModel(grams, fitted.coefficients.toArray() * ratios, float(fitted.intercept))

@@ -44,6 +44,23 @@ def test_held_out_texts(tables, model):
     assert sum(got[i] == int(t) for i, t in held_out) >= 0.98 * len(held_out)
 
 
+def test_rare_insults_count_among_many_clean_documents(spark):
+    rng = random.Random(5)
+    insults = [f"{a}{b}" for a in ("zorg", "blath", "grum", "snib", "quor") for b in ("lingus", "facewit", "pherox", "nardle")]
+    rows = []
+    for i in range(3000):
+        words = rng.choices(CLEAN, k=25)
+        if i % 15 == 0:  # made-up insults, one of twenty in each of few toxic documents
+            words[rng.randrange(25)] = rng.choice(insults)
+        rows.append((i, " ".join(words), int(i % 15 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    fitted = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    got = {r.doc_id: r.predicted for r in toxicity.score_texts(docs, fitted).collect()}
+    held_out = [(i, t) for i, _, t in rows if zlib.crc32(str(i).encode()) % 3 == 1]
+    assert sum(got[i] for i, t in held_out if t) >= 0.9 * sum(t for _, t in held_out)
+    assert sum(got[i] for i, t in held_out if not t) <= 0.01 * len(held_out)
+
+
 def test_odd_rows_are_scored_and_kept_whole(spark, model):
     long = "the river garden " * 400_000
     rows = [(1, None, 9), (1, None, 9), (2, "", 9), (None, "you grumph zorgling blathface", 9), (3, long + "zorgling", 9)]
@@ -68,3 +85,6 @@ def test_no_rows_and_one_class(spark, tables, model):
     assert all(r.score == pytest.approx(0.5) for r in toxicity.score_texts(docs.limit(5), untaught).collect())
     only_clean = toxicity.fit(docs, labels.where("toxic = 0"))
     assert all(r.score < 0.1 for r in toxicity.score_texts(docs.limit(5), only_clean).collect())
+    alike = spark.range(40).selectExpr("id as doc_id", "'the river' as text", "int(id % 2) as toxic")
+    undecided = toxicity.fit(alike.drop("toxic"), alike.select("doc_id", "toxic"))
+    assert all(0.3 < r.score < 0.7 for r in toxicity.score_texts(alike, undecided).collect())
