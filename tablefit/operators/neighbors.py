@@ -1,16 +1,16 @@
 """Nearest-neighbour search and classification on Spark.
 
-Exact search sorts training rows into rings by their distance to one far point,
-the pivot. By the triangle inequality a row can't be nearer to a query than
-their pivot distances differ. So every query is first compared with its own
-ring, and the distance of its k-th neighbour there tells which other rings can
-still hold a nearer one; the rest are never compared. Rings of many rows are cut
-into blocks of at most ``block_rows``, queries likewise, and every block pair that
-is needed meets in one cogroup. Inside a task a vectorised kernel scores the
-pair and keeps only each query's k nearest, so the rows that leave a task are k
-per query and block, never all pairs. A ``row_number() <= k`` window over
-(distance, training key) then merges the blocks. Memory per task is bounded by
-the block size whatever the table size.
+Exact search sorts training rows into cells, boxes in the few directions in
+which the rows vary most. A query is first compared with its own cell alone; the
+distance of its k-th neighbour there tells which other cells can hold a nearer row,
+as no row is nearer than its box. Only these cells are compared, so that the work
+follows the number of rows wherever a few directions tell most rows apart. Where
+they don't, every query is compared with all rows, in blocks.
+
+Every comparison is a cogroup of a cell's training rows with the queries that need
+them; both are cut so that neither a large cell nor one that many queries need
+lands in one task. A vectorised kernel keeps each query's k nearest rows, as one
+list per query and cell, and one aggregation merges the lists.
 
 Approximate search (``approx_neighbours``) probes only the few k-means
 cells of the training rows nearest to each query, with the same kernel,
@@ -26,19 +26,25 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_BLOCK_ROWS = 65_536
-# Smaller rings save comparisons, but on small tables these cost less than a second pass.
-DEFAULT_RING_ROWS = 16_384
-MOST_RINGS = 1_000
-MOST_PARTITIONS = 20_000
-PIVOT_SPREADS = 50.0
+# Smaller cells save comparisons, but on small tables these cost less than another pass.
+DEFAULT_CELL_ROWS = 4_096
+SMALL_TABLE = 16
+MOST_CELLS = 4_096
+MOST_PARTITIONS = 2_000
+# Cells are bounded in this many directions, and laid out by this many training rows.
+DIRECTIONS = 6
+LAYOUT_ROWS = 50_000
 # Distances a task holds at once; a block pair is scored in slices of its queries.
 SLICE_DISTANCES = 4_000_000
 
@@ -63,123 +69,216 @@ def ordered_squared_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return acc
 
 
-def _top_k_block(q_keys, q_vecs, t_keys, t_vecs, k):
-    """Each query's k nearest of one training block: (query index, train index, d2).
-
-    Candidates come from the matrix-product form of the squared distance;
-    everything within a rounding margin of the k-th candidate is re-scored
-    exactly as a sum of squared differences, and the k best by (exact d2,
-    training key) are kept.
-    """
-    nq, nt = q_vecs.shape[0], t_vecs.shape[0]
-    if nq == 0 or nt == 0:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    step = max(1, SLICE_DISTANCES // nt)
-    if nq > step:
-        parts = []
-        for start in range(0, nq, step):
-            rows = slice(start, start + step)
-            qi, ti, d2 = _top_k_block(q_keys[rows], q_vecs[rows], t_keys, t_vecs, k)
-            parts.append((qi + start, ti, d2))
-        return tuple(np.concatenate(column) for column in zip(*parts))
-    kk = min(k, nt)
-    qn = np.einsum("ij,ij->i", q_vecs, q_vecs)
-    tn = np.einsum("ij,ij->i", t_vecs, t_vecs)
-    approx = qn[:, None] + tn[None, :] - 2.0 * (q_vecs @ t_vecs.T)
-    kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-    margin = 1e-9 * (qn + tn.max()) + 1e-12
-    qi, ti = np.nonzero(approx <= (kth + margin)[:, None])
-    exact = ordered_squared_distance(q_vecs[qi], t_vecs[ti])
-    order = np.lexsort((t_keys[ti], exact, qi))
-    qi, ti, exact = qi[order], ti[order], exact[order]
-    # Position of each candidate within its query's sorted run.
-    starts = np.searchsorted(qi, qi, side="left")
-    keep = (np.arange(qi.size) - starts) < kk
-    return qi[keep], ti[keep], exact[keep]
-
-
-def _kernel(k: int, qkey: str, tkey: str, qlabel: str | None, tlabel: str):
-    def run(_, q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
-        cols = ["q_key", "t_key", "t_label", "d2"] + (["q_label"] if qlabel else [])
-        if q.empty or t.empty:
-            return pd.DataFrame(
-                {c: pd.Series([], dtype="float64" if c == "d2" else object) for c in cols}
-            )
-        t = t.sort_values(tkey, kind="stable")
-        qv = np.stack(q["q_vec"].to_numpy()).astype(np.float64, copy=False)
-        tv = np.stack(t["t_vec"].to_numpy()).astype(np.float64, copy=False)
-        q_keys = q[qkey].to_numpy()
-        t_keys = t[tkey].to_numpy()
-        qi, ti, d2 = _top_k_block(q_keys, qv, t_keys, tv, k)
-        out = {
-            "q_key": q_keys[qi],
-            "t_key": t_keys[ti],
-            "t_label": t[tlabel].to_numpy()[ti],
-            "d2": d2,
-        }
-        if qlabel:
-            out["q_label"] = q[qlabel].to_numpy()[qi]
-        return pd.DataFrame(out)
-
-    return run
+def _squared_distances(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All squared distances between two sets of rows by a matrix product, and a bound on each row's rounding."""
+    an, bn = np.einsum("ij,ij->i", a, a), np.einsum("ij,ij->i", b, b)
+    return an[:, None] + bn[None, :] - 2.0 * (a @ b.T), 1e-9 * (an + bn.max()) + 1e-12
 
 
-def _neighbour_schema(qkey_t, tkey_t, tlabel_t, qlabel_t) -> T.StructType:
-    fields = [
-        T.StructField("q_key", qkey_t),
-        T.StructField("t_key", tkey_t),
-        T.StructField("t_label", tlabel_t),
-        T.StructField("d2", T.DoubleType()),
-    ]
-    if qlabel_t is not None:
-        fields.append(T.StructField("q_label", qlabel_t))
-    return T.StructType(fields)
-
-
-def _block_count(rows: int, block_rows: int) -> int:
-    return max(1, math.ceil(rows / block_rows))
+def _slices(queries: int, rows: int):
+    step = max(1, SLICE_DISTANCES // max(1, rows))
+    return [slice(start, start + step) for start in range(0, queries, step)]
 
 
-def _merge_top_k(cands: DataFrame, k: int) -> DataFrame:
-    """Keep each query's k best candidates by (d2, training key), with their rank."""
-    w = Window.partitionBy("q_key").orderBy(F.col("d2").asc(), F.col("t_key").asc())
-    return cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+def _top_k_block(q_vecs, limits, t_vecs, k):
+    """Each query's k nearest of one block of training rows in key order: (query index, train index, d2).
 
+    Candidates come from the matrix-product form of the squared distance.
+    Everything within a rounding margin of the k-th candidate, or of the
+    squared distance in ``limits`` that no neighbour exceeds, is re-scored
+    exactly as a sum of squared differences.
+    """
+    kk = min(k, len(t_vecs))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for rows in _slices(len(q_vecs), len(t_vecs)) if kk else []:
+        approx, margin = _squared_distances(q_vecs[rows], t_vecs)
+        bound = limits[rows].copy()
+        far = np.isinf(bound)
+        if far.any():
+            bound[far] = np.partition(approx[far], kk - 1, axis=1)[:, kk - 1]
+        qi, ti = np.nonzero(approx <= (bound + margin)[:, None])
+        exact = ordered_squared_distance(q_vecs[rows][qi], t_vecs[ti])
+        order = np.lexsort((ti, exact, qi))
+        qi, ti, exact = qi[order], ti[order], exact[order]
+        # Position of each candidate within its query's sorted run.
+        keep = (np.arange(qi.size) - np.searchsorted(qi, qi, side="left")) < kk
+        found.append((qi[keep] + rows.start, ti[keep], exact[keep]))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """An Arrow column of equally long lists as a matrix."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+    return flat.reshape(len(vectors), -1) if len(vectors) else np.zeros((0, 0))
+
+
+def _kernel(k: int, schema: pa.Schema):
+    """A cogroup function: a list of each query's k nearest training rows, for queries that have any."""
+    near = schema.field("near").type
+
+    def run(q: pa.Table, t: pa.Table) -> pa.Table:
+        t = t.take(pc.sort_indices(t, [("t_id", "ascending")], null_placement="at_start"))
+        empty = not (len(q) and len(t))
+        none = np.zeros(0, np.int64)
+        limits = q["limit"].to_numpy()
+        qi, ti, d2 = (none, none, np.zeros(0)) if empty else _top_k_block(_matrix(q["q_vec"]), limits, _matrix(t["t_vec"]), k)
+        rows, starts = np.unique(qi, return_index=True)
+        items = [pa.array(d2), *(t[c].combine_chunks().take(pa.array(ti)) for c in ("t_id", "t_lab"))]
+        items = pa.StructArray.from_arrays([i.cast(f.type) for i, f in zip(items, near.value_type)], fields=list(near.value_type))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(qi)), pa.int32()), items)
+        columns = [q[c].take(pa.array(rows)) for c in ("q_id", "q_lab") if c in q.column_names]
+        return pa.Table.from_arrays([*columns, lists.cast(near)], schema=schema)
 
-def _pivot(rows: DataFrame) -> list[float]:
-    """A point far from all rows, in the direction in which they vary most."""
-    first = rows.select(F.size("t_vec")).first()
-    width = first[0] if first else 0
-    columns = [F.col("t_vec")[i] for i in range(width)]
-    found = rows.agg(*[F.avg(c) for c in columns], *[F.stddev_pop(c) for c in columns]).first() if width else []
-    return [found[i] - PIVOT_SPREADS * found[width + i] for i in range(width)]
+    return run
 
 
-def _compare(queries: DataFrame, train: DataFrame, kernel, schema: T.StructType, q_rows: int, t_rows: int) -> DataFrame:
-    """The kernel's candidates for every query (``q_ring``) and the training rows of that ring (``t_ring``).
+def _compare(queries: DataFrame, train: DataFrame, k: int, q_rows: int) -> DataFrame:
+    """The k nearest training rows of every query among those of the same ``unit``, as a list ``near``.
 
-    Both sides of a ring are cut into blocks by a hash of the key, and each
-    block, of ``q_rows`` and ``t_rows``, is copied once for every block on the other side.
+    A query may be there for several units. The queries of a unit are dealt
+    over groups of about ``q_rows``, each with a copy of its training rows.
     """
+    from pyspark.sql.pandas.types import to_arrow_schema
 
-    def sizes_of(rows: DataFrame, side: str, most: int) -> DataFrame:
-        blocks = F.ceil(F.col("count") / most).cast("int").alias(f"{side}_blocks")
-        return rows.groupBy(f"{side}_ring").count().select(F.col(f"{side}_ring").alias("ring"), blocks)
-
-    q_sizes, t_sizes = sizes_of(queries, "q", q_rows), sizes_of(train, "t", t_rows)
-    sizes = q_sizes.join(t_sizes, "ring").checkpoint()
-    pairs = sizes.agg(F.sum(F.col("q_blocks") * F.col("t_blocks"))).first()[0] or 1
-    # More partitions than pairs, so that hashing seldom puts two pairs into one task.
-    parts = min(4 * pairs, MOST_PARTITIONS)
-
-    def copies(rows: DataFrame, ring: str, key: str, own: str, other: str) -> DataFrame:
-        rows = rows.join(sizes.withColumnRenamed("ring", f"{own}_of"), F.col(ring) == F.col(f"{own}_of"))
-        rows = rows.withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}_blocks")).cast("int"))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-        return rows.drop("q_blocks", "t_blocks", ring).repartition(parts, f"{own}_of", "q", "t")
-
-    q = copies(queries, "q_ring", "q_id", "q", "t").groupBy("q_of", "q", "t")
-    return q.cogroup(copies(train, "t_ring", "t_id", "t", "q").groupBy("t_of", "q", "t")).applyInPandas(kernel, schema)
+    names = ["q_id", "q_lab"] if "q_lab" in queries.columns else ["q_id"]
+    item = T.StructType([T.StructField("d2", T.DoubleType()), *(T.StructField(n, train.schema[c].dataType) for n, c in (("t_key", "t_id"), ("t_label", "t_lab")))])
+    schema = T.StructType(
+        [*(T.StructField(n.replace("id", "key").replace("lab", "label"), queries.schema[n].dataType) for n in names), T.StructField("near", T.ArrayType(item))]
+    )
+    pieces = queries.groupBy("unit").agg(F.ceil(F.count(F.lit(1)) / q_rows).cast("int").alias("pieces")).checkpoint()
+    groups = pieces.agg(F.sum("pieces")).first()[0] or 1
+    # Hashing puts several groups into a task; more tasks than groups keep that rare while they are few.
+    parts = min(4 * groups, MOST_PARTITIONS)
+    pieces = F.broadcast(pieces)
+    q = queries.join(pieces, "unit").withColumn("piece", F.pmod(F.xxhash64("q_id"), F.col("pieces")).cast("int"))
+    t = train.join(pieces, "unit").withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    q, t = (side.drop("pieces").repartition(parts, "unit", "piece").groupBy("unit", "piece") for side in (q, t))
+    return q.cogroup(t).applyInArrow(_kernel(k, to_arrow_schema(schema)), schema)
+
+
+def _merged(lists: DataFrame, k: int) -> DataFrame:
+    """One row per neighbour: each query's k best of all its lists by (d2, training key), with their rank."""
+    keys = [c for c in ("q_key", "q_label") if c in lists.columns]
+    best = F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k)
+    rows = lists.groupBy(*keys).agg(best.alias("near")).select(*keys, F.posexplode("near").alias("rank", "n"))
+    return rows.select("q_key", "n.t_key", "n.t_label", "n.d2", *keys[1:], (F.col("rank") + 1).alias("rank"))
+
+
+@dataclass
+class Cells:
+    """Boxes of training rows along a few directions, found by halving a sample of them again and again."""
+
+    centre: np.ndarray
+    directions: np.ndarray
+    axes: np.ndarray
+    cuts: np.ndarray
+    low: np.ndarray | None = None
+    high: np.ndarray | None = None
+
+    @classmethod
+    def lay_out(cls, sample: np.ndarray, halvings: int) -> Cells:
+        centre = sample.mean(axis=0)
+        _, directions = np.linalg.eigh((sample - centre).T @ (sample - centre))
+        directions = directions[:, ::-1][:, :DIRECTIONS]
+        axes, cuts = np.zeros(2**halvings - 1, np.int64), np.zeros(2**halvings - 1)
+        parts = [(sample - centre) @ directions]
+        for node in range(len(axes)):
+            part = parts[node]
+            if len(part):
+                axes[node] = np.argmax(np.ptp(np.quantile(part, [0.1, 0.9], axis=0), axis=0))
+                cuts[node] = np.median(part[:, axes[node]])
+            right = part[:, axes[node]] > cuts[node]
+            parts += [part[~right], part[right]]
+        return cls(centre, directions, axes, cuts)
+
+    def places(self, vectors: np.ndarray) -> np.ndarray:
+        return (vectors - self.centre) @ self.directions
+
+    def home(self, places: np.ndarray) -> np.ndarray:
+        """The cell of every row."""
+        node, rows = np.zeros(len(places), np.int64), np.arange(len(places))
+        while len(node) and node[0] < len(self.axes):
+            node = 2 * node + 1 + (places[rows, self.axes[node]] > self.cuts[node])
+        return node - len(self.axes)
+
+    def within(self, places: np.ndarray, reach: np.ndarray) -> pa.ListArray:
+        """For every row, the cells that may hold a training row no farther than ``reach``."""
+        around = np.maximum(self.low - places.max(axis=0), places.min(axis=0) - self.high)
+        close = np.flatnonzero(np.sqrt((np.maximum(around, 0.0) ** 2).sum(axis=1)) <= reach.max())
+        gap = np.zeros((len(places), len(close)))
+        for i in range(places.shape[1]):
+            x = places[:, i, None]
+            gap += np.maximum(np.maximum(self.low[close, i] - x, x - self.high[close, i]), 0.0) ** 2
+        rows, found = np.nonzero(gap <= (reach**2)[:, None])
+        ends = np.searchsorted(rows, np.arange(len(places) + 1))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(close[found], pa.int32()))
+
+
+def _in_cells(rows: DataFrame, vector: str, cells: Cells, bounds: bool = False) -> DataFrame:
+    """Adds each row's ``cell``; with ``bounds``, returns the count and the box of every cell instead."""
+
+    def add(batches):
+        for batch in batches:
+            home = cells.home(cells.places(_matrix(batch.column(vector))))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home, pa.int32())], [*batch.schema.names, "cell"])
+
+    def measure(batches):
+        for batch in batches:
+            places = cells.places(_matrix(batch.column(vector)))
+            home = cells.home(places)
+            order = np.argsort(home, kind="stable")
+            found, starts, n = np.unique(home[order], return_index=True, return_counts=True)
+            if len(found):
+                low, high = (pa.array(list(f.reduceat(places[order], starts)), pa.list_(pa.float64())) for f in (np.minimum, np.maximum))
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(n), low, high], ["cell", "n", "low", "high"])
+
+    if not bounds:
+        return rows.mapInArrow(add, T.StructType([*rows.schema.fields, T.StructField("cell", T.IntegerType())]))
+    found = rows.select(vector).mapInArrow(measure, "cell int, n bigint, low array<double>, high array<double>")
+    width = range(cells.directions.shape[1])
+    low, high = (F.array(*[f(F.col(c)[i]) for i in width]).alias(c) for f, c in ((F.min, "low"), (F.max, "high")))
+    return found.groupBy("cell").agg(F.sum("n").alias("n"), low, high)
+
+
+def _with_reach(q: DataFrame, t: DataFrame, cells: Cells, k: int, q_rows: int, block_rows: int, sizes: dict[int, int]) -> DataFrame:
+    """Adds to every query a ``limit`` on the squared distance of its neighbours, and the ``cells`` within it.
+
+    The limit is the distance of the k-th row in the query's own cell, or in a part of a large one.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    schema = T.StructType([*q.schema.fields, T.StructField("limit", T.DoubleType()), T.StructField("cells", T.ArrayType(T.IntegerType()))])
+    form, names = to_arrow_schema(schema), q.columns
+
+    def run(own: pa.Table, rows: pa.Table) -> pa.Table:
+        own = own.select(names)
+        if not len(own):
+            return form.empty_table()
+        vectors, others = _matrix(own["q_vec"]), _matrix(rows["t_vec"])
+        limits = np.full(len(vectors), np.inf)
+        if len(others) >= k:
+            for part in _slices(len(vectors), len(others)):
+                approx, margin = _squared_distances(vectors[part], others)
+                limits[part] = np.maximum(np.partition(approx, k - 1, axis=1)[:, k - 1], 0.0) + 2 * margin
+        # Places along the directions are rounded too.
+        reach = np.sqrt(limits) + 1e-9 * np.abs(vectors).max(axis=1)
+        places = cells.places(vectors)
+        found = pa.chunked_array([cells.within(places[part], reach[part]) for part in _slices(len(places), len(cells.low))])
+        return pa.Table.from_arrays([*own.columns, pa.array(limits), found], schema=form)
+
+    thin = F.pmod(F.xxhash64("t_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20)
+    shares = t.sparkSession.createDataFrame([(c, min(1.0, block_rows / n)) for c, n in sizes.items()], "cell int, share double")
+    t = t.join(F.broadcast(shares), "cell").where(thin).select("cell", "t_vec")
+    homes = _in_cells(q, "q_vec", cells)
+    pieces = homes.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / q_rows).cast("int").alias("pieces")).checkpoint()
+    parts = min(4 * (pieces.agg(F.sum("pieces")).first()[0] or 1), MOST_PARTITIONS)
+    pieces = F.broadcast(pieces)
+    homes = homes.join(pieces, "cell").withColumn("piece", F.pmod(F.xxhash64("q_id"), F.col("pieces")).cast("int"))
+    t = t.join(pieces, "cell").withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    homes, t = (side.drop("pieces").repartition(parts, "cell", "piece").groupBy("cell", "piece") for side in (homes, t))
+    return homes.cogroup(t).applyInArrow(run, schema)
 
 
 def exact_neighbours(
@@ -192,13 +291,14 @@ def exact_neighbours(
     query_label: str | None = None,
     k: int = 5,
     block_rows: int = DEFAULT_BLOCK_ROWS,
-    ring_rows: int = DEFAULT_RING_ROWS,
+    ring_rows: int | None = None,
 ) -> DataFrame:
     """The k nearest training rows of every query row.
 
     Returns ``(q_key, t_key, t_label, d2, rank[, q_label])`` with rank 1..k;
     a query gets fewer than k rows only when there are fewer training rows.
-    ``ring_rows`` is about how many training rows a ring holds.
+    ``ring_rows`` is about how many training rows a cell holds; by default,
+    small tables are one cell.
     """
     t = train.select(
         F.col(train_key).alias("t_id"), F.col(train_label).alias("t_lab"), as_vector(features).alias("t_vec")
@@ -207,46 +307,52 @@ def exact_neighbours(
     if query_label:
         qcols.append(F.col(query_label).alias("q_lab"))
     q = queries.select(*qcols)
-    schema = _neighbour_schema(
-        q.schema["q_id"].dataType,
-        t.schema["t_id"].dataType,
-        t.schema["t_lab"].dataType,
-        q.schema["q_lab"].dataType if query_label else None,
-    )
-    kernel = _kernel(k, "q_id", "t_id", "q_lab" if query_label else None, "t_lab")
 
+    n_train, n_queries = t.count(), q.count()
     # Queries are cut further only until every core has a block.
-    q_rows = max(1, min(block_rows, math.ceil(q.count() / train.sparkSession.sparkContext.defaultParallelism)))
-    rings = min(MOST_RINGS, max(1, t.count() // ring_rows))
-    if rings == 1:
-        one = F.lit(0)
-        return _merge_top_k(
-            _compare(q.withColumn("q_ring", one), t.withColumn("t_ring", one), kernel, schema, q_rows, block_rows), k
-        )
-
-    point = F.array(*[F.lit(x) for x in _pivot(t)]).cast("array<double>")
-
-    def away(vector: str) -> Column:
-        squares = F.zip_with(F.col(vector), point, lambda a, b: (a - b) * (a - b))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-
-    t, q = t.withColumn("away", away("t_vec")), q.withColumn("away", away("q_vec"))
-    cuts = t.agg(F.percentile_approx("away", [i / rings for i in range(1, rings)], 100 * rings)).first()[0]
-    cuts = F.array(*[F.lit(c) for c in sorted(set(cuts or []))]).cast("array<double>")
-
-    def ring(distance: Column) -> Column:
-        return F.size(F.filter(cuts, lambda cut: cut <= distance))
-
-    t = t.select("t_id", "t_lab", "t_vec", ring(F.col("away")).alias("t_ring"))
-    near = _compare(q.withColumn("q_ring", ring(F.col("away"))).drop("away"), t, kernel, schema, q_rows, block_rows)
-    near = _merge_top_k(near, k).drop("rank").checkpoint()
-    reach = near.groupBy("q_key").agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.max("d2")).alias("reach"))
-    far = q.join(reach, F.col("q_id") == F.col("q_key"), "left")
-    # Distances from the far pivot are rounded, so the reach gets a margin.
-    reach = F.when(F.col("n") == k, F.col("reach") * (1 + 1e-9) + F.col("away") * 1e-9).otherwise(float("inf"))
-    others = F.sequence(ring(F.col("away") - reach), ring(F.col("away") + reach))
-    far = far.withColumn("q_ring", F.explode(F.array_remove(others, ring(F.col("away"))))).select(*q.drop("away").columns, "q_ring")
-    return _merge_top_k(near.union(_compare(far, t, kernel, schema, q_rows, block_rows)), k)
+    q_rows = max(1, min(block_rows, math.ceil(n_queries / train.sparkSession.sparkContext.defaultParallelism)))
+    if n_train > (ring_rows or SMALL_TABLE * DEFAULT_CELL_ROWS) and n_queries:
+        halvings = math.ceil(math.log2(min(MOST_CELLS, n_train / (ring_rows or DEFAULT_CELL_ROWS))))
+        sample = t.where(F.pmod(F.xxhash64("t_id"), F.lit(n_train)) < LAYOUT_ROWS).select("t_vec").limit(2 * LAYOUT_ROWS)
+        sample = _matrix(sample.toArrow()["t_vec"])
+        if len(sample):
+            cells = Cells.lay_out(sample, halvings)
+            boxes = _in_cells(t, "t_vec", cells, bounds=True).collect()
+            cells.low, cells.high = np.full((2**halvings, cells.directions.shape[1]), np.inf), np.full((2**halvings, cells.directions.shape[1]), -np.inf)
+            for box in boxes:
+                cells.low[box.cell], cells.high[box.cell] = box.low, box.high
+            sizes = {box.cell: box.n for box in boxes}
+            t_cells = _in_cells(t, "t_vec", cells)
+            near = _with_reach(q, t_cells, cells, k, q_rows, block_rows, sizes).checkpoint()
+            table = t.sparkSession.createDataFrame([(c, math.ceil(n / block_rows)) for c, n in sizes.items()], "cell int, blocks int")
+            table = F.broadcast(table)
+            visits = near.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect()
+            if sum(v["count"] * sizes.get(v.cell, 0) for v in visits) <= n_train * n_queries / 2:
+                return _merged(_compare(_visits(near, table), _blocks(t_cells, table), k, q_rows), k)
+    blocks = _block_count(n_train, block_rows)
+    t = t.withColumn("unit", F.pmod(F.xxhash64("t_id"), F.lit(blocks)).cast("bigint"))
+    q = q.withColumn("limit", F.lit(float("inf"))).withColumn("unit", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")))
+    return _merged(_compare(q, t, k, q_rows), k)
+
+
+def _block_count(rows: int, block_rows: int) -> int:
+    return max(1, math.ceil(rows / block_rows))
+
+
+MOST_BLOCKS = 1 << 20
+
+
+def _blocks(train: DataFrame, table: DataFrame) -> DataFrame:
+    """Training rows with the ``unit`` that each belongs to: its ``cell``, or one of a large cell's blocks."""
+    block = F.pmod(F.xxhash64("t_id"), F.col("blocks"))
+    return train.join(table, "cell").withColumn("unit", F.col("cell") * F.lit(MOST_BLOCKS).cast("bigint") + block).drop("cell", "blocks")
+
+
+def _visits(queries: DataFrame, table: DataFrame) -> DataFrame:
+    """Every query once for each unit of its ``cells``."""
+    rows = queries.withColumn("cell", F.explode("cells")).drop("cells").join(table, "cell")
+    block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return rows.withColumn("block", block).withColumn("unit", F.col("cell") * F.lit(MOST_BLOCKS).cast("bigint") + F.col("block")).drop("cell", "blocks", "block")
 
 
 def vote(neighbours: DataFrame) -> DataFrame:
@@ -264,14 +370,44 @@ def vote(neighbours: DataFrame) -> DataFrame:
     return best.select(*keys, *extra, F.col("best.label").alias("predicted"))
 
 
+def _votes_by_k(max_k: int):
+    """A function from lists of labels, nearest first, to the majority labels of the first 1, 2, ... ``max_k``."""
+
+    def votes(labels: pa.Array) -> pa.Array:
+        coded = labels.flatten().dictionary_encode(null_encoding="encode")
+        order = pc.sort_indices(coded.dictionary, null_placement="at_start").to_numpy()
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        codes = place[coded.indices.to_numpy()]
+        sizes = pc.list_value_length(labels).to_numpy()
+        rows = np.repeat(np.arange(len(labels)), sizes)
+        ranks = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        best, most = np.zeros((len(labels), max_k), np.int64), np.zeros((len(labels), max_k), np.int64)
+        for code in range(len(order)):
+            counts = np.zeros((len(labels), max_k), np.int64)
+            mine = codes == code
+            np.add.at(counts, (rows[mine], ranks[mine]), 1)
+            counts = counts.cumsum(axis=1)
+            best[counts > most] = code
+            most = np.maximum(most, counts)
+        ends = pa.array(np.arange(len(labels) + 1) * max_k, pa.int32())
+        return pa.ListArray.from_arrays(ends, coded.dictionary.take(pa.array(order[best.ravel()])))
+
+    return votes
+
+
 def sweep_votes(neighbours: DataFrame, max_k: int) -> DataFrame:
-    """Predicted label of every query for every k from 1 to ``max_k``.
+    """Predicted label of every query for every k from 1 to ``max_k``, ties to the smaller label.
 
     A neighbour of rank r votes in every k >= r, so one search at the largest
     k serves the whole sweep.
     """
-    per_k = neighbours.withColumn("k", F.explode(F.sequence(F.col("rank"), F.lit(max_k)))).drop("rank")
-    return vote(per_k)
+    keys = ["q_key", "q_label"] if "q_label" in neighbours.columns else ["q_key"]
+    ranked = F.array_sort(F.collect_list(F.struct("rank", "t_label")))
+    labels = neighbours.where(F.col("rank") <= max_k).groupBy(*keys).agg(F.transform(ranked, lambda n: n["t_label"]).alias("labels"))
+    votes = F.arrow_udf(_votes_by_k(max_k), T.ArrayType(neighbours.schema["t_label"].dataType))
+    rows = labels.select(*keys, F.posexplode(votes("labels")).alias("k", "predicted"))
+    return rows.withColumn("k", F.col("k") + 1)
 
 
 def classify(
@@ -377,36 +513,12 @@ def approx_neighbours(
             needed = exact.join(order, "q_key").join(homes, "t_key").agg(F.percentile(place, F.lit(recall))).first()[0]
             probes = math.ceil(needed or 1)
         probes = min(probes, cells)
-        sizes = t_cell.groupBy("cell").count()
-        # Blocks per cell: a cell larger than block_rows is split so no task
-        # holds more than one block of training rows. One row per cell.
-        blocks = sizes.select(
-            "cell", F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(block_rows))).cast("int").alias("nblocks")
-        )
-        t_blk = t_cell.join(F.broadcast(blocks), "cell").withColumn(
-            "blk", F.pmod(F.xxhash64("t_id"), F.col("nblocks")).cast("int")
-        )
-        q_cells = q.withColumn("cell", F.explode(nearest_cells(F.col("q_vec"), F.lit(probes))))
-        q_blk = q_cells.join(F.broadcast(blocks), "cell").withColumn(
-            "blk", F.explode(F.sequence(F.lit(0), (F.col("nblocks") - 1).cast("int")))
-        )
-        schema = _neighbour_schema(
-            q.schema["q_id"].dataType,
-            t.schema["t_id"].dataType,
-            t.schema["t_lab"].dataType,
-            q.schema["q_lab"].dataType if query_label else None,
-        )
-        kernel = _kernel(k, "q_id", "t_id", "q_lab" if query_label else None, "t_lab")
-        parts = max(
-            2 * spark.sparkContext.defaultParallelism, _block_count(n_train + probes * q.count(), block_rows)
-        )
-        cands = (
-            q_blk.repartition(parts, "cell", "blk")
-            .groupBy("cell", "blk")
-            .cogroup(t_blk.drop("nblocks").repartition(parts, "cell", "blk").groupBy("cell", "blk"))
-            .applyInPandas(kernel, schema)
-        )
-        found = _merge_top_k(cands, k).persist()
+        # A large cell is cut into blocks of training rows, and its queries are dealt over several tasks.
+        blocks = F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks")
+        table = F.broadcast(t_cell.groupBy("cell").agg(blocks))
+        probing = q.withColumn("limit", F.lit(float("inf"))).withColumn("cells", nearest_cells(F.col("q_vec"), F.lit(probes)))
+        q_rows = max(1, min(block_rows, math.ceil(probes * q.count() / spark.sparkContext.defaultParallelism)))
+        found = _merged(_compare(_visits(probing, table), _blocks(t_cell, table), k, q_rows), k).persist()
         cached.append(found)
         # Queries with fewer than k candidates in their probed cells get an exact search.
         enough = found.groupBy("q_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k).select("q_key")

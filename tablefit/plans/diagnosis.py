@@ -7,6 +7,7 @@ are ranked by distance, then id, and a tied vote goes to the smaller class.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
@@ -104,11 +105,7 @@ def diagnosis_knn_sweep(
     split = _persisted_split(spark, data_dir)
     try:
         train = split.where(~F.col("is_test"))
-        # The search is the expensive, quadratic step: checkpoint its result to
-        # the shared folder so a lost executor does not repeat it.
-        nb = exact_neighbours(
-            train, split, DIAGNOSIS_FEATURES, "id", "diagnosis", "id", "diagnosis", max_k
-        ).checkpoint()
+        nb = exact_neighbours(train, split, DIAGNOSIS_FEATURES, "id", "diagnosis", "id", "diagnosis", max_k)
         votes = sweep_votes(nb, max_k)
         flags = split.select(F.col("id").alias("q_key"), "is_test")
         acc = (
@@ -138,8 +135,14 @@ def diagnosis_knn_best_k(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def held_out_neighbours(spark: SparkSession, data_dir: str, k: int, recall: float | None = None) -> DataFrame:
-    """The k nearest training samples of every held-out sample.
+def held_out_neighbours(
+    spark: SparkSession,
+    data_dir: str,
+    k: int,
+    recall: float | None = None,
+    summary: Callable[[DataFrame], DataFrame] = lambda found: found,
+) -> DataFrame:
+    """The k nearest training samples of every held-out sample, or a ``summary`` of them.
 
     Exact, or the share ``recall`` of them, from the nearest k-means cells. The result is
     checkpointed: the search is the expensive step, and a lost executor must
@@ -150,16 +153,16 @@ def held_out_neighbours(spark: SparkSession, data_dir: str, k: int, recall: floa
         sides = split.where(~F.col("is_test")), split.where(F.col("is_test"))
         names = (DIAGNOSIS_FEATURES, "id", "diagnosis", "id", "diagnosis", k)
         if recall:
-            return approx_neighbours(*sides, *names, recall=recall)
-        return exact_neighbours(*sides, *names).checkpoint()
+            return summary(approx_neighbours(*sides, *names, recall=recall))
+        return summary(exact_neighbours(*sides, *names)).checkpoint()
     finally:
         split.unpersist()
 
 
 def diagnosis_knn_predict(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each held-out sample's majority diagnosis among its k nearest training samples."""
-    nb = held_out_neighbours(spark, data_dir, k)
-    return vote(nb).select(F.col("q_key").alias("id"), F.col("q_label").alias("diagnosis"), "predicted")
+    votes = held_out_neighbours(spark, data_dir, k, summary=vote)
+    return votes.select(F.col("q_key").alias("id"), F.col("q_label").alias("diagnosis"), "predicted")
 
 
 def diagnosis_knn_cutoffs(spark: SparkSession, data_dir: str, k: int = MAX_K) -> DataFrame:
@@ -169,8 +172,8 @@ def diagnosis_knn_cutoffs(spark: SparkSession, data_dir: str, k: int = MAX_K) ->
     nearest training samples are. One row per cutoff from 1 to k, all from a
     single aggregation over the samples' votes.
     """
-    malignant = F.count_if(F.col("t_label") == "M")
-    votes = held_out_neighbours(spark, data_dir, k).groupBy("q_key", "q_label").agg(malignant.alias("votes"))
+    malignant = F.count_if(F.col("t_label") == "M").alias("votes")
+    votes = held_out_neighbours(spark, data_dir, k, summary=lambda found: found.groupBy("q_key", "q_label").agg(malignant))
     ill = F.col("q_label").eqNullSafe("M")
     row = votes.agg(
         F.count_if(ill).alias("ill"),

@@ -134,3 +134,30 @@ def test_knn_sweep_at_smallest_scale(spark, small_dir):
         te = np.mean([v for q, v in ok.items() if is_test[q]])
         assert got[k]["train_accuracy"] == pytest.approx(tr)
         assert got[k]["test_accuracy"] == pytest.approx(te)
+
+
+def test_few_cells_can_hold_a_nearer_row():
+    from tablefit.operators.neighbors import Cells
+
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(4000, 12)) * ([100.0, 30.0, 10.0] + [0.5] * 9)
+    cells = Cells.lay_out(rows[:1000], 6)
+    places = cells.places(rows)
+    home = cells.home(places)
+    cells.low = np.array([places[home == c].min(axis=0) for c in range(64)])
+    cells.high = np.array([places[home == c].max(axis=0) for c in range(64)])
+    distances = np.sqrt(((rows[:200, None] - rows[None]) ** 2).sum(axis=2))
+    reach = np.sort(distances, axis=1)[:, 4] + 1e-9
+    found = cells.within(places[:200], reach).to_pylist()
+    for near, visited in zip(np.argsort(distances, axis=1)[:, :5], found):
+        assert set(home[near]) <= set(visited)
+    assert np.mean([len(visited) for visited in found]) < 16
+
+
+def test_votes_by_k_give_ties_to_the_smaller_label():
+    import pyarrow as pa
+
+    from tablefit.operators.neighbors import _votes_by_k
+
+    found = _votes_by_k(4)(pa.array([["M", "B", "M", "B"], ["B"], ["M", "M", "B"]]))
+    assert found.to_pylist() == [["M", "B", "M", "B"], ["B"] * 4, ["M"] * 4]
