@@ -14,6 +14,7 @@ from tablefit.operators.frames import (
     drop_repeats,
     exclude_values,
     filter_below,
+    in_short_parts,
     preview,
     rename_by_position,
     select_by_type,
@@ -88,3 +89,10 @@ def test_metrics_and_shapes(spark, people):
     assert (shape["rows"], shape["columns"]) == (6, 4)
     est = {r["column"]: r["approx_distinct"] for r in approx_distinct(people, ["cat"]).collect()}
     assert est == {"cat": 3}
+
+
+def test_long_parts_are_cut_before_caching(spark):
+    rows = spark.range(1000).coalesce(1)
+    cut = in_short_parts(rows, "id", most=100)
+    assert cut.rdd.getNumPartitions() == 10 and cut.count() == 1000
+    assert in_short_parts(rows, "id", most=1000) is rows
