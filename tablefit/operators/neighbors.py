@@ -3,9 +3,10 @@
 Exact search sorts training rows into cells, boxes in the few directions in
 which the rows vary most. A query is first compared with its own cell alone; the
 distance of its k-th neighbour there tells which other cells can hold a nearer row,
-as no row is nearer than its box. Only these cells are compared, so that the work
-follows the number of rows wherever a few directions tell most rows apart. Where
-they don't, every query is compared with all rows, in blocks.
+as no row is nearer than its box. Only these cells are compared, and within a cell,
+again, only the small boxes near the query. So the work follows the number of rows
+wherever a few directions tell most rows apart. Where they don't, every query is
+compared with all rows, in blocks.
 
 Every comparison is a cogroup of a cell's training rows with the queries that need
 them; both are cut so that neither a large cell nor one that many queries need
@@ -37,9 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_BLOCK_ROWS = 65_536
-# Smaller cells save comparisons, but on small tables these cost less than another pass.
-DEFAULT_CELL_ROWS = 4_096
-SMALL_TABLE = 16
+FEWEST_QUERIES = 1_024
 MOST_CELLS = 4_096
 MOST_PARTITIONS = 2_000
 # Cells are bounded in this many directions, and laid out by this many training rows.
@@ -47,6 +46,12 @@ DIRECTIONS = 6
 LAYOUT_ROWS = 50_000
 # Distances a task holds at once; a block pair is scored in slices of its queries.
 SLICE_DISTANCES = 4_000_000
+# Within a block, training rows lie in boxes of about this many, laid out by a part of the rows.
+LEAF_ROWS = 128
+LEAF_LAYOUT_ROWS = 16_384
+# Queries compared at a time, and the training rows around them that first tell how near neighbours are.
+TOGETHER = 64
+AROUND = 1_024
 
 
 def as_vector(cols: Sequence[str] | str) -> Column:
@@ -56,25 +61,19 @@ def as_vector(cols: Sequence[str] | str) -> Column:
     return F.array(*[F.col(c).cast("double") for c in cols])
 
 
-def ordered_squared_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Row-wise squared Euclidean distance, summed feature by feature in order.
+def ordered_squared_distance(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distance of rows ``i`` of ``a`` to rows ``j`` of ``b``, summed feature by feature in order.
 
     A fixed left-to-right order makes equal distances come out bit-equal
     however the rows were blocked, so ties are broken by key alone.
     """
-    acc = np.zeros(a.shape[0], dtype=np.float64)
-    for j in range(a.shape[1]):
-        d = a[:, j] - b[:, j]
+    acc = np.zeros(len(i), dtype=np.float64)
+    for x, y in zip(np.ascontiguousarray(a.T), np.ascontiguousarray(b.T)):
+        d = x[i] - y[j]
         acc += d * d
     return acc
 
 
-def _squared_distances(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All squared distances between two sets of rows by a matrix product, and a bound on each row's rounding."""
-    an, bn = np.einsum("ij,ij->i", a, a), np.einsum("ij,ij->i", b, b)
-    return an[:, None] + bn[None, :] - 2.0 * (a @ b.T), 1e-9 * (an + bn.max()) + 1e-12
-
-
 def _slices(queries: int, rows: int):
     step = max(1, SLICE_DISTANCES // max(1, rows))
     return [slice(start, start + step) for start in range(0, queries, step)]
@@ -83,27 +82,61 @@ def _slices(queries: int, rows: int):
 def _top_k_block(q_vecs, limits, t_vecs, k):
     """Each query's k nearest of one block of training rows in key order: (query index, train index, d2).
 
-    Candidates come from the matrix-product form of the squared distance.
-    Everything within a rounding margin of the k-th candidate, or of the
-    squared distance in ``limits`` that no neighbour exceeds, is re-scored
-    exactly as a sum of squared differences.
+    Both sides are sorted into small boxes. A few queries that lie together are compared
+    with the boxes that can hold a neighbour of theirs. Candidates come from the
+    matrix-product form of the squared distance. Everything within a rounding margin of
+    the k-th of the rows around a query, or of the squared distance in ``limits`` that no
+    neighbour exceeds, is re-scored exactly as a sum of squared differences.
     """
     kk = min(k, len(t_vecs))
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    for rows in _slices(len(q_vecs), len(t_vecs)) if kk else []:
-        approx, margin = _squared_distances(q_vecs[rows], t_vecs)
-        bound = limits[rows].copy()
+    if not (kk and len(q_vecs)):
+        return found[0]
+    halvings = math.ceil(math.log2(max(1, len(t_vecs) / LEAF_ROWS))) if np.isfinite(t_vecs).all() else 0
+    if halvings:
+        leaves = Cells.lay_out(t_vecs[:: max(1, len(t_vecs) // LEAF_LAYOUT_ROWS)], halvings)
+        t_order, sizes = leaves.bound(leaves.places(t_vecs))
+        t_vecs, ends = t_vecs[t_order], np.cumsum(sizes)
+        places = leaves.places(q_vecs)
+        home = leaves.home(places)
+        q_order = np.argsort(home, kind="stable")
+    else:
+        t_order, q_order = np.arange(len(t_vecs)), np.arange(len(q_vecs))
+    # One product gives |b|^2 - 2ab, which |a|^2 turns into the squared distance.
+    norms = np.einsum("ij,ij->i", t_vecs, t_vecs)
+    wide, largest = np.column_stack([t_vecs, norms]), norms.max()
+    for part in _slices(len(q_vecs), max(len(t_vecs), SLICE_DISTANCES // TOGETHER)):
+        rows = q_order[part]
+        vectors, bound = q_vecs[rows], limits[rows].copy()
+        own = np.einsum("ij,ij->i", vectors, vectors)
+        margin = 1e-9 * (own + largest) + 1e-12
+        factors = np.column_stack([-2.0 * vectors, np.ones(len(vectors))])
         far = np.isinf(bound)
-        if far.any():
-            bound[far] = np.partition(approx[far], kk - 1, axis=1)[:, kk - 1]
-        qi, ti = np.nonzero(approx <= (bound + margin)[:, None])
-        exact = ordered_squared_distance(q_vecs[rows][qi], t_vecs[ti])
+        near = slice(0, len(t_vecs))
+        if halvings and far.any():
+            start = ends[home[rows[len(rows) // 2]]] - (AROUND + kk) // 2
+            start = max(0, min(start, len(t_vecs) - AROUND - kk))
+            around = factors[far] @ wide[start : start + AROUND + kk].T
+            bound[far] = np.partition(around, kk - 1, axis=1)[:, kk - 1] + own[far] + margin[far]
+        if halvings:
+            reach = np.sqrt(np.maximum(bound + margin, 0.0)) + 1e-9 * np.abs(vectors).max(axis=1)
+            near = np.flatnonzero(np.repeat(leaves.reached(places[rows], reach), sizes))
+        others = wide[near]
+        approx = factors @ others.T
+        if not halvings and far.any():
+            bound[far] = np.partition(approx[far], kk - 1, axis=1)[:, kk - 1] + own[far]
+        pairs = np.flatnonzero(approx <= (bound + margin - own)[:, None])
+        qi, ti = np.divmod(pairs, max(1, len(others)))
+        exact = ordered_squared_distance(vectors, others, qi, ti)
+        ti = t_order[near][ti]
         order = np.lexsort((ti, exact, qi))
         qi, ti, exact = qi[order], ti[order], exact[order]
         # Position of each candidate within its query's sorted run.
         keep = (np.arange(qi.size) - np.searchsorted(qi, qi, side="left")) < kk
-        found.append((qi[keep] + rows.start, ti[keep], exact[keep]))
-    return tuple(np.concatenate(column) for column in zip(*found))
+        found.append((rows[qi[keep]], ti[keep], exact[keep]))
+    qi, ti, exact = (np.concatenate(column) for column in zip(*found))
+    order = np.argsort(qi, kind="stable")
+    return qi[order], ti[order], exact[order]
 
 
 def _matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -203,6 +236,28 @@ class Cells:
             node = 2 * node + 1 + (places[rows, self.axes[node]] > self.cuts[node])
         return node - len(self.axes)
 
+    def bound(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Set the boxes to those of these rows; returns the rows in the order of their cells, and each cell's size."""
+        home = self.home(places)
+        order = np.argsort(home, kind="stable")
+        sizes = np.bincount(home, minlength=len(self.axes) + 1)
+        starts, full = np.cumsum(sizes) - sizes, sizes > 0
+        self.low, self.high = (np.full((len(sizes), places.shape[1]), x) for x in (np.inf, -np.inf))
+        for box, f in ((self.low, np.minimum), (self.high, np.maximum)):
+            box[full] = f.reduceat(places[order], starts[full])
+        return order, sizes
+
+    def reached(self, places: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """For every cell, whether it may hold a training row no farther than ``reach`` from one of the rows."""
+        around = np.maximum(np.maximum(self.low - places.max(axis=0), places.min(axis=0) - self.high), 0.0)
+        close = np.flatnonzero((around**2).sum(axis=1) <= np.fmax.reduce(reach) ** 2)
+        gap = np.zeros((len(places), len(close)))
+        for x, low, high in zip(places.T, self.low[close].T, self.high[close].T):
+            gap += np.maximum(np.maximum(low - x[:, None], x[:, None] - high), 0.0) ** 2
+        found = np.zeros(len(self.low), bool)
+        found[close] = (gap <= (reach**2)[:, None]).any(axis=0)
+        return found
+
     def within(self, places: np.ndarray, reach: np.ndarray) -> pa.ListArray:
         """For every row, the cells that may hold a training row no farther than ``reach``."""
         around = np.maximum(self.low - places.max(axis=0), places.min(axis=0) - self.high)
@@ -259,9 +314,9 @@ def _with_reach(q: DataFrame, t: DataFrame, cells: Cells, k: int, q_rows: int, b
         vectors, others = _matrix(own["q_vec"]), _matrix(rows["t_vec"])
         limits = np.full(len(vectors), np.inf)
         if len(others) >= k:
-            for part in _slices(len(vectors), len(others)):
-                approx, margin = _squared_distances(vectors[part], others)
-                limits[part] = np.maximum(np.partition(approx, k - 1, axis=1)[:, k - 1], 0.0) + 2 * margin
+            found, _, d2 = _top_k_block(vectors, limits, others, k)
+            last = np.flatnonzero(np.bincount(found, minlength=len(vectors)) == k)
+            limits[last] = d2[np.searchsorted(found, last, side="right") - 1]
         # Places along the directions are rounded too.
         reach = np.sqrt(limits) + 1e-9 * np.abs(vectors).max(axis=1)
         places = cells.places(vectors)
@@ -297,8 +352,7 @@ def exact_neighbours(
 
     Returns ``(q_key, t_key, t_label, d2, rank[, q_label])`` with rank 1..k;
     a query gets fewer than k rows only when there are fewer training rows.
-    ``ring_rows`` is about how many training rows a cell holds; by default,
-    small tables are one cell.
+    ``ring_rows`` is about how many training rows a cell holds, a block by default.
     """
     t = train.select(
         F.col(train_key).alias("t_id"), F.col(train_label).alias("t_lab"), as_vector(features).alias("t_vec")
@@ -309,10 +363,11 @@ def exact_neighbours(
     q = queries.select(*qcols)
 
     n_train, n_queries = t.count(), q.count()
-    # Queries are cut further only until every core has a block.
-    q_rows = max(1, min(block_rows, math.ceil(n_queries / train.sparkSession.sparkContext.defaultParallelism)))
-    if n_train > (ring_rows or SMALL_TABLE * DEFAULT_CELL_ROWS) and n_queries:
-        halvings = math.ceil(math.log2(min(MOST_CELLS, n_train / (ring_rows or DEFAULT_CELL_ROWS))))
+    # Queries are cut further only until every core has a few blocks.
+    share = math.ceil(n_queries / (4 * train.sparkSession.sparkContext.defaultParallelism))
+    q_rows = min(block_rows, max(FEWEST_QUERIES, share))
+    if n_train > (ring_rows or block_rows) and n_queries:
+        halvings = math.ceil(math.log2(min(MOST_CELLS, n_train / (ring_rows or block_rows))))
         sample = t.where(F.pmod(F.xxhash64("t_id"), F.lit(n_train)) < LAYOUT_ROWS).select("t_vec").limit(2 * LAYOUT_ROWS)
         sample = _matrix(sample.toArrow()["t_vec"])
         if len(sample):
@@ -326,9 +381,7 @@ def exact_neighbours(
             near = _with_reach(q, t_cells, cells, k, q_rows, block_rows, sizes).checkpoint()
             table = t.sparkSession.createDataFrame([(c, math.ceil(n / block_rows)) for c, n in sizes.items()], "cell int, blocks int")
             table = F.broadcast(table)
-            visits = near.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect()
-            if sum(v["count"] * sizes.get(v.cell, 0) for v in visits) <= n_train * n_queries / 2:
-                return _merged(_compare(_visits(near, table), _blocks(t_cells, table), k, q_rows), k)
+            return _merged(_compare(_visits(near, table), _blocks(t_cells, table), k, q_rows), k)
     blocks = _block_count(n_train, block_rows)
     t = t.withColumn("unit", F.pmod(F.xxhash64("t_id"), F.lit(blocks)).cast("bigint"))
     q = q.withColumn("limit", F.lit(float("inf"))).withColumn("unit", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")))
@@ -431,6 +484,8 @@ def classify(
 
 # Queries searched exactly to measure how many cells a search needs.
 TRIED_QUERIES = 200
+# Training rows that the position of a k-means centroid is learnt from.
+CENTRE_ROWS = 256
 
 
 def _nearest_cells_udf(centres: np.ndarray):
@@ -446,10 +501,13 @@ def _nearest_cells_udf(centres: np.ndarray):
         if len(vecs) == 0:
             return pd.Series([], dtype=object)
         x = np.stack(vecs.to_numpy()).astype(np.float64, copy=False)
-        d = (x * x).sum(1)[:, None] + (centres * centres).sum(1)[None, :] - 2.0 * (x @ centres.T)
         m = int(n.iloc[0])
-        order = np.argsort(d, axis=1, kind="stable")[:, :m]
-        return pd.Series([row.astype(np.int32).tolist() for row in order])
+        found = []
+        for part in _slices(len(x), len(centres)):
+            d = (x[part] * x[part]).sum(1)[:, None] + (centres * centres).sum(1)[None, :] - 2.0 * (x[part] @ centres.T)
+            order = np.argmin(d, axis=1)[:, None] if m == 1 else np.argsort(d, axis=1, kind="stable")[:, :m]
+            found += order.astype(np.int32).tolist()
+        return pd.Series(found)
 
     return nearest
 
@@ -472,7 +530,8 @@ def approx_neighbours(
     """Approximate k nearest neighbours by probing the nearest k-means cells.
 
     Training rows are assigned to ``cells`` k-means centroids (about the
-    square root of the training size by default). A query is scored only
+    square root of the training size by default), which are fitted on about
+    ``CENTRE_ROWS`` rows for each, or on all if there are fewer. A query is scored only
     against the training rows of its ``probes`` nearest cells. By default that
     number is measured: the exact neighbours of a few queries show how many
     cells hold the share ``recall`` of them. A large cell
@@ -495,7 +554,8 @@ def approx_neighbours(
     try:
         n_train = t.count()
         cells = cells or max(1, int(math.sqrt(n_train)))
-        km = KMeans(k=cells, seed=seed, featuresCol="v", maxIter=10).fit(t.select(array_to_vector("t_vec").alias("v")))
+        some = t.where(F.pmod(F.xxhash64("t_id"), F.lit(n_train)) < CENTRE_ROWS * cells) if n_train > CENTRE_ROWS * cells else t
+        km = KMeans(k=cells, seed=seed, featuresCol="v", maxIter=10).fit(some.select(array_to_vector("t_vec").alias("v")))
         centres = np.array([c for c in km.clusterCenters()], dtype=np.float64)
         nearest_cells = _nearest_cells_udf(centres)
 

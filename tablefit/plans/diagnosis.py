@@ -7,6 +7,7 @@ are ranked by distance, then id, and a tied vote goes to the smaller class.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ from tablefit.sources.tables import DIAGNOSIS_FEATURES, DIAGNOSIS_SCHEMA, read_d
 
 SPLIT_SEED = 21
 MAX_K = 25
+# Samples in a cached partition, which one task reads whole: 30 MB or so.
+SAMPLES_TOGETHER = 100_000
 
 # The projection analysts run on the samples. The table is passed to the SQL
 # as a DataFrame parameter, so no session-wide view name is taken.
@@ -88,9 +91,10 @@ def diagnosis_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _persisted_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = split_samples(spark, data_dir)
-    split.persist()
-    return split
+    # The split's own partitions are a few long ones, as long as a file's part, and many that are nearly empty.
+    parts = math.ceil(read_diagnosis(spark, data_dir).count() / SAMPLES_TOGETHER)
+    parts = max(parts, spark.sparkContext.defaultParallelism)
+    return split_samples(spark, data_dir).repartition(parts, "id").persist()
 
 
 def diagnosis_knn_sweep(

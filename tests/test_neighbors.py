@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablefit.operators import neighbors
 from tablefit.operators.neighbors import approx_neighbours, exact_neighbours, sweep_votes, vote
 
 
@@ -161,3 +162,23 @@ def test_votes_by_k_give_ties_to_the_smaller_label():
 
     found = _votes_by_k(4)(pa.array([["M", "B", "M", "B"], ["B"], ["M", "M", "B"]]))
     assert found.to_pylist() == [["M", "B", "M", "B"], ["B"] * 4, ["M"] * 4]
+
+
+def test_a_block_compares_only_rows_near_each_query(monkeypatch):
+    rng = np.random.default_rng(3)
+    spread = np.array([300.0, 200.0, 40.0, 5.0, 1.0, 0.1])
+    train, queries = rng.normal(size=(20_000, 6)) * spread, rng.normal(size=(500, 6)) * spread
+    train[100:110] = train[0]  # copies are ranked by their place
+    queries[0] = train[0]
+    compared, score = [], neighbors.ordered_squared_distance
+
+    def counted(a, b, i, j):
+        compared.append(len(a) * len(b))
+        return score(a, b, i, j)
+
+    monkeypatch.setattr(neighbors, "ordered_squared_distance", counted)
+    q, t, d2 = neighbors._top_k_block(queries, np.full(500, np.inf), train, 5)
+    for i, query in enumerate(queries):
+        exact = sum((train[:, j] - query[j]) ** 2 for j in range(6))
+        assert t[q == i].tolist() == np.lexsort((np.arange(len(train)), exact))[:5].tolist()
+    assert sum(compared) < 0.3 * len(train) * len(queries)
