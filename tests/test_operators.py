@@ -96,3 +96,10 @@ def test_long_parts_are_cut_before_caching(spark):
     cut = in_short_parts(rows, "id", most=100)
     assert cut.rdd.getNumPartitions() == 10 and cut.count() == 1000
     assert in_short_parts(rows, "id", most=1000) is rows
+
+
+def test_one_long_part_beside_empty_ones_is_cut(spark):
+    rows = spark.range(0, 1000, numPartitions=20).where("id < 50").union(spark.range(1000, 2000, numPartitions=1))
+    cut = in_short_parts(rows, "id", most=200)
+    assert cut.count() == 1050
+    assert max(len(part) for part in cut.rdd.glom().collect()) < 200
