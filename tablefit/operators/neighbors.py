@@ -105,7 +105,9 @@ def _top_k_block(q_vecs, limits, t_vecs, k):
     # One product gives |b|^2 - 2ab, which |a|^2 turns into the squared distance.
     norms = np.einsum("ij,ij->i", t_vecs, t_vecs)
     wide, largest = np.column_stack([t_vecs, norms]), norms.max()
-    for part in _slices(len(q_vecs), max(len(t_vecs), SLICE_DISTANCES // TOGETHER)):
+    # Where queries are few, many of them together would span too many boxes.
+    together = max(8, min(TOGETHER, 4 * LEAF_ROWS * len(q_vecs) // len(t_vecs))) if halvings else TOGETHER
+    for part in _slices(len(q_vecs), max(len(t_vecs), SLICE_DISTANCES // together)):
         rows = q_order[part]
         vectors, bound = q_vecs[rows], limits[rows].copy()
         own = np.einsum("ij,ij->i", vectors, vectors)
