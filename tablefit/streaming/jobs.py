@@ -35,6 +35,9 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
+# Bytes of new files in a batch. A stream keeps the number of tasks it first started with, so longer batches mean longer tasks.
+BATCH_BYTES = 128 * 1024 * 1024
+
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB on executor disk instead of the JVM heap.
@@ -90,9 +93,9 @@ def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFra
 
 
 def _source(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
-    """A folder of Parquet files as a stream; each batch takes all new files unless ``max_files`` limits it."""
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
+    """A folder of Parquet files as a stream; each batch takes ``max_files`` new files, or about ``BATCH_BYTES`` of them."""
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
 
 
 def _run(spark: SparkSession, stream_writer, checkpoint: str, available_now: bool):
@@ -211,15 +214,14 @@ def stream_score_listings(
     The model is loaded once; each batch of new, distinct listings is scored
     with ``transform`` on the executors and appended.
     """
-    from tablefit.plans.tracking import scoreable_listings
+    from tablefit.plans.tracking import with_model_inputs
 
     model = load_version(spark, root, name, version)
     stream = _source(spark, source, CAR_LISTINGS_SCHEMA, max_files_per_trigger)
     distinct = stream.dropDuplicates(["listing_id"])
 
     def predict(batch: DataFrame) -> DataFrame:
-        rows = scoreable_listings(batch)
-        return model.transform(rows).select(
+        return model.transform(with_model_inputs(batch)).select(
             "listing_id", "prediction", F.lit(int(version)).cast("bigint").alias("version")
         )
 

@@ -101,3 +101,15 @@ def test_stream_scoring_equals_batch_scoring(spark, scratch_dir):
     batch = model.transform(scoreable_listings(spark.createDataFrame(rows, CAR_LISTINGS_SCHEMA)))
     want = {r["listing_id"]: r["prediction"] for r in batch.collect()}
     assert got == want and 40 in got and 41 not in got
+
+
+def test_a_batch_takes_a_bounded_part_of_the_waiting_files(spark, scratch_dir, monkeypatch):
+    source, out, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    for first in (1, 11, 21):
+        rows = [_listing(i) for i in range(first, first + 12)]
+        spark.createDataFrame(rows, CAR_LISTINGS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+    jobs.stream_car_listings_load(spark, source, out, ckpt)
+    (stream,) = jobs.children(spark, out, "stream=")
+    assert len(jobs.children(spark, f"{out}/{stream}", "batch=")) == 3
+    assert sorted(r["listing_id"] for r in jobs.streamed_clean_listings(spark, out).collect()) == list(range(1, 33))
